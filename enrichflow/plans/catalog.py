@@ -165,3 +165,104 @@ def duplicate_classified_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids on two or more classified rows, telling exact repeats from conflicting answers."""
     classified = read_table(spark, tables_dir, "products_classified").select(*CLASSIFIED_COLUMNS)
     return duplicate_keys(classified, "id").select("id", "rows", "distinct_rows", "conflicting")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+
+PENDING_PRODUCTS_SQL = """
+SELECT DISTINCT product FROM products_silver p
+WHERE product IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM products_classified c WHERE c.item = p.product)
+"""
+
+PENDING_CALL_COUNT_SQL = f"""
+WITH p AS ({PENDING_PRODUCTS_SQL}),
+     b AS (SELECT substr(md5(product), 1, 1) AS bucket, count(*) AS n FROM p GROUP BY 1)
+SELECT (SELECT count(*) FROM p)::BIGINT AS pending,
+       ceil((SELECT count(*) FROM p) / 10.0)::BIGINT AS calls,
+       coalesce((SELECT sum(ceil(n / 10.0)) FROM b), 0)::BIGINT AS bucket_calls
+"""
+
+NUMBER_PENDING_PRODUCTS_SQL = f"""
+SELECT product, row_number() OVER (ORDER BY product) AS row_no FROM ({PENDING_PRODUCTS_SQL})
+"""
+
+PENDING_BATCH_SLICE_SQL = f"""
+SELECT * FROM ({NUMBER_PENDING_PRODUCTS_SQL}) WHERE row_no BETWEEN 11 AND 20
+"""
+
+CONSECUTIVE_BATCHES_SQL = f"""
+SELECT product, (row_no - 1) // 10 AS batch_no FROM ({NUMBER_PENDING_PRODUCTS_SQL})
+"""
+
+HASH_BUCKET_BATCHES_SQL = f"""
+SELECT product, bucket,
+       (row_number() OVER (PARTITION BY bucket ORDER BY product) - 1) // 10 AS batch_no
+FROM (SELECT product, substr(md5(product), 1, 1) AS bucket FROM ({PENDING_PRODUCTS_SQL}))
+"""
+
+BATCH_ITEM_LISTS_SQL = f"""
+SELECT bucket, batch_no, list(product ORDER BY product) AS items, count(*)::INT AS n_items
+FROM ({HASH_BUCKET_BATCHES_SQL}) GROUP BY bucket, batch_no
+"""
+
+RENDER_ITEM_LISTS_SQL = f"""
+SELECT bucket, batch_no, '[' || array_to_string(items, ', ') || ']' AS plain_list,
+       to_json(items)::VARCHAR AS json_list
+FROM ({BATCH_ITEM_LISTS_SQL})
+"""
+
+RENDER_BATCH_PROMPTS_SQL = f"""
+SELECT bucket, batch_no,
+       replace('Classifique os itens e responda em JSON: {{input_string}} (100% {{ok}})',
+               '{{input_string}}', json_list) AS prompt
+FROM ({RENDER_ITEM_LISTS_SQL})
+"""
+
+PRODUCT_MD5_IDS_SQL = """
+SELECT DISTINCT product, md5(product) AS id FROM products_silver WHERE product IS NOT NULL
+"""
+
+MD5_NAMED_FUNCTION_SQL = "SELECT product, md5(product) AS id FROM products_silver"
+
+ORPHAN_CLASSIFICATIONS_SQL = """
+SELECT item, md5(item) AS id, count(*) AS rows FROM products_classified c
+WHERE NOT EXISTS (SELECT 1 FROM products_silver p WHERE p.product = c.item)
+GROUP BY item
+"""
+
+CLASSIFICATION_COVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT product FROM products_silver WHERE product IS NOT NULL),
+     i AS (SELECT DISTINCT item FROM products_classified)
+SELECT (SELECT count(*) FROM p)::BIGINT AS products,
+       (SELECT count(*) FROM p WHERE product IN (SELECT item FROM i))::BIGINT AS classified,
+       (SELECT count(*) FROM p WHERE product NOT IN (SELECT item FROM i))::BIGINT AS pending,
+       (SELECT count(*) FROM i WHERE item NOT IN (SELECT product FROM p))::BIGINT
+         AS orphan_items,
+       (SELECT count(*) FROM (SELECT id FROM products_classified GROUP BY id
+                              HAVING count(*) > 1))::BIGINT AS duplicate_ids
+"""
+
+CLASSIFIED_CATEGORY_COUNTS_SQL = """
+SELECT categoria, comestivel, count(*) AS rows, count(DISTINCT item) AS items
+FROM products_classified GROUP BY categoria, comestivel
+"""
+
+CLASSIFIED_DOMAIN_VIOLATIONS_SQL = """
+SELECT item, id, categoria, comestivel,
+       CASE WHEN bc AND be THEN 'both' WHEN bc THEN 'categoria' ELSE 'comestivel' END AS field
+FROM (SELECT *,
+        coalesce(categoria NOT IN ('Alimento', 'Bebida', 'Não Alimento'), false) AS bc,
+        coalesce(comestivel NOT IN ('SIM', 'NÃO'), false) AS be
+      FROM products_classified)
+WHERE bc OR be
+"""
+
+DUPLICATE_CLASSIFIED_IDS_SQL = """
+SELECT id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows, count(*) > 1 AS conflicting
+FROM (SELECT item, nome, marca, tamanho, produto_base, categoria, comestivel, id,
+             count(*) AS n
+      FROM products_classified
+      GROUP BY item, nome, marca, tamanho, produto_base, categoria, comestivel, id)
+GROUP BY id HAVING sum(n) >= 2
+"""

@@ -33,3 +33,33 @@ def feature_serving_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, _ = features.split_by_key(
         features.feature_source(read_table(spark, tables_dir, "products_classified")))
     return features.serving_diff(source, read_table(spark, tables_dir, "feature_serving"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+
+CREATE_PRODUCT_FEATURE_TABLE_SQL = """
+WITH d AS (SELECT DISTINCT item, nome, marca, tamanho, produto_base, categoria, comestivel, id
+           FROM products_classified)
+SELECT * FROM d WHERE id IN (SELECT id FROM d GROUP BY id HAVING count(*) = 1)
+"""
+
+FEATURE_SERVING_DIFF_SQL = f"""
+WITH s AS ({CREATE_PRODUCT_FEATURE_TABLE_SQL}),
+     j AS (SELECT coalesce(s.id, t.id) AS id, s.id IS NOT NULL AS in_s, t.id IS NOT NULL AS in_t,
+                  list_filter([
+                    CASE WHEN s.item IS DISTINCT FROM t.item THEN 'item' END,
+                    CASE WHEN s.nome IS DISTINCT FROM t.nome THEN 'nome' END,
+                    CASE WHEN s.marca IS DISTINCT FROM t.marca THEN 'marca' END,
+                    CASE WHEN s.tamanho IS DISTINCT FROM t.tamanho THEN 'tamanho' END,
+                    CASE WHEN s.produto_base IS DISTINCT FROM t.produto_base
+                         THEN 'produto_base' END,
+                    CASE WHEN s.categoria IS DISTINCT FROM t.categoria THEN 'categoria' END,
+                    CASE WHEN s.comestivel IS DISTINCT FROM t.comestivel THEN 'comestivel' END
+                  ], lambda x: x IS NOT NULL) AS diff
+           FROM s FULL OUTER JOIN feature_serving t ON s.id = t.id)
+SELECT id,
+       CASE WHEN NOT in_t THEN 'insert' WHEN NOT in_s THEN 'kept'
+            WHEN len(diff) = 0 THEN 'unchanged' ELSE 'update' END AS change,
+       CASE WHEN in_s AND in_t THEN diff ELSE []::VARCHAR[] END AS changed_columns
+FROM j
+"""

@@ -93,3 +93,46 @@ def offer_label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("product").isNotNull() & ~is_labelled, F.col("n"))),
                    F.lit(0)).cast("long").alias("unlabelled"),
         F.count(F.when(is_labelled, 1)).cast("long").alias("labelled_products"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+
+OFFERS_WITHOUT_BOOKKEEPING_SQL = """
+SELECT product, price, store, scraped_at, url, ean, load_batch FROM offers_bronze
+"""
+
+INSERT_NEW_PRODUCTS_SQL = """
+SELECT DISTINCT product FROM offers_bronze o
+WHERE NOT EXISTS (SELECT 1 FROM products_silver p WHERE p.product IS NOT DISTINCT FROM o.product)
+"""
+
+PRODUCT_FIRST_SEEN_SQL = """
+WITH o AS (SELECT * FROM offers_bronze WHERE product IS NOT NULL),
+     f AS (SELECT product, min(load_batch) AS fb FROM o GROUP BY product)
+SELECT o.product, f.fb AS first_batch,
+       min(CASE WHEN o.load_batch = f.fb THEN o.DATASOURCE END) AS first_source,
+       count(*) AS offers, count(DISTINCT o.DATASOURCE) AS sources
+FROM o JOIN f USING (product) GROUP BY o.product, f.fb
+"""
+
+NEW_PRODUCTS_PER_WAVE_SQL = """
+WITH f AS (SELECT product, min(load_batch) AS lb FROM offers_bronze
+           WHERE product IS NOT NULL GROUP BY product)
+SELECT b.load_batch, b.rows, coalesce(n.new_products, 0)::BIGINT AS new_products, b.null_rows
+FROM (SELECT load_batch, count(*) AS rows,
+             count(*) FILTER (WHERE product IS NULL) AS null_rows
+      FROM offers_bronze GROUP BY load_batch) b
+LEFT JOIN (SELECT lb AS load_batch, count(*) AS new_products FROM f GROUP BY lb) n
+  USING (load_batch)
+"""
+
+OFFER_LABEL_COVERAGE_SQL = """
+WITH i AS (SELECT DISTINCT item FROM products_classified)
+SELECT split_part(DATASOURCE, '-', 1) AS spider, count(*) AS offers,
+       count(*) FILTER (WHERE o.product IS NULL) AS null_product,
+       count(*) FILTER (WHERE i.item IS NOT NULL) AS labelled,
+       count(*) FILTER (WHERE o.product IS NOT NULL AND i.item IS NULL) AS unlabelled,
+       count(DISTINCT i.item) AS labelled_products
+FROM offers_bronze o LEFT JOIN i ON o.product = i.item
+GROUP BY 1
+"""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from enrichflow.operators import features
 from enrichflow.plans.features import snapshot
@@ -26,7 +26,7 @@ from enrichflow.streaming.classify import LabelTables, ModelSettings, label_prod
 from enrichflow.streaming.dedup import refresh_distinct_keys
 from enrichflow.streaming.ingest import ingest_offer_files, offer_rows
 
-PRODUCTS_SCHEMA = StructType.fromDDL("product string")
+PRODUCTS_SCHEMA = StructType([StructField("product", StringType(), True)])
 
 
 def ensure_classified_table(spark: SparkSession, name: str, location: str,

@@ -165,3 +165,16 @@ def echo_repair_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
                            F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
                            F.when(F.col("matches") == 1, F.col("only")).alias("requested")))
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+
+LATEST_ATTEMPT_PER_BATCH_SQL = """
+SELECT run_id, bucket, batch_no, attempts, response_id, response IS NULL AS failed
+FROM (SELECT *, count(*) OVER (PARTITION BY run_id, bucket, batch_no) AS attempts,
+             row_number() OVER (PARTITION BY run_id, bucket, batch_no
+                                ORDER BY attempt DESC, requested_at DESC,
+                                         response_id DESC) AS rn
+      FROM model_responses)
+WHERE rn = 1
+"""
