@@ -69,6 +69,10 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
             for r in spark.sql(f"SHOW TBLPROPERTIES {quote_ident(name)}").collect()}
 
 
+def table_comment(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).description
+
+
 def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, location: str,
                            replace: bool = False, fmt: str = "parquet") -> bool:
     """Create an empty table with ``schema`` unless it exists; returns True if it was created.

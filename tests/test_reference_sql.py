@@ -1,0 +1,97 @@
+"""Library jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+from collections import Counter
+
+import duckdb
+import pytest
+
+from enrichflow.plans import catalog, features, files, offers, responses
+
+TABLES = ["offer_lines", "offers_bronze", "products_silver", "products_classified",
+          "feature_serving", "model_responses", "load_control"]
+
+JOBS = [
+    (catalog.pending_products, catalog.PENDING_PRODUCTS_SQL),
+    (catalog.pending_call_count, catalog.PENDING_CALL_COUNT_SQL),
+    (catalog.number_pending_products, catalog.NUMBER_PENDING_PRODUCTS_SQL),
+    (catalog.pending_batch_slice, catalog.PENDING_BATCH_SLICE_SQL),
+    (catalog.consecutive_batches, catalog.CONSECUTIVE_BATCHES_SQL),
+    (catalog.hash_bucket_batches, catalog.HASH_BUCKET_BATCHES_SQL),
+    (catalog.batch_item_lists, catalog.BATCH_ITEM_LISTS_SQL),
+    (catalog.build_request_batches, catalog.BATCH_ITEM_LISTS_SQL),
+    (catalog.render_item_lists, catalog.RENDER_ITEM_LISTS_SQL),
+    (catalog.render_batch_prompts, catalog.RENDER_BATCH_PROMPTS_SQL),
+    (catalog.product_md5_ids, catalog.PRODUCT_MD5_IDS_SQL),
+    (catalog.md5_named_function, catalog.MD5_NAMED_FUNCTION_SQL),
+    (catalog.orphan_classifications, catalog.ORPHAN_CLASSIFICATIONS_SQL),
+    (catalog.classification_coverage, catalog.CLASSIFICATION_COVERAGE_SQL),
+    (catalog.classified_category_counts, catalog.CLASSIFIED_CATEGORY_COUNTS_SQL),
+    (catalog.classified_domain_violations, catalog.CLASSIFIED_DOMAIN_VIOLATIONS_SQL),
+    (catalog.duplicate_classified_ids, catalog.DUPLICATE_CLASSIFIED_IDS_SQL),
+    (offers.offers_without_bookkeeping, offers.OFFERS_WITHOUT_BOOKKEEPING_SQL),
+    (offers.insert_new_products, offers.INSERT_NEW_PRODUCTS_SQL),
+    (offers.product_first_seen, offers.PRODUCT_FIRST_SEEN_SQL),
+    (offers.new_products_per_wave, offers.NEW_PRODUCTS_PER_WAVE_SQL),
+    (offers.offer_label_coverage, offers.OFFER_LABEL_COVERAGE_SQL),
+    (responses.latest_attempt_per_batch, responses.LATEST_ATTEMPT_PER_BATCH_SQL),
+    (features.create_product_feature_table, features.CREATE_PRODUCT_FEATURE_TABLE_SQL),
+    (features.feature_serving_diff, features.FEATURE_SERVING_DIFF_SQL),
+    (files.file_name_timestamps, files.FILE_NAME_TIMESTAMPS_SQL),
+    (files.duplicate_offer_lines, files.DUPLICATE_OFFER_LINES_SQL),
+    (files.redelivered_offer_files, files.REDELIVERED_OFFER_FILES_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    return v
+
+
+def _bag(rows) -> Counter:
+    return Counter(tuple(_norm(x) for x in r) for r in rows)
+
+
+@pytest.fixture(params=["sf0001", "sf001", "odd"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture()
+def duck(tables):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_job_matches_reference_sql(spark, tables, duck, job, sql):
+    got = _bag(job(spark, tables).collect())
+    want = _bag(duck.execute(sql).fetchall())
+    assert got == want
+
+
+def test_approx_distinct_within_tolerance(spark, tables, duck):
+    exact = dict(duck.execute(
+        "SELECT split_part(DATASOURCE, '-', 1), count(DISTINCT product) FROM offers_bronze "
+        "GROUP BY 1").fetchall())
+    got = {r["spider"]: (r["approx_products"], r["approx_calls"])
+           for r in offers.approx_distinct_products(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for spider, n in exact.items():
+        est, calls = got[spider]
+        assert abs(est - n) <= 0.1 * n
+        assert calls == -(-est // 10)
