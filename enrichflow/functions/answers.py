@@ -40,10 +40,14 @@ def answer_elements(response: Column) -> Column:
     anything else (invalid, cut off, prose around the JSON, a bare string, number or null)
     gives null, which callers report as ``bad_json``.
     """
-    v = parse_single_value(strip_code_fence(response))
-    kind = variant_kind(v)
-    return (F.when(kind.startswith("ARRAY"), v.try_cast("array<variant>"))
-            .when(kind.startswith("OBJECT"), F.array(v)))
+    return elements_of(parse_single_value(strip_code_fence(response)))
+
+
+def elements_of(answer: Column) -> Column:
+    """Records of a parsed answer (a variant): an array's elements, or a lone object."""
+    kind = variant_kind(answer)
+    return (F.when(kind.startswith("ARRAY"), answer.try_cast("array<variant>"))
+            .when(kind.startswith("OBJECT"), F.array(answer)))
 
 
 def _sql_list(values: list[str]) -> str:

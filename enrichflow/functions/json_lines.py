@@ -10,7 +10,7 @@ the marker only when the text is one complete value with nothing after it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -67,13 +67,17 @@ def _key_regex(key: str) -> str:
 
 
 def field_text(obj: Column, line: Column, key: str) -> Column:
-    """A top-level field as text: strings as they are, numbers as written, null if absent.
+    """A top-level field as text: strings as they are, numbers as written, null if absent."""
+    return value_text(F.try_variant_get(obj, _path(key), "variant"), line, key)
+
+
+def value_text(value: Column, line: Column, key: str) -> Column:
+    """Text of top-level field ``key`` whose variant value is ``value``.
 
     Variant normalises numbers (``12.90`` becomes ``12.9``), so a number's text is taken from
     the line itself, and kept only if it reads back as the same value; otherwise the variant's
     own rendering is used. Booleans give ``true``/``false``; objects and arrays their JSON.
     """
-    value = F.try_variant_get(obj, _path(key), "variant")
     kind = variant_kind(value)
     raw = F.regexp_extract(line, _key_regex(key), 1)
     as_string = F.try_variant_get(value, "$", "string")
@@ -89,13 +93,6 @@ def field_text(obj: Column, line: Column, key: str) -> Column:
     )
 
 
-def typed_field(obj: Column, line: Column, key: str, data_type) -> Column:
-    """A top-level field in the stored schema's type (text for strings, cast otherwise)."""
-    if isinstance(data_type, StringType):
-        return field_text(obj, line, key)
-    return F.try_variant_get(obj, _path(key), data_type.simpleString())
-
-
 def outside_fields_json(obj: Column, known: list[str]) -> Column:
     """JSON object of the top-level keys of ``obj`` not in ``known``; null if there are none."""
     as_map = obj.try_cast("map<string,variant>")
@@ -109,23 +106,41 @@ def outside_field_names(obj: Column, known: list[str]) -> Column:
     return F.array_sort(F.filter(keys, lambda k: ~k.isin(known)))
 
 
-def parse_offer_line(line: Column, schema: StructType, source: Column | None = None) -> list[Column]:
+def with_offer_fields(df: DataFrame, line: str, schema: StructType, keep: list[str],
+                      source: str | None = None) -> DataFrame:
     """Columns of one scraped line under the stored ``schema``, plus rescue (and lineage).
 
     A strict JSON object gives its known fields and, in ``_rescued_data``, a JSON object of the
     keys outside the schema (null if none). Any other line gives null fields and the raw line
-    (less a leading BOM) as rescued data, so no input is lost.
+    (less a leading BOM) as rescued data, so no input is lost. ``keep`` columns are carried
+    along; ``source`` (a column name) becomes ``DATASOURCE``.
+
+    The work is laid out in stacked projections: the line is parsed once into a column, each
+    field's value is taken once from that column, and only then turned into text. Written as
+    one nested expression, every use would parse the line again.
     """
-    body = strip_bom(line)
-    obj = parse_object(line)
     known = schema.fieldNames()
-    cols = [F.when(obj.isNotNull(), typed_field(obj, body, f.name, f.dataType))
-            .cast(f.dataType).alias(f.name) for f in schema.fields]
-    rescued = F.when(obj.isNull(), body).otherwise(outside_fields_json(obj, known))
-    cols.append(rescued.alias("_rescued_data"))
-    if source is not None:
-        cols.append(source.alias("DATASOURCE"))
-    return cols
+    carry = keep + ([source] if source else [])
+    parsed = df.select(*carry, strip_bom(F.col(line)).alias("__body"),
+                       parse_single_value(strip_bom(F.col(line))).alias("__v"))
+    objs = parsed.select(*carry, "__body",
+                         F.when(is_object(F.col("__v")), F.col("__v")).alias("__obj"))
+    values = objs.select(
+        *carry, "__body", "__obj",
+        *[F.try_variant_get(F.col("__obj"), _path(f.name), "variant").alias(f"__f{i}")
+          for i, f in enumerate(schema.fields)])
+    cols = []
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, StringType):
+            text = value_text(F.col(f"__f{i}"), F.col("__body"), f.name)
+        else:
+            text = F.try_variant_get(F.col(f"__f{i}"), "$", f.dataType.simpleString())
+        cols.append(text.cast(f.dataType).alias(f.name))
+    rescued = F.when(F.col("__obj").isNull(), F.col("__body")).otherwise(
+        outside_fields_json(F.col("__obj"), known))
+    out = values.select(*keep, *cols, rescued.alias("_rescued_data"),
+                        *([F.col(source).alias("DATASOURCE")] if source else []))
+    return out
 
 
 def spark_type_of_variant_schema(schema: Column) -> Column:

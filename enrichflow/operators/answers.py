@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichflow.functions.answers import answer_elements, with_checked_records
+from enrichflow.functions.answers import elements_of, strip_code_fence, with_checked_records
+from enrichflow.functions.json_lines import parse_single_value
 from enrichflow.functions.text import md5_hex
 from enrichflow.schemas import CLASSIFIED_COLUMNS, LABEL_FIELDS
 
@@ -21,8 +22,15 @@ STATUS_PARSED = "parsed"
 
 
 def parse_responses(responses: DataFrame, check_domains: bool = True) -> DataFrame:
-    """Add ``status`` (model_error, bad_json, parsed) and checked ``records`` to each response."""
-    with_elements = responses.withColumn("elements", answer_elements(F.col("response")))
+    """Add ``status`` (model_error, bad_json, parsed) and checked ``records`` to each response.
+
+    The answer is parsed once into a column and the elements are taken from that column, so
+    later steps never parse it again.
+    """
+    with_value = responses.withColumn(
+        "__answer", parse_single_value(strip_code_fence(F.col("response"))))
+    with_elements = with_value.withColumn("elements", elements_of(F.col("__answer"))) \
+                              .drop("__answer")
     checked = with_checked_records(with_elements, "elements", "items", "records", check_domains)
     status = (F.when(F.col("response").isNull(), F.lit(STATUS_MODEL_ERROR))
                .when(F.col("elements").isNull(), F.lit(STATUS_BAD_JSON))
@@ -30,13 +38,23 @@ def parse_responses(responses: DataFrame, check_domains: bool = True) -> DataFra
     return checked.withColumn("status", status).drop("elements")
 
 
+def explode_computed(df: DataFrame, array_col: str, keep: list[str], alias: str) -> DataFrame:
+    """One row per element of a computed array column (none for empty or null arrays).
+
+    A plain ``explode`` makes the optimizer infer a ``size(array) > 0`` filter and push it
+    below the projection that computes the array, so the whole computation would run twice.
+    ``explode_outer`` infers nothing; its null rows for empty arrays are dropped afterwards.
+    """
+    return (df.select(*keep, F.explode_outer(F.col(array_col)).alias(alias))
+              .where(F.col(alias).isNotNull()))
+
+
 def answer_records(parsed: DataFrame) -> DataFrame:
     """One row per element of each parsed answer, with the response's columns beside it."""
-    rec = F.explode(F.col("records")).alias("r")
-    return (parsed.where(F.col("status") == STATUS_PARSED)
-                  .select("response_id", "run_id", "bucket", "batch_no", "attempt", "items",
-                          "requested_at", rec)
-                  .select("*", "r.*").drop("r"))
+    keep = ["response_id", "run_id", "bucket", "batch_no", "attempt", "items", "requested_at"]
+    exploded = explode_computed(parsed.where(F.col("status") == STATUS_PARSED), "records",
+                                keep, "r")
+    return exploded.select("*", "r.*").drop("r")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -70,23 +88,25 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
     Kinds: model_error (raw = error), bad_json (raw = response), each refused element (its
     pos, item, reason and JSON text) and, for parsed answers, each requested item no element
-    carries (``unanswered``, raw null).
+    carries (``unanswered``, raw null). All kinds are built per response and exploded once,
+    so the answers are parsed a single time.
     """
     base = ["response_id", "run_id", "bucket", "batch_no"]
-    whole = (parsed.where(F.col("status") != STATUS_PARSED)
-                   .select(*base, F.lit(None).cast("int").alias("pos"),
-                           F.lit(None).cast("string").alias("item"),
-                           F.col("status").alias("reason"),
-                           F.when(F.col("status") == STATUS_MODEL_ERROR, F.col("error"))
-                            .otherwise(F.col("response")).alias("raw")))
-    refused = (answer_records(parsed).where(F.col("reason").isNotNull())
-               .select(*base, "pos", "item", "reason", F.col("element").alias("raw")))
-    answered = F.transform(F.col("records"), lambda r: r["item"])
-    missing = F.filter(F.col("items"), lambda x: ~F.coalesce(F.array_contains(answered, x),
-                                                             F.lit(False)))
-    unanswered = (parsed.where(F.col("status") == STATUS_PARSED)
-                  .select(*base, F.explode(missing).alias("item"))
-                  .select(*base, F.lit(None).cast("int").alias("pos"), "item",
-                          F.lit("unanswered").alias("reason"),
-                          F.lit(None).cast("string").alias("raw")))
-    return whole.unionByName(refused).unionByName(unanswered)
+
+    def reject(pos, item, reason, raw):
+        return F.struct(pos.cast("int").alias("pos"), item.cast("string").alias("item"),
+                        reason.alias("reason"), raw.cast("string").alias("raw"))
+
+    none = F.lit(None)
+    refused = F.transform(F.filter(F.col("records"), lambda r: r["reason"].isNotNull()),
+                          lambda r: reject(r["pos"], r["item"], r["reason"], r["element"]))
+    missing = F.filter(F.col("items"), lambda x: ~F.exists(F.col("records"),
+                                                          lambda r: r["item"].eqNullSafe(x)))
+    unanswered = F.transform(missing, lambda x: reject(none, x, F.lit("unanswered"), none))
+    kinds = (F.when(F.col("status") == STATUS_MODEL_ERROR,
+                    F.array(reject(none, none, F.lit(STATUS_MODEL_ERROR), F.col("error"))))
+              .when(F.col("status") == STATUS_BAD_JSON,
+                    F.array(reject(none, none, F.lit(STATUS_BAD_JSON), F.col("response"))))
+              .otherwise(F.concat(refused, unanswered)))
+    out = explode_computed(parsed.withColumn("__rejects", kinds), "__rejects", base, "j")
+    return out.select(*base, "j.pos", "j.item", "j.reason", "j.raw")

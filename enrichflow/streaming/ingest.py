@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from enrichflow.functions.json_lines import is_blank, parse_offer_line
+from enrichflow.functions.json_lines import is_blank, with_offer_fields
 from enrichflow.schemas import OFFER_SCHEMA
 from enrichflow.sources.offer_files import (ELIGIBLE_SUFFIX, read_line_files,
                                             stored_or_new_schema)
@@ -26,8 +26,8 @@ def offer_rows(lines: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFrame
     Known fields come from strict JSON objects; everything else is kept in ``_rescued_data``;
     ``DATASOURCE`` is the file name.
     """
-    return (lines.where(~is_blank(F.col("body")))
-                 .select(*parse_offer_line(F.col("body"), schema, F.col("file_name"))))
+    return with_offer_fields(lines.where(~is_blank(F.col("body"))), "body", schema, [],
+                             "file_name")
 
 
 def _check_closed_schema(spark: SparkSession, table: str, rows: DataFrame) -> None:

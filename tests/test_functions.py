@@ -35,7 +35,7 @@ def test_field_text_keeps_numbers_as_written(spark):
     line = ('{"product": "x \\"price\\": 5", "price": 12.90, "store": 1e5, "url": -0.0, '
             '"ean": true, "scraped_at": {"a": [1, 2]}, "DI_SEQUENCE_NUMBER": null}')
     df = _one_col(spark, [line])
-    row = df.select(*jl.parse_offer_line(F.col("x"), OFFER_SCHEMA)).first().asDict()
+    row = jl.with_offer_fields(df, "x", OFFER_SCHEMA, []).first().asDict()
     assert row["product"] == 'x "price": 5'
     assert row["price"] == "12.90"
     assert row["store"] == "1e5"
@@ -48,7 +48,7 @@ def test_field_text_keeps_numbers_as_written(spark):
 
 def test_rescue_keeps_outside_fields_and_bad_lines(spark):
     lines = ['{"product": "a", "z": {"x": 1}}', "{'product': 'a'}", "\ufeff[1, 2]"]
-    rows = _one_col(spark, lines).select(*jl.parse_offer_line(F.col("x"), OFFER_SCHEMA)).collect()
+    rows = jl.with_offer_fields(_one_col(spark, lines), "x", OFFER_SCHEMA, []).collect()
     assert json.loads(rows[0]["_rescued_data"]) == {"z": {"x": 1}} and rows[0]["product"] == "a"
     assert rows[1]["_rescued_data"] == "{'product': 'a'}" and rows[1]["product"] is None
     assert rows[2]["_rescued_data"] == "[1, 2]"
