@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions.answers import elements_of, strip_code_fence, with_checked_records
 from enrichflow.functions.json_lines import parse_single_value
 from enrichflow.functions.text import md5_hex
+from enrichflow.operators.partitioning import filter_computed
 from enrichflow.schemas import CLASSIFIED_COLUMNS, LABEL_FIELDS
 
 STATUS_MODEL_ERROR = "model_error"
@@ -52,8 +53,8 @@ def explode_computed(df: DataFrame, array_col: str, keep: list[str], alias: str)
 def answer_records(parsed: DataFrame) -> DataFrame:
     """One row per element of each parsed answer, with the response's columns beside it."""
     keep = ["response_id", "run_id", "bucket", "batch_no", "attempt", "items", "requested_at"]
-    exploded = explode_computed(parsed.where(F.col("status") == STATUS_PARSED), "records",
-                                keep, "r")
+    exploded = explode_computed(filter_computed(parsed, F.col("status") == STATUS_PARSED),
+                                "records", keep, "r")
     return exploded.select("*", "r.*").drop("r")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from enrichflow.operators import features
+from enrichflow.operators.partitioning import spread
 from enrichflow.plans.features import snapshot
 from enrichflow.schemas import CLASSIFIED_SCHEMA, OFFER_SCHEMA
 from enrichflow.sources.offer_files import is_eligible
@@ -62,7 +63,7 @@ def open_schema_append(spark: SparkSession, table: str, lines: DataFrame,
     In open mode columns the table lacks are added first (older rows read null there); in
     closed mode they raise. New rows get ``load_batch`` one above the table's largest.
     """
-    rows = offer_rows(lines.where(is_eligible(F.col("file_name"))), schema)
+    rows = offer_rows(spread(lines.where(is_eligible(F.col("file_name")))), schema)
     if "load_batch" in spark.table(table).columns:
         # One scalar: the number of the last ingestion run.
         top = spark.table(table).agg(F.max("load_batch")).first()[0] or 0

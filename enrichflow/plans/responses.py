@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions.text import fold_echo, md5_hex
 from enrichflow.operators import answers as ans
 from enrichflow.operators.selection import pending_products
+from enrichflow.operators.partitioning import spread
 from enrichflow.plans.io import read_table
 from enrichflow.schemas import LABEL_FIELDS, MAX_FAILED_ATTEMPTS
 from enrichflow.session import new_work_dir, unique_table_name
@@ -17,7 +18,7 @@ from enrichflow.sources.tables import create_table
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ans.parse_responses(read_table(spark, tables_dir, "model_responses"))
+    return ans.parse_responses(spread(read_table(spark, tables_dir, "model_responses")))
 
 
 def explode_model_answers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from enrichflow.operators.partitioning import filter_computed
 from enrichflow.functions.json_lines import (is_blank, parse_object,
                                              spark_type_of_variant_schema, variant_kind)
 
@@ -36,7 +37,8 @@ def infer_fields(lines: DataFrame, body: str = "body") -> DataFrame:
     holds different kinds, an object or array wins over a primitive. Runs as one aggregate over
     all lines, partially combined per task.
     """
-    objs = lines.select(parse_object(F.col(body)).alias("obj")).where(F.col("obj").isNotNull())
+    objs = filter_computed(lines.select(parse_object(F.col(body)).alias("obj")),
+                           F.col("obj").isNotNull())
     kv = objs.select(F.explode(F.col("obj").try_cast("map<string,variant>")).alias("field", "v"))
     kind = variant_kind(F.col("v"))
     is_obj = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
