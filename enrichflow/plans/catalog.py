@@ -120,22 +120,30 @@ def orphan_classifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: products, classified, pending, orphan items and duplicate ids."""
+    """One row: products, classified, pending, orphan items and duplicate ids.
+
+    Products, classified items and ids are tagged and unioned, counted per (kind, key) in one
+    aggregate, and totalled in a second; no join is needed.
+    """
     classified = read_table(spark, tables_dir, "products_classified")
-    products = selection.distinct_keys(read_table(spark, tables_dir, "products_silver"),
-                                       keep_null=False)
-    items = classified.select(F.col("item").alias("product")).distinct().withColumn(
-        "in_c", F.lit(True))
-    both = products.withColumn("in_p", F.lit(True)).join(items, "product", "full_outer")
-    counts = both.agg(
-        F.count(F.col("in_p")).alias("products"),
-        F.count(F.when(F.col("in_p") & F.col("in_c"), 1)).alias("classified"),
-        F.count(F.when(F.col("in_p").isNull() & F.col("in_c"), 1)).alias("orphan_items"))
-    dup = (classified.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.count(F.when(F.col("n") > 1, 1)).alias("duplicate_ids")))
-    # Both sides are single-row totals; join them on a constant key.
-    one = F.lit(1).alias("__one")
-    return counts.select("*", one).join(dup.select("*", one), "__one").select(
+    products = read_table(spark, tables_dir, "products_silver").where(
+        F.col("product").isNotNull())
+    tagged = (products.select(F.lit("text").alias("kind"), F.col("product").alias("key"),
+                              F.lit(1).alias("in_p"), F.lit(0).alias("in_c"))
+              .unionByName(classified.select(F.lit("text").alias("kind"),
+                                             F.col("item").alias("key"),
+                                             F.lit(0).alias("in_p"), F.lit(1).alias("in_c")))
+              .unionByName(classified.select(F.lit("id").alias("kind"), F.col("id").alias("key"),
+                                             F.lit(0).alias("in_p"), F.lit(1).alias("in_c"))))
+    per_key = tagged.groupBy("kind", "key").agg(
+        F.max("in_p").alias("p"), F.max("in_c").alias("c"), F.sum("in_c").alias("rows"))
+    text = F.col("kind") == "text"
+    totals = per_key.agg(
+        F.count(F.when(text & (F.col("p") == 1), 1)).alias("products"),
+        F.count(F.when(text & (F.col("p") == 1) & (F.col("c") == 1), 1)).alias("classified"),
+        F.count(F.when(text & (F.col("p") == 0), 1)).alias("orphan_items"),
+        F.count(F.when((F.col("kind") == "id") & (F.col("rows") > 1), 1)).alias("duplicate_ids"))
+    return totals.select(
         F.col("products").cast("long"), F.col("classified").cast("long"),
         (F.col("products") - F.col("classified")).cast("long").alias("pending"),
         F.col("orphan_items").cast("long"), F.col("duplicate_ids").cast("long"))

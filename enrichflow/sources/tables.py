@@ -84,7 +84,8 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, l
         if not replace:
             return False
         spark.sql(f"DROP TABLE {quote_ident(name)}")
-    create_table(spark, name, spark.createDataFrame([], schema), location, fmt=fmt)
+    # A catalog entry over an empty folder: no Spark job is needed to create it.
+    spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
     return True
 
 

@@ -70,6 +70,10 @@ class LabelTables:
     requests: str
     folder: str
 
+    def refresh(self, spark: SparkSession) -> None:
+        for name in (self.classified, self.responses, self.rejects, self.requests):
+            spark.catalog.refreshTable(name)
+
     def ensure(self, spark: SparkSession) -> None:
         for name, schema in ((self.classified, CLASSIFIED_SCHEMA),
                              (self.responses, STORED_RESPONSE_SCHEMA),
@@ -153,6 +157,8 @@ def label_products_stream(spark: SparkSession, products_table: str, tables: Labe
           .option("checkpointLocation", checkpoint)
           .trigger(availableNow=True)
           .start().awaitTermination())
+    # Micro-batches write through the stream's own session; refresh this one's file listings.
+    tables.refresh(spark)
 
 
 def classified_since(spark: SparkSession, classified_table: str, before_ids: DataFrame) -> DataFrame:

@@ -26,6 +26,19 @@ from enrichflow.operators.selection import drop_bookkeeping, new_keys
 from enrichflow.sources.tables import append, empty_table
 
 _GENERATIONS = "_generations"
+# State store kept off-heap and spilled to local disk: the set of keys never stops growing.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_state_store(spark: SparkSession, provider: str | None) -> None:
+    """Select the state store for streams started from now on (None keeps the session's).
+
+    A checkpoint remembers the provider it was created with, so a job must keep using the
+    same one for the same checkpoint.
+    """
+    if provider:
+        spark.conf.set(_PROVIDER_KEY, provider)
 
 
 def current_checkpoint(spark: SparkSession, root: str) -> str:
@@ -68,7 +81,8 @@ def insert_new_keys(spark: SparkSession, target: str, batch: DataFrame, key: str
 
 def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table: str,
                           checkpoint_root: str, key: str = "product", reset: bool = False,
-                          salt_buckets: int = 64, query_name: str | None = None) -> None:
+                          salt_buckets: int = 64, query_name: str | None = None,
+                          state_store: str | None = ROCKSDB_PROVIDER) -> None:
     """Bring ``target_table`` up to date with the keys of ``source_table``, then stop.
 
     ``reset`` (a real boolean) empties the target and discards the stream's progress first,
@@ -83,6 +97,7 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
         checkpoint = start_new_checkpoint(spark, checkpoint_root)
     else:
         checkpoint = current_checkpoint(spark, checkpoint_root)
+    use_state_store(spark, state_store)
     stream = drop_bookkeeping(spark.readStream.table(source_table))
     keys = dedup_stream(stream, [key], salt_buckets).select(key)
 
@@ -99,11 +114,13 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
 
 
 def stream_distinct_keys(spark: SparkSession, source_table: str, sink_table: str,
-                         checkpoint: str, key: str = "product", salt_buckets: int = 64) -> None:
+                         checkpoint: str, key: str = "product", salt_buckets: int = 64,
+                         state_store: str | None = ROCKSDB_PROVIDER) -> None:
     """Append each distinct ``key`` of the source stream to ``sink_table`` once, then stop.
 
     Deduplication state lives in ``checkpoint``, so a restart emits no key again.
     """
+    use_state_store(spark, state_store)
     stream = drop_bookkeeping(spark.readStream.table(source_table))
     keys = dedup_stream(stream, [key], salt_buckets).select(key)
     (keys.writeStream.format("parquet").outputMode("append")
