@@ -274,3 +274,35 @@ FROM (SELECT item, nome, marca, tamanho, produto_base, categoria, comestivel, id
       GROUP BY item, nome, marca, tamanho, produto_base, categoria, comestivel, id)
 GROUP BY id HAVING sum(n) >= 2
 """
+
+
+def folded_description(product):
+    """Comparison key that ignores case, accents, Unicode form and runs of white space.
+
+    Uses Spark's ICU collation ``UNICODE_CI_AI`` (case- and accent-insensitive) after
+    trimming and collapsing spaces, so grouping and joining on it stay inside the JVM.
+    """
+    return F.collate(F.regexp_replace(F.trim(product), r"\s+", " "), "UNICODE_CI_AI")
+
+
+def near_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct products that have other spellings differing only in case, accents or spaces.
+
+    Matching stays exact elsewhere, so each such variant is sent to the model and labelled on
+    its own; this sizes that cost. One row per variant: its group's first spelling (binary
+    order), the number of variants in the group, and whether this variant is labelled. Groups
+    are counted with an aggregate and joined back, so no group is gathered in one place.
+    """
+    products = selection.distinct_keys(read_table(spark, tables_dir, "products_silver"),
+                                       keep_null=False)
+    keyed = products.withColumn("__key", folded_description(F.col("product")))
+    groups = (keyed.groupBy("__key")
+                   .agg(F.count(F.lit(1)).cast("long").alias("variants"),
+                        F.min(F.col("product").cast("string")).alias("first_spelling"))
+                   .where(F.col("variants") > 1))
+    labelled = (read_table(spark, tables_dir, "products_classified")
+                .select(F.col("item").alias("product")).distinct()
+                .withColumn("labelled", F.lit(True)))
+    return (keyed.join(groups, "__key").join(labelled, "product", "left")
+                 .select("product", "first_spelling", "variants",
+                         F.coalesce(F.col("labelled"), F.lit(False)).alias("labelled")))

@@ -369,3 +369,48 @@ def echo_candidates(tables_dir: str) -> list[tuple]:
                 out.append((r["response_id"], rec["pos"], rec["item"], len(hits),
                             next(iter(hits)) if len(hits) == 1 else None))
     return out
+
+
+def _fold_spelling(s: str) -> str:
+    d = unicodedata.normalize("NFD", " ".join(s.split()))
+    return "".join(c for c in d if not unicodedata.combining(c)).casefold()
+
+
+def near_duplicates(tables_dir: str) -> list[tuple]:
+    products = {r["product"] for r in load(tables_dir, "products_silver")
+                if r["product"] is not None}
+    labelled = {r["item"] for r in load(tables_dir, "products_classified")}
+    groups = defaultdict(list)
+    for p in products:
+        groups[_fold_spelling(p)].append(p)
+    out = []
+    for members in groups.values():
+        if len(members) > 1:
+            first = min(members, key=lambda s: s.encode("utf-8"))
+            out += [(p, first, len(members), p in labelled) for p in members]
+    return out
+
+
+def late_files(tables_dir: str, min_hours: int = 24) -> list[tuple]:
+    import datetime as dt
+    arrived = {}
+    for r in load(tables_dir, "offer_lines"):
+        if eligible(r["file_name"]):
+            f = r["file_name"]
+            arrived[f] = min(arrived.get(f, r["arrived_at"]), r["arrived_at"])
+    out = []
+    for f, at in arrived.items():
+        parts = f.split("-")
+        if len(parts) < 2:
+            continue
+        stamp = (parts[-2] + re.sub(r"\.json$", "", parts[-1]))[:14]
+        if not re.fullmatch(r"[0-9]{14}", stamp):
+            continue
+        try:
+            t = dt.datetime.strptime(stamp, "%Y%m%d%H%M%S")
+        except ValueError:
+            continue
+        hours = round((at - t).total_seconds() / 3600, 2)
+        if hours >= min_hours:
+            out.append((f, t, at, hours))
+    return out
