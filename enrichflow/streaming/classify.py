@@ -25,6 +25,7 @@ from enrichflow.operators.model import ModelFactory, invoke_model, unanswered_re
 from enrichflow.operators.selection import pending_products
 from enrichflow.schemas import BATCH_SIZE, CLASSIFIED_SCHEMA, MAX_OUTPUT_TOKENS
 from enrichflow.sources.tables import append, create_table_if_absent
+from enrichflow.streaming.dedup import table_stream
 
 STORED_RESPONSE_SCHEMA = StructType([
     StructField("response_id", LongType(), True),
@@ -140,7 +141,8 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
 
 
 def label_products_stream(spark: SparkSession, products_table: str, tables: LabelTables,
-                          settings: ModelSettings, checkpoint: str, run_prefix: str) -> None:
+                          settings: ModelSettings, checkpoint: str, run_prefix: str,
+                          max_files_per_trigger: int | None = 100) -> None:
     """Label products as they arrive in ``products_table`` (read as a stream), then stop.
 
     Each micro-batch is one labelling pass with run id ``<run_prefix>-<batch id>``; a replayed
@@ -152,7 +154,7 @@ def label_products_stream(spark: SparkSession, products_table: str, tables: Labe
     def run(batch: DataFrame, batch_id: int) -> None:
         label_products(batch.sparkSession, batch, tables, settings, f"{run_prefix}-{batch_id}")
 
-    (spark.readStream.table(products_table).select("product")
+    (table_stream(spark, products_table, max_files_per_trigger).select("product")
           .writeStream.foreachBatch(run)
           .option("checkpointLocation", checkpoint)
           .trigger(availableNow=True)

@@ -79,14 +79,25 @@ def insert_new_keys(spark: SparkSession, target: str, batch: DataFrame, key: str
     append(spark, target, fresh)
 
 
+def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The new rows of a file-backed table as a stream, in micro-batches of bounded size."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.table(table)
+
+
 def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table: str,
                           checkpoint_root: str, key: str = "product", reset: bool = False,
                           salt_buckets: int = 64, query_name: str | None = None,
-                          state_store: str | None = ROCKSDB_PROVIDER) -> None:
+                          state_store: str | None = ROCKSDB_PROVIDER,
+                          max_files_per_trigger: int | None = 1000) -> None:
     """Bring ``target_table`` up to date with the keys of ``source_table``, then stop.
 
     ``reset`` (a real boolean) empties the target and discards the stream's progress first,
-    so the whole source is read again.
+    so the whole source is read again. Each micro-batch reads at most
+    ``max_files_per_trigger`` files, so a first run over a large table proceeds in bounded
+    steps, each committed before the next.
     """
     if not source_table or not target_table or not checkpoint_root:
         raise ValueError("source table, target table and checkpoint folder are required")
@@ -98,7 +109,7 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
     else:
         checkpoint = current_checkpoint(spark, checkpoint_root)
     use_state_store(spark, state_store)
-    stream = drop_bookkeeping(spark.readStream.table(source_table))
+    stream = drop_bookkeeping(table_stream(spark, source_table, max_files_per_trigger))
     keys = dedup_stream(stream, [key], salt_buckets).select(key)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -115,13 +126,14 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
 
 def stream_distinct_keys(spark: SparkSession, source_table: str, sink_table: str,
                          checkpoint: str, key: str = "product", salt_buckets: int = 64,
-                         state_store: str | None = ROCKSDB_PROVIDER) -> None:
+                         state_store: str | None = ROCKSDB_PROVIDER,
+                         max_files_per_trigger: int | None = 1000) -> None:
     """Append each distinct ``key`` of the source stream to ``sink_table`` once, then stop.
 
     Deduplication state lives in ``checkpoint``, so a restart emits no key again.
     """
     use_state_store(spark, state_store)
-    stream = drop_bookkeeping(spark.readStream.table(source_table))
+    stream = drop_bookkeeping(table_stream(spark, source_table, max_files_per_trigger))
     keys = dedup_stream(stream, [key], salt_buckets).select(key)
     (keys.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint)
