@@ -14,20 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from enrichflow.functions.json_lines import is_blank, with_offer_fields
+from enrichflow.functions.text import file_name_timestamp
 from enrichflow.schemas import OFFER_SCHEMA
 from enrichflow.sources.offer_files import (ELIGIBLE_SUFFIX, read_line_files,
                                             stored_or_new_schema)
 from enrichflow.sources.tables import table_exists
 
 
-def offer_rows(lines: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFrame:
+def offer_rows(lines: DataFrame, schema: StructType = OFFER_SCHEMA,
+               with_processed_time: bool = False) -> DataFrame:
     """Raw-table rows for ``file_name, body`` lines: one per non-blank line.
 
     Known fields come from strict JSON objects; everything else is kept in ``_rescued_data``;
-    ``DATASOURCE`` is the file name.
+    ``DATASOURCE`` is the file name. With ``with_processed_time``, ``PROCESSED_TIME`` is the
+    stamp in the file name (null when the name has none).
     """
-    return with_offer_fields(lines.where(~is_blank(F.col("body"))), "body", schema, [],
+    rows = with_offer_fields(lines.where(~is_blank(F.col("body"))), "body", schema, [],
                              "file_name")
+    if with_processed_time:
+        rows = rows.withColumn("PROCESSED_TIME", file_name_timestamp(F.col("DATASOURCE")))
+    return rows
 
 
 def _check_closed_schema(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -43,7 +49,8 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
                        schema_location: str, initial_schema: StructType | None = OFFER_SCHEMA,
                        pattern: str = "*" + ELIGIBLE_SUFFIX,
                        max_files_per_trigger: int | None = 1000,
-                       query_name: str | None = None) -> None:
+                       query_name: str | None = None,
+                       with_processed_time: bool = False) -> None:
     """Append every not-yet-seen matching file under ``path`` to ``table``, then stop.
 
     The schema is read from ``schema_location``; at the first run ``initial_schema`` (or, if
@@ -56,7 +63,8 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
         infer_from=None if initial_schema is not None else
         read_line_files(spark, path, pattern, streaming=False))
     rows = offer_rows(read_line_files(spark, path, pattern, streaming=True,
-                                      max_files_per_trigger=max_files_per_trigger), schema)
+                                      max_files_per_trigger=max_files_per_trigger), schema,
+                      with_processed_time)
     _check_closed_schema(spark, table, rows)
     writer = (rows.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint)

@@ -88,3 +88,30 @@ def test_ingest_takes_each_file_once(spark):
     assert spark.table(raw).count() == 4
     assert {r["DATASOURCE"] for r in spark.table(raw).collect()} == {
         "norte-w1-20240501-120000.json", "sul-w2-20240504-120000.json"}
+
+
+def test_sql_per_micro_batch_inserts_only_new_keys(spark):
+    from enrichflow.streaming.batch_sql import insert_new_keys_sql, run_sql_per_batch
+    folder = new_work_dir(spark, "batch_sql")
+    source, target = unique_table_name("offers"), unique_table_name("products")
+    tb.create_table(spark, source, _offers(spark, KEYS * 2, 1), f"{folder}/src")
+    tb.create_table(spark, target, spark.createDataFrame([(None,), ("x",)], "product string"),
+                    f"{folder}/tgt")
+    stream = spark.readStream.table(source).select("product")
+    run_sql_per_batch(stream, insert_new_keys_sql(target, "product"), f"{folder}/ck")
+    run_sql_per_batch(stream, insert_new_keys_sql(target, "product"), f"{folder}/ck2")
+    spark.catalog.refreshTable(target)
+    got = [r["product"] for r in spark.table(target).collect()]
+    assert sorted(got, key=str) == sorted(KEYS + ["x"], key=str)
+
+
+def test_ingest_can_add_processed_time(spark):
+    folder = new_work_dir(spark, "ingest_time")
+    root = folder.replace("file:", "") + "/files"
+    _write(f"{root}/sul", "sul-w2-20240504-120000.json", ['{"product": "d"}'])
+    raw = unique_table_name("raw")
+    ingest_offer_files(spark, f"{root}/*", raw, f"{folder}/ck", f"{folder}/schema",
+                       with_processed_time=True)
+    row = spark.table(raw).first()
+    assert row["DATASOURCE"] == "sul-w2-20240504-120000.json"
+    assert row["PROCESSED_TIME"].strftime("%Y-%m-%d %H:%M:%S") == "2024-05-04 12:00:00"
