@@ -175,7 +175,7 @@ def duplicate_classified_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_keys(classified, "id").select("id", "rows", "distinct_rows", "conflicting")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) -----------------------------
 
 PENDING_PRODUCTS_SQL = """
 SELECT DISTINCT product FROM products_silver p

@@ -35,7 +35,7 @@ def feature_serving_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.serving_diff(source, read_table(spark, tables_dir, "feature_serving"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) -----------------------------
 
 CREATE_PRODUCT_FEATURE_TABLE_SQL = """
 WITH d AS (SELECT DISTINCT item, nome, marca, tamanho, produto_base, categoria, comestivel, id

@@ -95,7 +95,7 @@ def offer_label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(is_labelled, 1)).cast("long").alias("labelled_products"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) -----------------------------
 
 OFFERS_WITHOUT_BOOKKEEPING_SQL = """
 SELECT product, price, store, scraped_at, url, ean, load_batch FROM offers_bronze

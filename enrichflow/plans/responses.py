@@ -168,7 +168,7 @@ def echo_repair_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) -----------------------------
+# Equivalent SQL (DuckDB dialect, tables as views under their names) -----------------------------
 
 LATEST_ATTEMPT_PER_BATCH_SQL = """
 SELECT run_id, bucket, batch_no, attempts, response_id, response IS NULL AS failed

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Output contract of the classified products table, in this order.
+# Fixed layout of the classified products table, in this order.
 CLASSIFIED_COLUMNS = [
     "item", "nome", "marca", "tamanho", "produto_base", "categoria", "comestivel", "id",
 ]

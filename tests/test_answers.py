@@ -8,6 +8,8 @@ import pytest
 
 from enrichflow.operators import answers as ans
 
+# Made-up model answers for a request of ["a", "b"], each with the records and rejects
+# it must give.
 CASES = [
     ('[{"item":"a"},{"item":"b"}]', [("a", None), ("b", None)], []),
     ('```json\n[{"item":"a"},{"item":"b"}]\n```', [("a", None), ("b", None)], []),

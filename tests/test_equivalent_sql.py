@@ -1,4 +1,4 @@
-"""Library jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Library jobs against their equivalent SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ def duck(tables):
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, tables, duck, job, sql):
+def test_job_matches_equivalent_sql(spark, tables, duck, job, sql):
     got = _bag(job(spark, tables).collect())
     want = _bag(duck.execute(sql).fetchall())
     assert got == want

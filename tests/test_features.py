@@ -11,6 +11,7 @@ from enrichflow.schemas import CLASSIFIED_SCHEMA
 from enrichflow.session import new_work_dir, unique_table_name
 from enrichflow.sources import tables as tb
 
+# Rows below are made up: a few classified products and an older serving copy.
 OLD = dt.datetime(2024, 1, 1)
 
 

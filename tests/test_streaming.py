@@ -13,6 +13,7 @@ from enrichflow.sources.offer_files import load_schema
 from enrichflow.streaming.dedup import refresh_distinct_keys, stream_distinct_keys
 from enrichflow.streaming.ingest import ingest_offer_files
 
+# Made-up product keys that differ only in case, accents or spaces, plus empty and null.
 KEYS = ["Café", "café", "Cafe", "Café ", "", None]
 
 

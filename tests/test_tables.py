@@ -46,6 +46,7 @@ def test_load_log_append_and_delete(spark, workdir):
     name = unique_table_name("load_log")
     assert tb.create_load_log(spark, name, f"{workdir}/log")
     assert not tb.create_load_log(spark, name, f"{workdir}/log2")
+    # Made-up log entries: a quote, leading spaces, a null message and near-equal names.
     entries = [("tb_products_labelled_snapshot", "arquivo d'agua.json carregado"),
                ("tb_offers_raw", "  sem arquivos novos"), ("tb_offers_raw", None),
                ("TB_OFFERS_RAW", "OK"), ("tb_offers_raw ", "OK")]
