@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -116,3 +117,25 @@ def test_ingest_can_add_processed_time(spark):
     row = spark.table(raw).first()
     assert row["DATASOURCE"] == "sul-w2-20240504-120000.json"
     assert row["PROCESSED_TIME"].strftime("%Y-%m-%d %H:%M:%S") == "2024-05-04 12:00:00"
+
+
+def test_streaming_dedup_spreads_a_hot_key(spark):
+    from enrichflow.streaming.dedup import dedup_stream
+    folder = new_work_dir(spark, "skew")
+    source, sink = unique_table_name("offers"), unique_table_name("distinct")
+    # Made-up offers: one description holds a third of the rows, spread over many stores.
+    rows = [("Arroz 5kg", f"loja {i}", i) for i in range(600)] + \
+           [(f"produto {i % 400}", f"loja {i}", i) for i in range(1200)]
+    tb.create_table(spark, source, spark.createDataFrame(rows, "product string, store string, "
+                                                         "load_batch long"), f"{folder}/src")
+    stream = dedup_stream(spark.readStream.table(source), ["product"], salt_buckets=16)
+    query = (stream.select("product").writeStream.format("parquet")
+                   .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True)
+                   .toTable(sink))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert re.search(r"StreamingDeduplicate \[product#\d+, __salt#\d+L?\]", plan)
+    assert re.search(r"StreamingDeduplicate \[product#\d+\]", plan)
+    spark.catalog.refreshTable(sink)
+    got = sorted(r["product"] for r in spark.table(sink).collect())
+    assert got == sorted({r[0] for r in rows})
