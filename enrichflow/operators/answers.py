@@ -111,3 +111,25 @@ def rejects(parsed: DataFrame) -> DataFrame:
               .otherwise(F.concat(refused, unanswered)))
     out = explode_computed(parsed.withColumn("__rejects", kinds), "__rejects", base, "j")
     return out.select(*base, "j.pos", "j.item", "j.reason", "j.raw")
+
+
+def item_outcomes(parsed: DataFrame) -> DataFrame:
+    """Per stored response and distinct requested item: was the item accepted in it?
+
+    A failed call or an unparsable answer fails every item it asked for. This small table
+    (one row per item asked) is all a retry cap needs, so later runs never parse old answers.
+    """
+    accepted_items = F.transform(F.filter(F.col("records"), lambda r: r["reason"].isNull()),
+                                 lambda r: r["item"])
+    outcome = F.transform(F.array_distinct(F.col("items")), lambda x: F.struct(
+        x.alias("item"),
+        F.coalesce(F.array_contains(accepted_items, x), F.lit(False)).alias("accepted")))
+    out = explode_computed(parsed.withColumn("__outcomes", outcome), "__outcomes",
+                           ["response_id", "run_id"], "o")
+    return out.select("response_id", "run_id", "o.item", "o.accepted")
+
+
+def failed_attempts(outcomes: DataFrame) -> DataFrame:
+    """Per item, the number of stored responses that asked for it without accepting it."""
+    return outcomes.groupBy("item").agg(
+        F.count(F.when(~F.col("accepted"), 1)).cast("long").alias("failed_attempts"))

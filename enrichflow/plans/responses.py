@@ -96,22 +96,13 @@ def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n").cast("long").alias("rejects"), F.count("item").cast("long").alias("items"))
 
 
-def _failed_requests(parsed: DataFrame) -> DataFrame:
-    """(response_id, run_id, requested_at, item) for each requested item a response did not accept."""
-    asked = parsed.select("response_id", "run_id", "requested_at",
-                          F.explode("items").alias("item")).distinct()
-    got = ans.accepted_records(parsed).select("response_id", "item").distinct()
-    return asked.join(got, ["response_id", "item"], "left_anti")
-
-
 def retry_capped_pending(spark: SparkSession, tables_dir: str,
                          max_failed: int = MAX_FAILED_ATTEMPTS) -> DataFrame:
     """Pending products to send next: those with fewer than ``max_failed`` failed calls."""
     pending = pending_products(read_table(spark, tables_dir, "products_silver"),
                                read_table(spark, tables_dir, "products_classified"))
-    fails = (_failed_requests(_parsed(spark, tables_dir))
-             .groupBy(F.col("item").alias("product"))
-             .agg(F.count(F.lit(1)).alias("failed_attempts")))
+    fails = ans.failed_attempts(ans.item_outcomes(_parsed(spark, tables_dir))) \
+               .withColumnRenamed("item", "product")
     return (pending.join(fails, "product", "left")
                    .select("product", F.coalesce("failed_attempts", F.lit(0)).cast("long")
                            .alias("failed_attempts"))

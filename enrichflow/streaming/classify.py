@@ -11,15 +11,16 @@ driver issues a fixed number of Spark jobs whatever the number of products.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampNTZType)
 
 from enrichflow.functions.text import DEFAULT_PROMPT_TEMPLATE
-from enrichflow.operators.answers import accepted_classifications, parse_responses, rejects
+from enrichflow.operators.answers import (accepted_classifications, failed_attempts,
+                                         item_outcomes, parse_responses, rejects)
 from enrichflow.operators.batching import build_requests
 from enrichflow.operators.model import ModelFactory, invoke_model, unanswered_requests
 from enrichflow.operators.selection import pending_products
@@ -51,6 +52,13 @@ REJECT_SCHEMA = StructType([
     StructField("raw", StringType(), True),
 ])
 
+OUTCOME_SCHEMA = StructType([
+    StructField("response_id", LongType(), True),
+    StructField("run_id", StringType(), True),
+    StructField("item", StringType(), True),
+    StructField("accepted", BooleanType(), True),
+])
+
 REQUEST_SCHEMA = StructType([
     StructField("run_id", StringType(), True),
     StructField("bucket", StringType(), True),
@@ -70,16 +78,24 @@ class LabelTables:
     rejects: str
     requests: str
     folder: str
+    outcomes: str = ""
+
+    def __post_init__(self) -> None:
+        self.outcomes = self.outcomes or f"{self.responses}_outcomes"
+
+    def all(self) -> tuple[str, ...]:
+        return (self.classified, self.responses, self.rejects, self.requests, self.outcomes)
 
     def refresh(self, spark: SparkSession) -> None:
-        for name in (self.classified, self.responses, self.rejects, self.requests):
+        for name in self.all():
             spark.catalog.refreshTable(name)
 
     def ensure(self, spark: SparkSession) -> None:
         for name, schema in ((self.classified, CLASSIFIED_SCHEMA),
                              (self.responses, STORED_RESPONSE_SCHEMA),
                              (self.rejects, REJECT_SCHEMA),
-                             (self.requests, REQUEST_SCHEMA)):
+                             (self.requests, REQUEST_SCHEMA),
+                             (self.outcomes, OUTCOME_SCHEMA)):
             create_table_if_absent(spark, name, schema, f"{self.folder}/{name}")
 
 
@@ -96,7 +112,8 @@ class ModelSettings:
     batch_size: int = BATCH_SIZE
     bucket_digits: int = 1
     check_domains: bool = True
-    extra: dict = field(default_factory=dict)
+    # Leave out items that already failed in this many stored responses (None: send all).
+    max_failed_attempts: int | None = None
 
 
 def store_responses(spark: SparkSession, requests: DataFrame, tables: LabelTables,
@@ -123,6 +140,12 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
     spark.catalog.refreshTable(tables.classified)
     classified = spark.table(tables.classified)
     pending = pending_products(products, classified)
+    if settings.max_failed_attempts:
+        spark.catalog.refreshTable(tables.outcomes)
+        capped = (failed_attempts(spark.table(tables.outcomes))
+                  .where(F.col("failed_attempts") >= settings.max_failed_attempts)
+                  .select(F.col("item").alias("product")))
+        pending = pending.join(capped, "product", "left_anti")
     requests = build_requests(pending, settings.template, size=settings.batch_size,
                               digits=settings.bucket_digits)
     requests = requests.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
@@ -132,6 +155,7 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
     stored = spark.table(tables.responses).where(F.col("run_id") == F.lit(run_id))
     parsed = parse_responses(stored, settings.check_domains).checkpoint(eager=True)
     append(spark, tables.rejects, rejects(parsed))
+    append(spark, tables.outcomes, item_outcomes(parsed))
     spark.catalog.refreshTable(tables.classified)
     known_ids = spark.table(tables.classified).select("id")
     fresh = (accepted_classifications(parsed).join(known_ids, "id", "left_anti")

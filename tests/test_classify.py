@@ -79,3 +79,18 @@ def test_stream_labels_new_products_once(spark):
     label_products_stream(spark, products, tables, settings, f"{folder}/ck", "s")
     items = [r["item"] for r in spark.table(tables.classified).collect()]
     assert sorted(items) == sorted({p for p in PRODUCTS if p is not None} | {"Novo"})
+
+
+def test_retry_cap_leaves_out_items_that_failed(spark):
+    tables = _tables(spark)
+    faulty = ModelSettings(factory=FaultyModel(), num_tasks=4, max_attempts=1,
+                           max_failed_attempts=1)
+    label_products(spark, _products(spark), tables, faulty, "run-1")
+    failed = {r["item"] for r in spark.table(tables.outcomes).collect() if not r["accepted"]}
+    done = {r["item"] for r in spark.table(tables.classified).collect()}
+    assert failed and not failed & done
+    label_products(spark, _products(spark), tables, faulty, "run-2")
+    second = {i for r in spark.table(tables.requests).where(F.col("run_id") == "run-2").collect()
+              for i in r["items"]}
+    assert not second & failed
+    assert second == {p for p in PRODUCTS if p is not None} - done - failed
