@@ -94,3 +94,11 @@ def test_retry_cap_leaves_out_items_that_failed(spark):
               for i in r["items"]}
     assert not second & failed
     assert second == {p for p in PRODUCTS if p is not None} - done - failed
+
+
+def test_threads_per_task_give_the_same_labels(spark):
+    tables = _tables(spark)
+    settings = ModelSettings(factory=GoodModel(), num_tasks=2, threads_per_task=4)
+    added = label_products(spark, _products(spark), tables, settings, "run-t")
+    assert {r["item"] for r in added.collect()} == {p for p in PRODUCTS if p is not None}
+    assert spark.table(tables.responses).where(F.col("error").isNotNull()).count() == 0
