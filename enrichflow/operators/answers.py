@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions.answers import elements_of, strip_code_fence, with_checked_records
 from enrichflow.functions.json_lines import parse_single_value
 from enrichflow.functions.text import md5_hex
-from enrichflow.operators.partitioning import filter_computed
+from enrichflow.operators.partitioning import explode_computed, filter_computed
 from enrichflow.schemas import CLASSIFIED_COLUMNS, LABEL_FIELDS
 
 STATUS_MODEL_ERROR = "model_error"
@@ -39,17 +39,6 @@ def parse_responses(responses: DataFrame, check_domains: bool = True) -> DataFra
     return checked.withColumn("status", status).drop("elements")
 
 
-def explode_computed(df: DataFrame, array_col: str, keep: list[str], alias: str) -> DataFrame:
-    """One row per element of a computed array column (none for empty or null arrays).
-
-    A plain ``explode`` makes the optimizer infer a ``size(array) > 0`` filter and push it
-    below the projection that computes the array, so the whole computation would run twice.
-    ``explode_outer`` infers nothing; its null rows for empty arrays are dropped afterwards.
-    """
-    return (df.select(*keep, F.explode_outer(F.col(array_col)).alias(alias))
-              .where(F.col(alias).isNotNull()))
-
-
 def answer_records(parsed: DataFrame) -> DataFrame:
     """One row per element of each parsed answer, with the response's columns beside it."""
     keep = ["response_id", "run_id", "bucket", "batch_no", "attempt", "items", "requested_at"]

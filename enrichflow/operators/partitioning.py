@@ -1,8 +1,10 @@
-"""Spreading CPU-heavy row-local work over the cluster when its input is too narrow."""
+"""Partitioning and evaluation helpers: spreading narrow inputs, and keeping costly
+expressions from being evaluated twice by filter pushdown."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -28,6 +30,16 @@ def filter_computed(df: DataFrame, condition) -> DataFrame:
     crossed by a filter, so this adds one (the partition id, always >= 0), lets the filter
     refer to it so that column pruning keeps it, and drops it afterwards.
     """
-    from pyspark.sql import functions as F
     fenced = df.withColumn("__fence", F.spark_partition_id())
     return fenced.where(condition & (F.col("__fence") >= 0)).drop("__fence")
+
+
+def explode_computed(df: DataFrame, array_col: str, keep: list[str], alias: str) -> DataFrame:
+    """One row per element of a computed array column (none for empty or null arrays).
+
+    A plain ``explode`` makes the optimizer infer a ``size(array) > 0`` filter and push it
+    below the projection that computes the array, so the whole computation would run twice.
+    ``explode_outer`` infers nothing; its null rows for empty arrays are dropped afterwards.
+    """
+    return (df.select(*keep, F.explode_outer(F.col(array_col)).alias(alias))
+              .where(F.col(alias).isNotNull()))

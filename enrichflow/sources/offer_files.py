@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from enrichflow.operators.partitioning import filter_computed
+from enrichflow.operators.partitioning import explode_computed, filter_computed
 from enrichflow.functions.json_lines import (is_blank, parse_object,
                                              spark_type_of_variant_schema, variant_kind)
 
@@ -39,7 +39,10 @@ def infer_fields(lines: DataFrame, body: str = "body") -> DataFrame:
     """
     objs = filter_computed(lines.select(parse_object(F.col(body)).alias("obj")),
                            F.col("obj").isNotNull())
-    kv = objs.select(F.explode(F.col("obj").try_cast("map<string,variant>")).alias("field", "v"))
+    pairs = objs.select(F.map_entries(F.col("obj").try_cast("map<string,variant>"))
+                        .alias("pairs"))
+    kv = explode_computed(pairs, "pairs", [], "kv").select(F.col("kv.key").alias("field"),
+                                                           F.col("kv.value").alias("v"))
     kind = variant_kind(F.col("v"))
     is_obj = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
     is_arr = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
