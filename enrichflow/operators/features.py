@@ -19,7 +19,7 @@ from enrichflow.sources.tables import (create_table, replace_contents, set_table
 COMPARED_COLUMNS = ["item"] + LABEL_FIELDS
 
 
-class KeyError_(ValueError):
+class NullKeyError(ValueError):
     """A primary-key check failed (null key)."""
 
 
@@ -67,7 +67,7 @@ def snapshot_feature_table(spark: SparkSession, source: DataFrame, name: str, lo
     snapshot in one step.
     """
     if source.where(F.col(key).isNull()).limit(1).count() > 0:
-        raise KeyError_(f"the feature table key {key} is null on some rows; nothing written")
+        raise NullKeyError(f"the feature table key {key} is null on some rows; nothing written")
     single, conflicts = split_by_key(source, key)
     single = single.checkpoint(eager=True)
     props = dict(tags if tags is not None else {"team": "analytics"})
