@@ -74,11 +74,20 @@ def store_schema(spark: SparkSession, location: str, schema: StructType) -> None
           .coalesce(1).write.mode("overwrite").json(location))
 
 
+def store_inferred_fields(location: str, fields: DataFrame) -> None:
+    """Save inferred ``field, data_type`` rows as the stored schema, without the driver.
+
+    Inferred fields carry no position; readers order them by name.
+    """
+    (fields.select(F.lit(None).cast("int").alias("pos"), "field", "data_type")
+           .write.mode("overwrite").json(location))
+
+
 def load_schema(spark: SparkSession, location: str) -> StructType | None:
     """The stored schema, or None when none has been stored yet."""
     try:
         rows = spark.read.schema("pos int, field string, data_type string").json(location) \
-                    .orderBy("pos").collect()
+                    .orderBy("pos", "field").collect()
     except AnalysisException:
         return None
     if not rows:

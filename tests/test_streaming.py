@@ -139,3 +139,13 @@ def test_streaming_dedup_spreads_a_hot_key(spark):
     spark.catalog.refreshTable(sink)
     got = sorted(r["product"] for r in spark.table(sink).collect())
     assert got == sorted({r[0] for r in rows})
+
+
+def test_inferred_schema_is_stored_and_read_back(spark, sf001):
+    from enrichflow.plans import files
+    folder = new_work_dir(spark, "schema")
+    fields = {r["field"]: r["data_type"]
+              for r in files.stored_offer_schema(spark, sf001, folder).collect()}
+    schema = load_schema(spark, folder)
+    assert schema.fieldNames() == sorted(fields)
+    assert {f.name: f.dataType.simpleString() for f in schema.fields} == fields
