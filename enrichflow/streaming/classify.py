@@ -128,6 +128,13 @@ def store_responses(spark: SparkSession, requests: DataFrame, tables: LabelTable
     append(spark, tables.responses, answers)
 
 
+def _not_yet_recorded(spark: SparkSession, rows: DataFrame, table: str, run_id: str) -> DataFrame:
+    spark.catalog.refreshTable(table)
+    seen = (spark.table(table).where(F.col("run_id") == F.lit(run_id))
+            .select("response_id").distinct())
+    return rows.join(seen, "response_id", "left_anti")
+
+
 def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables,
                    settings: ModelSettings, run_id: str | None = None) -> DataFrame:
     """Run one labelling pass over ``products``; returns the classified rows it appended.
@@ -154,8 +161,11 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
 
     stored = spark.table(tables.responses).where(F.col("run_id") == F.lit(run_id))
     parsed = parse_responses(stored, settings.check_domains).checkpoint(eager=True)
-    append(spark, tables.rejects, rejects(parsed))
-    append(spark, tables.outcomes, item_outcomes(parsed))
+    # A rerun of the same run re-derives these from the same stored answers: add only the
+    # rows of responses not recorded yet.
+    append(spark, tables.rejects, _not_yet_recorded(spark, rejects(parsed), tables.rejects, run_id))
+    append(spark, tables.outcomes,
+           _not_yet_recorded(spark, item_outcomes(parsed), tables.outcomes, run_id))
     spark.catalog.refreshTable(tables.classified)
     known_ids = spark.table(tables.classified).select("id")
     fresh = (accepted_classifications(parsed).join(known_ids, "id", "left_anti")

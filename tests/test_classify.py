@@ -62,10 +62,13 @@ def test_faulty_answers_become_rejects_and_stay_pending(spark):
                    .collect() for i in r["items"]}
     assert asked <= done | rej_items | whole_items
     assert not done & whole_items
-    # The same run again makes no calls for requests it already answered.
+    # The same run again makes no calls for requests it already answered, and records no
+    # reject or outcome twice.
     calls = spark.table(tables.responses).count()
+    kept = (spark.table(tables.rejects).count(), spark.table(tables.outcomes).count())
     label_products(spark, _products(spark), tables, settings, "run-f")
     assert spark.table(tables.responses).count() == calls
+    assert (spark.table(tables.rejects).count(), spark.table(tables.outcomes).count()) == kept
 
 
 def test_stream_labels_new_products_once(spark):
