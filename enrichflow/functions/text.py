@@ -35,6 +35,17 @@ def register_md5_function(spark: SparkSession, name: str = "product_md5") -> Non
               "RETURNS STRING RETURN md5(s)")
 
 
+def _file_name_stamp(file_name: Column) -> tuple[Column, list[Column]]:
+    """(is there a 14-digit stamp, [year, month, day, hour, minute, second]) of a file name."""
+    parts = F.split(file_name, "-")
+    last = F.regexp_replace(F.element_at(parts, -1), r"\.json$", "")
+    stamp = F.substring(F.concat(F.element_at(parts, -2), last), 1, 14)
+    ok = (F.size(parts) >= 2) & F.regexp_like(stamp, F.lit(r"^[0-9]{14}$"))
+    fields = [F.substring(stamp, pos, n).cast("int")
+              for pos, n in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))]
+    return ok, fields
+
+
 def file_name_timestamp(file_name: Column) -> Column:
     """Processing time encoded in a file name ``<..>-yyyyMMdd-HHmmss[extra digits].json``.
 
@@ -43,18 +54,15 @@ def file_name_timestamp(file_name: Column) -> Column:
     are fewer than two parts, the 14 characters are not all digits, or the instant is
     impossible (month 13, day 32, hour 24).
     """
-    parts = F.split(file_name, "-")
-    last = F.regexp_replace(F.element_at(parts, -1), r"\.json$", "")
-    stamp = F.substring(F.concat(F.element_at(parts, -2), last), 1, 14)
-    ok = (F.size(parts) >= 2) & F.regexp_like(stamp, F.lit(r"^[0-9]{14}$"))
+    ok, (y, mo, d, h, mi, sec) = _file_name_stamp(file_name)
+    instant = F.try_make_timestamp(y, mo, d, h, mi, sec.cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(ok, instant)
 
-    def digits(pos: int, n: int) -> Column:
-        return F.substring(stamp, pos, n).cast("int")
 
-    instant = F.try_make_timestamp(
-        digits(1, 4), digits(5, 2), digits(7, 2), digits(9, 2), digits(11, 2),
-        digits(13, 2).cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(ok, instant)
+def file_name_local_time(file_name: Column) -> Column:
+    """The same stamp as a ``timestamp_ntz`` wall-clock value, independent of session zone."""
+    ok, (y, mo, d, h, mi, sec) = _file_name_stamp(file_name)
+    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec.cast("decimal(16,6)")))
 
 
 def plain_item_list(items: Column) -> Column:

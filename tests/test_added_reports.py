@@ -24,3 +24,13 @@ def test_late_offer_files(spark, tables):
     got = Counter((r["file_name"], r["processed_time"], r["arrived_at"], float(r["delay_hours"]))
                   for r in files.late_offer_files(spark, tables).collect())
     assert got == Counter(brute.late_files(tables))
+
+
+def test_late_files_do_not_depend_on_session_zone(spark, sf001):
+    utc = sorted(tuple(r) for r in files.late_offer_files(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        other = sorted(tuple(r) for r in files.late_offer_files(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
