@@ -89,7 +89,7 @@ def files_to_products(spark: SparkSession, files_path: str, raw_table: str,
                       schema: StructType = OFFER_SCHEMA) -> DataFrame:
     """Stages 1 and 2: ingest the dropped files, then refresh the distinct products table."""
     ingest_offer_files(spark, files_path, raw_table, f"{folder}/ingest_checkpoint",
-                       f"{folder}/offer_schema", schema)
+                       f"{folder}/offer_schema", schema, location=f"{folder}/{raw_table}")
     if not table_exists(spark, products_table):
         create_table_if_absent(spark, products_table, PRODUCTS_SCHEMA,
                                f"{folder}/{products_table}")

@@ -89,6 +89,16 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, l
     return True
 
 
+def ensure_sink_table(spark: SparkSession, name: str, schema: StructType,
+                      location: str | None) -> None:
+    """Create a stream's sink table at ``location`` (metadata only) unless it exists.
+
+    Without a location the stream creates a managed table in the session's warehouse.
+    """
+    if location is not None and not table_exists(spark, name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
 def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``df`` in the column order of ``schema``; missing columns read null."""
     present = set(df.columns)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from enrichflow.operators.selection import drop_bookkeeping, new_keys
-from enrichflow.sources.tables import append, empty_table
+from enrichflow.sources.tables import append, empty_table, ensure_sink_table
 
 _GENERATIONS = "_generations"
 # State store kept off-heap and spilled to local disk: the set of keys never stops growing.
@@ -127,14 +127,17 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
 def stream_distinct_keys(spark: SparkSession, source_table: str, sink_table: str,
                          checkpoint: str, key: str = "product", salt_buckets: int = 64,
                          state_store: str | None = ROCKSDB_PROVIDER,
-                         max_files_per_trigger: int | None = 1000) -> None:
+                         max_files_per_trigger: int | None = 1000,
+                         location: str | None = None) -> None:
     """Append each distinct ``key`` of the source stream to ``sink_table`` once, then stop.
 
-    Deduplication state lives in ``checkpoint``, so a restart emits no key again.
+    Deduplication state lives in ``checkpoint``, so a restart emits no key again. The sink
+    table is created at ``location`` when given.
     """
     use_state_store(spark, state_store)
     stream = drop_bookkeeping(table_stream(spark, source_table, max_files_per_trigger))
     keys = dedup_stream(stream, [key], salt_buckets).select(key)
+    ensure_sink_table(spark, sink_table, keys.schema, location)
     (keys.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True)

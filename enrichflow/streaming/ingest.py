@@ -18,7 +18,7 @@ from enrichflow.functions.text import file_name_timestamp
 from enrichflow.schemas import OFFER_SCHEMA
 from enrichflow.sources.offer_files import (ELIGIBLE_SUFFIX, read_line_files,
                                             stored_or_new_schema)
-from enrichflow.sources.tables import table_exists
+from enrichflow.sources.tables import ensure_sink_table, table_exists
 
 
 def offer_rows(lines: DataFrame, schema: StructType = OFFER_SCHEMA,
@@ -50,13 +50,14 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
                        pattern: str = "*" + ELIGIBLE_SUFFIX,
                        max_files_per_trigger: int | None = 1000,
                        query_name: str | None = None,
-                       with_processed_time: bool = False) -> None:
+                       with_processed_time: bool = False,
+                       location: str | None = None) -> None:
     """Append every not-yet-seen matching file under ``path`` to ``table``, then stop.
 
     The schema is read from ``schema_location``; at the first run ``initial_schema`` (or, if
     None, a schema inferred from the files) is stored there. The raw table is closed: if it
     lacks a column the stored schema produces, the run fails before writing. The table is
-    created on the first run.
+    created on the first run, at ``location`` when given.
     """
     schema = stored_or_new_schema(
         spark, schema_location, initial_schema,
@@ -66,6 +67,7 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
                                       max_files_per_trigger=max_files_per_trigger), schema,
                       with_processed_time)
     _check_closed_schema(spark, table, rows)
+    ensure_sink_table(spark, table, rows.schema, location)
     writer = (rows.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True))
