@@ -14,22 +14,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from enrichflow.operators import features
 from enrichflow.operators.partitioning import spread
 from enrichflow.plans.features import snapshot
 from enrichflow.schemas import CLASSIFIED_SCHEMA, OFFER_SCHEMA
 from enrichflow.sources.offer_files import is_eligible
-from enrichflow.sources.tables import (append, append_with_schema_policy, create_table_if_absent,
-                                       table_exists)
+from enrichflow.sources.tables import append, append_with_schema_policy, create_table_if_absent
 from enrichflow.streaming.classify import LabelTables, ModelSettings, label_products
 from enrichflow.streaming.dedup import refresh_distinct_keys
 from enrichflow.streaming.ingest import ingest_offer_files, offer_rows
 
-PRODUCTS_SCHEMA = StructType([StructField("product", StringType(), True)])
-
-
 def ensure_classified_table(spark: SparkSession, name: str, location: str,
                             replace: bool = False) -> DataFrame:
     """Create the classified table (eight nullable strings) if absent; return its content.
@@ -90,10 +86,8 @@ def files_to_products(spark: SparkSession, files_path: str, raw_table: str,
     """Stages 1 and 2: ingest the dropped files, then refresh the distinct products table."""
     ingest_offer_files(spark, files_path, raw_table, f"{folder}/ingest_checkpoint",
                        f"{folder}/offer_schema", schema, location=f"{folder}/{raw_table}")
-    if not table_exists(spark, products_table):
-        create_table_if_absent(spark, products_table, PRODUCTS_SCHEMA,
-                               f"{folder}/{products_table}")
-    refresh_distinct_keys(spark, raw_table, products_table, f"{folder}/products_checkpoint")
+    refresh_distinct_keys(spark, raw_table, products_table, f"{folder}/products_checkpoint",
+                          target_location=f"{folder}/{products_table}")
     return spark.table(products_table)
 
 

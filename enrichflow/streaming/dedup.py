@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from enrichflow.operators.selection import drop_bookkeeping, new_keys
-from enrichflow.sources.tables import append, empty_table, ensure_sink_table
+from enrichflow.sources.tables import (append, create_table_if_absent, empty_table,
+                                       ensure_sink_table, table_exists)
 
 _GENERATIONS = "_generations"
 # State store kept off-heap and spilled to local disk: the set of keys never stops growing.
@@ -91,9 +92,12 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
                           checkpoint_root: str, key: str = "product", reset: bool = False,
                           salt_buckets: int = 64, query_name: str | None = None,
                           state_store: str | None = ROCKSDB_PROVIDER,
-                          max_files_per_trigger: int | None = 1000) -> None:
+                          max_files_per_trigger: int | None = 1000,
+                          target_location: str | None = None) -> None:
     """Bring ``target_table`` up to date with the keys of ``source_table``, then stop.
 
+    A missing target is created (empty, with the key column) at ``target_location``.
+
     ``reset`` (a real boolean) empties the target and discards the stream's progress first,
     so the whole source is read again. Each micro-batch reads at most
     ``max_files_per_trigger`` files, so a first run over a large table proceeds in bounded
@@ -103,6 +107,11 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
         raise ValueError("source table, target table and checkpoint folder are required")
     if not isinstance(reset, bool):
         raise TypeError("reset must be a bool")
+    if not table_exists(spark, target_table):
+        if target_location is None:
+            raise ValueError(f"table {target_table} does not exist; pass target_location")
+        create_table_if_absent(spark, target_table,
+                               spark.table(source_table).select(key).schema, target_location)
     if reset:
         empty_table(spark, target_table)
         checkpoint = start_new_checkpoint(spark, checkpoint_root)

@@ -149,3 +149,14 @@ def test_inferred_schema_is_stored_and_read_back(spark, sf001):
     schema = load_schema(spark, folder)
     assert schema.fieldNames() == sorted(fields)
     assert {f.name: f.dataType.simpleString() for f in schema.fields} == fields
+
+
+def test_refresh_creates_a_missing_target(spark):
+    folder = new_work_dir(spark, "dedup_new")
+    source, target = unique_table_name("offers"), unique_table_name("products")
+    tb.create_table(spark, source, _offers(spark, KEYS, 1), f"{folder}/src")
+    with pytest.raises(ValueError):
+        refresh_distinct_keys(spark, source, target, f"{folder}/ck")
+    refresh_distinct_keys(spark, source, target, f"{folder}/ck", target_location=f"{folder}/t")
+    assert sorted((r["product"] for r in spark.table(target).collect()), key=str) == \
+        sorted(KEYS, key=str)
