@@ -146,17 +146,24 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
     tables.ensure(spark)
     spark.catalog.refreshTable(tables.classified)
     classified = spark.table(tables.classified)
-    pending = pending_products(products, classified)
-    if settings.max_failed_attempts:
-        spark.catalog.refreshTable(tables.outcomes)
-        capped = (failed_attempts(spark.table(tables.outcomes))
-                  .where(F.col("failed_attempts") >= settings.max_failed_attempts)
-                  .select(F.col("item").alias("product")))
-        pending = pending.join(capped, "product", "left_anti")
-    requests = build_requests(pending, settings.template, size=settings.batch_size,
-                              digits=settings.bucket_digits)
-    requests = requests.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
-    append(spark, tables.requests, requests)
+    spark.catalog.refreshTable(tables.requests)
+    planned = spark.table(tables.requests).where(F.col("run_id") == F.lit(run_id))
+    if planned.limit(1).count() > 0:
+        # A rerun of a run that already planned its requests (after a failure): keep that
+        # plan, so requests answered before are recognised and only the rest are sent.
+        requests = planned
+    else:
+        pending = pending_products(products, classified)
+        if settings.max_failed_attempts:
+            spark.catalog.refreshTable(tables.outcomes)
+            capped = (failed_attempts(spark.table(tables.outcomes))
+                      .where(F.col("failed_attempts") >= settings.max_failed_attempts)
+                      .select(F.col("item").alias("product")))
+            pending = pending.join(capped, "product", "left_anti")
+        requests = build_requests(pending, settings.template, size=settings.batch_size,
+                                  digits=settings.bucket_digits)
+        requests = requests.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
+        append(spark, tables.requests, requests)
     store_responses(spark, requests, tables, settings, run_id)
 
     stored = spark.table(tables.responses).where(F.col("run_id") == F.lit(run_id))

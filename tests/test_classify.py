@@ -105,3 +105,21 @@ def test_threads_per_task_give_the_same_labels(spark):
     added = label_products(spark, _products(spark), tables, settings, "run-t")
     assert {r["item"] for r in added.collect()} == {p for p in PRODUCTS if p is not None}
     assert spark.table(tables.responses).where(F.col("error").isNotNull()).count() == 0
+
+
+def test_rerun_of_a_failed_run_sends_what_it_missed(spark):
+    tables = _tables(spark)
+    label_products(spark, _products(spark), tables,
+                   ModelSettings(factory=FaultyModel(), num_tasks=4, max_attempts=1), "run-x")
+    failed_requests = spark.table(tables.responses).where(F.col("response").isNull()).count()
+    assert failed_requests > 0
+    # The same run resumes: the stored plan is kept, answered requests are not sent again,
+    # and nothing planned is skipped. Drop the failed answers as if they were never stored.
+    kept = spark.table(tables.responses).where(F.col("response").isNotNull())
+    tb.replace_contents(spark, tables.responses, kept)
+    calls_before = kept.count()
+    label_products(spark, _products(spark), tables,
+                   ModelSettings(factory=GoodModel(), num_tasks=4), "run-x")
+    assert spark.table(tables.responses).count() == calls_before + failed_requests
+    assert spark.table(tables.requests).where(F.col("run_id") == "run-x").count() == \
+        spark.table(tables.responses).select("bucket", "batch_no").distinct().count()
