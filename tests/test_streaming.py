@@ -160,3 +160,15 @@ def test_refresh_creates_a_missing_target(spark):
     refresh_distinct_keys(spark, source, target, f"{folder}/ck", target_location=f"{folder}/t")
     assert sorted((r["product"] for r in spark.table(target).collect()), key=str) == \
         sorted(KEYS, key=str)
+
+
+def test_ingest_refuses_a_raw_table_missing_columns(spark):
+    folder = new_work_dir(spark, "ingest_closed")
+    root = folder.replace("file:", "") + "/files"
+    _write(f"{root}/sul", "sul-w2-20240504-120000.json", ['{"product": "d"}'])
+    raw = unique_table_name("raw")
+    tb.create_table(spark, raw, spark.createDataFrame([("x",)], "product string"),
+                    f"{folder}/raw")
+    with pytest.raises(ValueError):
+        ingest_offer_files(spark, f"{root}/*", raw, f"{folder}/ck", f"{folder}/schema")
+    assert spark.table(raw).count() == 1
