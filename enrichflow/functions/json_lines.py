@@ -75,19 +75,19 @@ def value_text(value: Column, line: Column, key: str) -> Column:
     """Text of top-level field ``key`` whose variant value is ``value``.
 
     Variant normalises numbers (``12.90`` becomes ``12.9``), so a number's text is taken from
-    the line itself, and kept only if it reads back as the same value; otherwise the variant's
-    own rendering is used. Booleans give ``true``/``false``; objects and arrays their JSON.
+    the line itself: the first ``"key": <number>`` in the line that reads back as the same
+    value (a nested object may use the same key earlier). If none does, the variant's own
+    rendering is used. Booleans give ``true``/``false``; objects and arrays their JSON.
     """
     kind = variant_kind(value)
-    raw = F.regexp_extract(line, _key_regex(key), 1)
     as_string = F.try_variant_get(value, "$", "string")
-    raw_matches = (raw != F.lit("")) & (
-        raw.try_cast("double") == F.try_variant_get(value, "$", "double"))
+    number = F.try_variant_get(value, "$", "double")
+    candidates = F.regexp_extract_all(line, F.lit(_key_regex(key)), 1)
+    raw = F.element_at(F.filter(candidates, lambda t: t.try_cast("double") == number), 1)
     return (
         F.when(value.isNull() | (kind == F.lit("VOID")), F.lit(None).cast("string"))
         .when(kind == F.lit("STRING"), as_string)
-        .when(F.regexp_like(kind, F.lit(_NUMERIC_KIND)),
-              F.when(raw_matches, raw).otherwise(as_string))
+        .when(F.regexp_like(kind, F.lit(_NUMERIC_KIND)), F.coalesce(raw, as_string))
         .when(kind == F.lit("BOOLEAN"), as_string)
         .otherwise(F.to_json(value))
     )

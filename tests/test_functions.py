@@ -46,6 +46,12 @@ def test_field_text_keeps_numbers_as_written(spark):
     assert row["_rescued_data"] is None
 
 
+def test_number_text_skips_a_nested_key_of_the_same_name(spark):
+    line = '{"promo": {"price": 1.0}, "price": 12.90, "store": 7}'
+    row = jl.with_offer_fields(_one_col(spark, [line]), "x", OFFER_SCHEMA, []).first()
+    assert (row["price"], row["store"]) == ("12.90", "7")
+
+
 def test_rescue_keeps_outside_fields_and_bad_lines(spark):
     lines = ['{"product": "a", "z": {"x": 1}}', "{'product': 'a'}", "\ufeff[1, 2]"]
     rows = jl.with_offer_fields(_one_col(spark, lines), "x", OFFER_SCHEMA, []).collect()
