@@ -51,7 +51,8 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
                        max_files_per_trigger: int | None = 1000,
                        query_name: str | None = None,
                        with_processed_time: bool = False,
-                       location: str | None = None) -> None:
+                       location: str | None = None,
+                       max_file_age: str = "30d") -> None:
     """Append every not-yet-seen matching file under ``path`` to ``table``, then stop.
 
     The schema is read from ``schema_location``; at the first run ``initial_schema`` (or, if
@@ -64,7 +65,8 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
         infer_from=None if initial_schema is not None else
         read_line_files(spark, path, pattern, streaming=False))
     rows = offer_rows(read_line_files(spark, path, pattern, streaming=True,
-                                      max_files_per_trigger=max_files_per_trigger), schema,
+                                      max_files_per_trigger=max_files_per_trigger,
+                                      max_file_age=max_file_age), schema,
                       with_processed_time)
     _check_closed_schema(spark, table, rows)
     ensure_sink_table(spark, table, rows.schema, location)
