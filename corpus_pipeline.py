@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.llm import line_dedup, mixing, packing, quality
+from enrichflow.llm import jaccard, line_dedup, mixing, packing, quality
 from enrichflow.llm.queries import tokenizer_path
 from enrichflow.plans.io import read_table
 from enrichflow.session import new_work_dir
@@ -29,6 +29,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return left.select(*docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the first document of each group of near copies."""
+    return jaccard.keep_first_of_groups(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents of each source until its target share of words is met."""
     return mixing.mix(docs)
@@ -42,6 +47,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 STAGES = [
     ("quality rules", apply_quality_rules),
     ("line dedup", drop_repeated_lines),
+    ("near duplicates", drop_near_duplicates),
     ("source mixing", mix_sources),
     ("packing", pack_sequences),
 ]

@@ -2,9 +2,10 @@
 
 Two lines are near if one word is changed, added or missing. A line's variants are the line with
 one word left out, and the line itself seen as having lost a word at some place; near lines share
-a variant. Variants are made only of lines that some other line can match at all: a single edit
-leaves the first or the last words alone, so a near pair shares its first or its last words.
-Everything is grouped by hashed keys of which only the earliest line counts, so the work grows
+a variant. Variants are made at growing detail, and only where another line can still match: a
+single edit leaves the first or the last words alone, so a near pair shares one of these ends; of
+lines that do, variants without a run of eight words follow; and single words are left out only
+inside the runs that found a partner. Everything is grouped by hashed keys of which only the earliest line counts, so the work grows
 with the number of keys and not with the size of groups of copies.
 """
 
@@ -22,6 +23,8 @@ MIN_WORDS = 3
 MIN_NEAR_WORDS = 9
 #: From this length on, near lines share their first or last 8 words; below it, 4.
 LONG_WORDS = 17
+#: Words left out together before single words are.
+RUN = 8
 
 
 def _ends(words: Column, n: Column) -> Column:
@@ -42,33 +45,46 @@ def _described(text: Column) -> Column:
         _ends(w, F.size(w)).alias("ends"))))
 
 
-def variants(words: Column) -> Column:
-    """Hashed keys of the line without each of its words, and of the line at each gap.
+def _around(words: Column, before: Column, after: Column) -> Column:
+    """Hash of the first ``before`` and the last ``after`` words, and of ``before``."""
+    n = F.size(words)
+    return F.xxhash64(before, F.slice(words, F.lit(1), before),
+                      F.slice(words, n - after + 1, after))
+
 
-    A key holds the number of words before and after the place, and all words by their distance
-    from the start or from the end. So a changed word leaves the key without it alone, and a line
-    without some word has, at that gap, the key that the longer line has without the word.
+def run_variants(words: Column) -> Column:
+    """Keys of the line without each run of ``RUN`` words, by the number of the run.
+
+    Each run has two keys, whose ends differ by one word, for partners that are a word longer or
+    shorter.
     """
     n = F.size(words)
-    heads = F.transform(words, lambda w, i: F.xxhash64(w, i))
-    tails = F.transform(words, lambda w, i: F.xxhash64(w, i - n))
 
-    def sums(values: Column) -> Column:
-        """Running exclusive-or of ``values``, with 0 before the first."""
-        return F.aggregate(values, F.array(F.lit(0).cast("long")), lambda done, v: F.concat(
-            done, F.array(F.element_at(done, -1).bitwiseXOR(v))))
+    def key(run: Column, shorter: int) -> Column:
+        after = F.greatest(F.lit(0), n - (run + 1) * RUN - shorter)
+        return F.struct(run.alias("run"), _around(words, run * RUN, after).alias("key"))
+
+    runs = F.sequence(F.lit(0), F.floor(n / RUN).cast("int"))
+    return F.concat(F.transform(runs, lambda r: key(r, 0)),
+                    F.transform(runs, lambda r: key(r, 1)))
 
-    def keys(head: Column, tail: Column) -> Column:
-        def key(place: Column, skipped: int) -> Column:
-            after = F.element_at(tail, -1).bitwiseXOR(F.get(tail, place + skipped))
-            return F.struct(place.alias("place"), F.xxhash64(
-                place, n - place - skipped, F.get(head, place), after).alias("key"))
 
-        places = F.sequence(F.lit(0), n)
-        return F.concat(F.transform(F.slice(places, F.lit(1), n), lambda p: key(p, 1)),
-                        F.transform(places, lambda p: key(p, 0)))
+def word_variants(words: Column, runs: Column) -> Column:
+    """Keys of the line without each word of the ``runs``, and of the line at each gap there.
+
+    A changed word leaves the key without it alone, and a line that lacks a word has, at that gap,
+    the key that the longer line has without the word.
+    """
+    n = F.size(words)
+
+    def key(place: Column, skipped: int) -> Column:
+        return F.struct(place.alias("place"),
+                        _around(words, place, n - place - skipped).alias("key"))
 
-    return let(sums(heads), lambda h: let(sums(tails), lambda t: keys(h, t)))
+    places = F.flatten(F.transform(runs, lambda r: F.sequence(
+        r * RUN, F.least(n, r * RUN + (RUN - 1)))))
+    return F.concat(F.transform(F.filter(places, lambda p: p < n), lambda p: key(p, 1)),
+                    F.transform(places, lambda p: key(p, 0)))
 
 
 def within_one_word(a: Column, b: Column, place: Column) -> Column:
@@ -96,7 +112,15 @@ def _near_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
                      F.explode("line_nos").alias("line_no"))
              .select(F.struct("doc_id", "line_no").alias("at"),
                      words_of(F.get("lines", F.col("line_no"))).alias("words")).checkpoint())
-    keyed = (lines.select("at", F.explode(variants(F.col("words"))).alias("v"))
+    by_run = (lines.select(F.xxhash64("words").alias("line"),
+                           F.explode(run_variants(F.col("words"))).alias("v"))
+              .select("line", "v.run", "v.key"))
+    met = (by_run.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"))
+           .where("a < b").select("key"))
+    runs = (by_run.join(met, "key", "left_semi").groupBy("line")
+            .agg(F.collect_set("run").alias("runs")))
+    keyed = (lines.withColumn("line", F.xxhash64("words")).join(runs, "line")
+             .select("at", F.explode(word_variants(F.col("words"), F.col("runs"))).alias("v"))
              .select("at", "v.place", "v.key"))
     earliest = keyed.groupBy("key").agg(F.min("at").alias("earlier"))
     pairs = (keyed.join(earliest, "key").where("earlier < at")

@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.llm import (licenses, line_dedup, mixing, packing, quality, token_counts,
-                            token_files)
+from enrichflow.llm import (jaccard, licenses, line_dedup, mixing, nearest, packing, quality,
+                            substrings, token_counts, token_files)
 from enrichflow.plans.io import read_table
 from enrichflow.session import new_work_dir
 
 #: Name of the byte-level tokenizer in the folder of tokenizers.
 TOKENIZER = "byte_bpe_50k.json"
+#: One vector in so many is a query of the neighbour search.
+QUERY_EVERY = 20
 #: Tokens above which a document exceeds a training context.
 TOKEN_LIMIT = 512
 
@@ -23,6 +25,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard.link_documents(read_table(spark, tables_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules for every document."""
     judged = quality.judge(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -58,6 +65,19 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    left = substrings.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all vectors."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as read back from the token files written for the whole corpus."""
     files = token_files.write_token_files(read_table(spark, tables_dir, "documents"),
