@@ -79,8 +79,7 @@ def test_quality_counts_equal_plain_counts(docs, texts):
 
 def test_quality_rejects_debris_and_keeps_prose(spark):
     # Made-up junk: navigation, markup debris and shouting.
-    prose = "\n".join(f"The {a} river runs past {a} mills and fields toward the {a} sea today."
-                      for a in ("old", "wide", "slow", "cold", "deep", "long"))
+    prose = "\n".join(" ".join(f"word{i}of{j}" for i in range(12)) + "." for j in range(6))
     rows = [(1, prose), (2, " | ".join(f"item{i}" for i in range(90))),
             (3, " ".join(f"word{i}###" for i in range(90))),
             (4, " ".join(f"LOUD{i}!!" for i in range(90))), (5, prose + "\nHome | About | Help")]
