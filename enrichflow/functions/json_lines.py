@@ -18,9 +18,8 @@ from pyspark.sql.types import StringType, StructType
 _END_MARKER = "\u0001enrichflow-end\u0001"
 _END_MARKER_JSON = '"\\u0001enrichflow-end\\u0001"'
 
-_NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-# A JSON number as RFC 8259 writes it.
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Up to the next number outside strings, then the number: quoting every match keeps numbers as text.
+_NEXT_NUMBER = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)')
 
 
 def strip_bom(line: Column) -> Column:
@@ -62,35 +61,21 @@ def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def _key_regex(key: str) -> str:
-    return r'(?<!\\)"\Q' + key + r'\E"\s*:\s*(' + _JSON_NUMBER + ")"
+def with_quoted_numbers(json: Column) -> Column:
+    """Valid JSON text with every number turned into a string of the characters it is written in."""
+    return F.regexp_replace(json, _NEXT_NUMBER, '$1"$2"')
 
 
-def field_text(obj: Column, line: Column, key: str) -> Column:
-    """A top-level field as text: strings as they are, numbers as written, null if absent."""
-    return value_text(F.try_variant_get(obj, _path(key), "variant"), line, key)
+def value_text(value: Column, quoted: Column) -> Column:
+    """Text of a variant value; ``quoted`` is the same value with numbers kept as strings.
 
-
-def value_text(value: Column, line: Column, key: str) -> Column:
-    """Text of top-level field ``key`` whose variant value is ``value``.
-
-    Variant normalises numbers (``12.90`` becomes ``12.9``), so a number's text is taken from
-    the line itself: the first ``"key": <number>`` in the line that reads back as the same
-    value (a nested object may use the same key earlier). If none does, the variant's own
-    rendering is used. Booleans give ``true``/``false``; objects and arrays their JSON.
+    Variants normalise numbers (``12.90`` becomes ``12.9``), so a number's text comes from
+    ``quoted``. Booleans give ``true``/``false``; objects and arrays their JSON; null stays null.
     """
     kind = variant_kind(value)
-    as_string = F.try_variant_get(value, "$", "string")
-    number = F.try_variant_get(value, "$", "double")
-    candidates = F.regexp_extract_all(line, F.lit(_key_regex(key)), 1)
-    raw = F.element_at(F.filter(candidates, lambda t: t.try_cast("double") == number), 1)
-    return (
-        F.when(value.isNull() | (kind == F.lit("VOID")), F.lit(None).cast("string"))
-        .when(kind == F.lit("STRING"), as_string)
-        .when(F.regexp_like(kind, F.lit(_NUMERIC_KIND)), F.coalesce(raw, as_string))
-        .when(kind == F.lit("BOOLEAN"), as_string)
-        .otherwise(F.to_json(value))
-    )
+    return (F.when(value.isNull() | (kind == F.lit("VOID")), F.lit(None).cast("string"))
+            .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.to_json(value))
+            .otherwise(F.try_variant_get(quoted, "$", "string")))
 
 
 def outside_fields_json(obj: Column, known: list[str]) -> Column:
@@ -125,16 +110,20 @@ def with_offer_fields(df: DataFrame, line: str, schema: StructType, keep: list[s
                        parse_single_value(strip_bom(F.col(line))).alias("__v"))
     objs = parsed.select(*carry, "__body",
                          F.when(is_object(F.col("__v")), F.col("__v")).alias("__obj"))
-    values = objs.select(
+    quoted = objs.select("*", F.when(F.col("__obj").isNotNull(), F.try_parse_json(
+        with_quoted_numbers(F.col("__body")))).alias("__quoted"))
+    values = quoted.select(
         *carry, "__body", "__obj",
+        *[F.try_variant_get(F.col("__quoted"), _path(f.name), "variant").alias(f"__q{i}")
+          for i, f in enumerate(schema.fields)],
         *[F.try_variant_get(F.col("__obj"), _path(f.name), "variant").alias(f"__f{i}")
           for i, f in enumerate(schema.fields)])
     cols = []
     for i, f in enumerate(schema.fields):
         if isinstance(f.dataType, StringType):
-            text = value_text(F.col(f"__f{i}"), F.col("__body"), f.name)
+            text = value_text(F.col(f"__f{i}"), F.col(f"__q{i}"))
         else:
-            text = F.try_variant_get(F.col(f"__f{i}"), "$", f.dataType.simpleString())
+            text = F.try_variant_get(F.col(f"__q{i}"), "$", f.dataType.simpleString())
         cols.append(text.cast(f.dataType).alias(f.name))
     rescued = F.when(F.col("__obj").isNull(), F.col("__body")).otherwise(
         outside_fields_json(F.col("__obj"), known))
@@ -154,5 +143,6 @@ def spark_type_of_variant_schema(schema: Column) -> Column:
     s = F.regexp_replace(schema, primitive, "string")
     s = F.regexp_replace(s, r"OBJECT<", "struct<")
     s = F.regexp_replace(s, r"ARRAY<", "array<")
-    s = F.regexp_replace(s, r": ", ":")
-    return F.regexp_replace(s, r", ", ",")
+    # Only separators: key names may hold colons and commas of their own.
+    s = F.regexp_replace(s, r": (?=string(?:[,>]|$)|struct<|array<)", ":")
+    return F.regexp_replace(s, r"(?<=:string|>), ", ",")

@@ -11,14 +11,16 @@ from pyspark.sql.types import StringType
 # Placeholder the prompt template carries once; replaced by the batch's item list.
 PROMPT_PLACEHOLDER = "{input_string}"
 
-# Our own prompt: asks for one flat JSON object per item with the seven attributes.
+# Shows the answer wanted by a made-up sample instead of describing each field.
 DEFAULT_PROMPT_TEMPLATE = (
-    "Você classifica produtos de supermercado. Para cada descrição da lista JSON abaixo, "
-    "responda com um array JSON de objetos planos, um por item, com as chaves: "
-    "item (a descrição exatamente como recebida), nome (nome do produto), marca (marca), "
-    "tamanho (tamanho ou unidade de medida), produto_base (nome mais genérico, uma ou duas "
-    "palavras), categoria (Alimento, Bebida ou Não Alimento) e comestivel (SIM ou NÃO). "
-    "Responda apenas com o JSON.\nItens: " + PROMPT_PLACEHOLDER
+    "Extraia dados de catálogo das descrições de produtos no fim desta mensagem.\n"
+    "Exemplo: para \"BISC ESTRELA CHOC 140G\" a resposta é\n"
+    '[{"item": "BISC ESTRELA CHOC 140G", "nome": "Biscoito de chocolate", "marca": "Estrela", '
+    '"tamanho": "140 g", "produto_base": "Biscoito", "categoria": "Alimento", '
+    '"comestivel": "SIM"}]\n'
+    "Copie cada descrição em item sem mudar nada. Valores aceitos em categoria: Alimento, Bebida, "
+    "Não Alimento; em comestivel: SIM, NÃO. Devolva um só array JSON com um objeto por descrição "
+    "e nenhum outro texto.\nDescrições: " + PROMPT_PLACEHOLDER
 )
 
 

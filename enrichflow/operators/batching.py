@@ -63,6 +63,8 @@ def bucket_batches(keys: DataFrame, key: str = "product", size: int = BATCH_SIZE
     Each bucket has at most one partial batch, so a run makes at most one extra call per
     bucket compared with consecutive batches, and no step sorts all keys in one task.
     """
+    if not 1 <= digits <= 4:
+        raise ValueError("digits must lie between 1 and 4")
     with_bucket = keys.withColumn("bucket", hash_bucket(F.col(key), digits))
     numbered = number_rows(with_bucket, ["bucket", key], "__row", num_partitions)
     starts = numbered.groupBy("bucket").agg(F.min("__row").alias("__start"))

@@ -11,7 +11,7 @@ response and the last error, and never stops the other requests.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,16 +37,21 @@ RESPONSE_SCHEMA = StructType([
 ])
 
 
+def _utc_now() -> datetime:
+    """Now in UTC, without a zone: answers of different executors must compare."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def _call_with_retries(call: ModelCall, prompt: str, max_tokens: int,
                        max_attempts: int) -> tuple[str | None, str | None, int, datetime]:
-    started = datetime.now()
+    started = _utc_now()
     error = None
     for attempt in range(1, max_attempts + 1):
-        started = datetime.now()
+        started = _utc_now()
         try:
             return str(call(prompt, max_tokens)), None, attempt, started
         except Exception as exc:  # a failed call is recorded, not raised
-            error = f"{type(exc).__name__}: {exc}"
+            error = str(exc)
     return None, error, max_attempts, started
 
 

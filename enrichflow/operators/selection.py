@@ -42,6 +42,14 @@ def new_keys(source: DataFrame, target: DataFrame, key: str = "product",
     return src.join(tgt, src[key].eqNullSafe(tgt["__tk"]), "left_anti")
 
 
+def new_rows(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """One row of ``source`` per value of ``keys`` that ``target`` lacks; null equals null."""
+    held = target.select(*[F.col(k).alias(f"__t{i}") for i, k in enumerate(keys)]).distinct()
+    rows = source.dropDuplicates(keys)
+    same = [rows[k].eqNullSafe(held[f"__t{i}"]) for i, k in enumerate(keys)]
+    return rows.join(held, same, "left_anti")
+
+
 def pending_products(products: DataFrame, classified: DataFrame, key: str = "product",
                      item: str = "item") -> DataFrame:
     """Distinct non-null products with no classified row whose item equals them exactly."""

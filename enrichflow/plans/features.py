@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from enrichflow.operators import features
 from enrichflow.plans.io import read_table
+from enrichflow.schemas import LABEL_FIELDS
 from enrichflow.session import new_work_dir, unique_table_name
 
 FEATURE_DESCRIPTION = "Products feature table"
@@ -63,3 +65,31 @@ SELECT id,
        CASE WHEN in_s AND in_t THEN diff ELSE []::VARCHAR[] END AS changed_columns
 FROM j
 """
+
+
+def serving_publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publish run, how many serving keys it inserted, updated, kept and left unchanged.
+
+    Each version is compared with the one before it. Keys that the run brought without a change are
+    ``unchanged``; keys that it did not bring are ``kept``.
+    """
+    content = F.struct("item", *LABEL_FIELDS)
+    by_id = Window.partitionBy("id").orderBy("publish_no")
+    versions = read_table(spark, tables_dir, "serving_versions")
+    # One row per publish run: each points to the run before it.
+    runs = versions.select("publish_no").distinct().withColumn(
+        "before", F.lag("publish_no").over(Window.orderBy("publish_no")))
+    compared = (versions.select("publish_no", "id", content.alias("content"))
+                .withColumn("last_no", F.lag("publish_no").over(by_id))
+                .withColumn("last", F.lag("content").over(by_id))
+                .join(runs, "publish_no"))
+    brought = read_table(spark, tables_dir, "publish_sources").select(
+        "publish_no", "id", F.lit(True).alias("brought")).distinct()
+    inserted = ~F.coalesce(F.col("last_no") == F.col("before"), F.lit(False))
+    outcome = (F.when(inserted, "inserted")
+               .when(~F.col("content").eqNullSafe(F.col("last")), "updated")
+               .when(F.col("brought"), "unchanged").otherwise("kept"))
+    counted = compared.join(brought, ["publish_no", "id"], "left").withColumn("outcome", outcome)
+    return counted.groupBy("publish_no").agg(*[
+        F.count(F.when(F.col("outcome") == name, 1)).alias(name)
+        for name in ("inserted", "updated", "kept", "unchanged")])

@@ -17,6 +17,8 @@ from enrichflow.functions.json_lines import (is_blank, parse_object,
                                              spark_type_of_variant_schema, variant_kind)
 
 ELIGIBLE_SUFFIX = ".json"
+#: Spark's file streams skip files much older than the newest; this age switches that off.
+ANY_AGE = "100000d"
 
 
 def is_eligible(file_name: Column) -> Column:
@@ -113,7 +115,7 @@ def stored_or_new_schema(spark: SparkSession, location: str,
 
 def read_line_files(spark: SparkSession, path: str, pattern: str = "*" + ELIGIBLE_SUFFIX,
                     streaming: bool = True, max_files_per_trigger: int | None = None,
-                    max_file_age: str = "30d") -> DataFrame:
+                    max_file_age: str | None = None) -> DataFrame:
     """Lines of the files under ``path`` (a folder or glob) matching ``pattern``.
 
     Columns: ``file_name`` (from file metadata) and ``body``. Lines are split on ``\\n`` only,
@@ -122,7 +124,7 @@ def read_line_files(spark: SparkSession, path: str, pattern: str = "*" + ELIGIBL
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("text").option("pathGlobFilter", pattern).option("lineSep", "\n")
     if streaming:
-        reader = reader.option("maxFileAge", max_file_age)
+        reader = reader.option("maxFileAge", max_file_age or ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(path)

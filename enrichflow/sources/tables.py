@@ -77,13 +77,14 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, l
                            replace: bool = False, fmt: str = "parquet") -> bool:
     """Create an empty table with ``schema`` unless it exists; returns True if it was created.
 
-    With ``replace`` an existing table is dropped from the catalog first and recreated empty at
-    ``location`` (its old files are left where they are).
+    With ``replace`` an existing table is dropped from the catalog first and recreated empty, in a
+    new version folder beside ``location``, so its old files are neither deleted nor read again.
     """
     if table_exists(spark, name):
         if not replace:
             return False
         spark.sql(f"DROP TABLE {quote_ident(name)}")
+        location = _next_version_path(location)
     # A catalog entry over an empty folder: no Spark job is needed to create it.
     spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
     return True
@@ -91,11 +92,9 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, l
 
 def ensure_sink_table(spark: SparkSession, name: str, schema: StructType,
                       location: str | None) -> None:
-    """Create a stream's sink table at ``location`` (metadata only) unless it exists.
-
-    Without a location the stream creates a managed table in the session's warehouse.
-    """
-    if location is not None and not table_exists(spark, name):
+    """Create a stream's sink table (metadata only) unless it exists: at ``location``, or in the
+    session's warehouse."""
+    if not table_exists(spark, name):
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
 
 
@@ -141,7 +140,8 @@ def replace_contents(spark: SparkSession, name: str, df: DataFrame, fmt: str = "
     """Make ``df`` the new content of table ``name`` in one catalog step; returns the new path.
 
     ``df`` may read from ``name`` itself: it is written to a new version folder first, and only
-    then does the table switch to that folder.
+    then does the table switch to that folder. Rows that another job appends to the old version
+    while this runs are lost, so jobs that replace and jobs that append must take turns.
     """
     path = _next_version_path(table_location(spark, name))
     align_to_schema(df, spark.table(name).schema).write.format(fmt).save(path)

@@ -27,11 +27,14 @@ def insert_new_keys_sql(target: str, key: str) -> str:
 
 
 def run_sql_per_batch(stream: DataFrame, sql: str, checkpoint: str,
-                      available_now: bool = True) -> None:
-    """Run ``sql`` on each micro-batch of ``stream`` (exposed as ``{batch}``), then stop."""
-    if BATCH_PLACEHOLDER not in sql:
+                      available_now: bool = True, view: str | None = None) -> None:
+    """Run ``sql`` on each micro-batch of ``stream``, then stop.
+
+    The statement names the micro-batch as ``{batch}``, or as ``view`` if a name is given.
+    """
+    if BATCH_PLACEHOLDER not in sql and view is None:
         raise ValueError(f"the SQL must name the micro-batch as {BATCH_PLACEHOLDER}")
-    view = f"batch_{uuid.uuid4().hex[:12]}"
+    view = view or f"batch_{uuid.uuid4().hex[:12]}"
     text = sql.replace(BATCH_PLACEHOLDER, f"`{view}`")
 
     def run(batch: DataFrame, _batch_id: int) -> None:

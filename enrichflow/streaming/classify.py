@@ -112,20 +112,32 @@ class ModelSettings:
     batch_size: int = BATCH_SIZE
     bucket_digits: int = 1
     check_domains: bool = True
+    # Requests whose answers are stored before the next ones are sent.
+    wave_requests: int = 10_000
     # Leave out items that already failed in this many stored responses (None: send all).
     max_failed_attempts: int | None = None
 
 
 def store_responses(spark: SparkSession, requests: DataFrame, tables: LabelTables,
                     settings: ModelSettings, run_id: str) -> None:
-    """Call the model for the run's requests not answered yet and append the raw answers."""
+    """Call the model for the run's requests not answered yet and append the raw answers.
+
+    Requests go out in waves of about ``wave_requests``, and each wave is stored before the next,
+    so a run that dies keeps the answers it paid for and a rerun sends only the rest.
+    """
     spark.catalog.refreshTable(tables.responses)
-    todo = unanswered_requests(requests, spark.table(tables.responses), run_id)
-    answers = invoke_model(todo, settings.factory, run_id, settings.num_tasks,
-                           settings.max_tokens, settings.max_attempts, settings.threads_per_task)
-    answers = answers.withColumn(
-        "response_id", F.xxhash64("run_id", "bucket", "batch_no", "attempt"))
-    append(spark, tables.responses, answers)
+    waves = -(-unanswered_requests(requests, spark.table(tables.responses), run_id).count()
+              // settings.wave_requests)
+    wave_of = F.pmod(F.xxhash64("bucket", "batch_no"), F.lit(waves or 1))
+    for wave in range(waves):
+        spark.catalog.refreshTable(tables.responses)
+        todo = unanswered_requests(requests.where(wave_of == wave), spark.table(tables.responses),
+                                   run_id)
+        answers = invoke_model(todo, settings.factory, run_id, settings.num_tasks,
+                               settings.max_tokens, settings.max_attempts,
+                               settings.threads_per_task)
+        append(spark, tables.responses, answers.withColumn(
+            "response_id", F.xxhash64("run_id", "bucket", "batch_no", "attempt")))
 
 
 def _not_yet_recorded(spark: SparkSession, rows: DataFrame, table: str, run_id: str) -> DataFrame:
@@ -147,23 +159,27 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
     spark.catalog.refreshTable(tables.classified)
     classified = spark.table(tables.classified)
     spark.catalog.refreshTable(tables.requests)
+    # A run that already planned requests keeps them, so those answered before are recognised and
+    # only the rest are sent. Pending products that the plan doesn't cover are planned after it.
     planned = spark.table(tables.requests).where(F.col("run_id") == F.lit(run_id))
-    if planned.limit(1).count() > 0:
-        # A rerun of a run that already planned its requests (after a failure): keep that
-        # plan, so requests answered before are recognised and only the rest are sent.
-        requests = planned
-    else:
-        pending = pending_products(products, classified)
-        if settings.max_failed_attempts:
-            spark.catalog.refreshTable(tables.outcomes)
-            capped = (failed_attempts(spark.table(tables.outcomes))
-                      .where(F.col("failed_attempts") >= settings.max_failed_attempts)
-                      .select(F.col("item").alias("product")))
-            pending = pending.join(capped, "product", "left_anti")
-        requests = build_requests(pending, settings.template, size=settings.batch_size,
-                                  digits=settings.bucket_digits)
-        requests = requests.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
-        append(spark, tables.requests, requests)
+    last = planned.agg(F.max("batch_no")).first()[0]
+    pending = pending_products(products, classified)
+    if last is not None:
+        covered = planned.select(F.explode("items").alias("product"))
+        pending = pending.join(covered, "product", "left_anti")
+    if settings.max_failed_attempts:
+        spark.catalog.refreshTable(tables.outcomes)
+        capped = (failed_attempts(spark.table(tables.outcomes))
+                  .where(F.col("failed_attempts") >= settings.max_failed_attempts)
+                  .select(F.col("item").alias("product")))
+        pending = pending.join(capped, "product", "left_anti")
+    added = build_requests(pending, settings.template, size=settings.batch_size,
+                           digits=settings.bucket_digits)
+    first_free = 0 if last is None else last + 1
+    added = (added.withColumn("batch_no", F.col("batch_no") + first_free)
+             .withColumn("run_id", F.lit(run_id)).checkpoint(eager=True))
+    append(spark, tables.requests, added)
+    requests = spark.table(tables.requests).where(F.col("run_id") == F.lit(run_id))
     store_responses(spark, requests, tables, settings, run_id)
 
     stored = spark.table(tables.responses).where(F.col("run_id") == F.lit(run_id))

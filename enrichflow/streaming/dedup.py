@@ -7,7 +7,7 @@ and each micro-batch is merged insert-only into the target: keys the target alre
 
 Skew: one description may hold a large share of all offers. Plain streaming deduplication
 shuffles every row by key, which would send that share to one task. Here the first
-deduplication runs on (key, salt), with the salt a hash of the row's other columns, so the hot
+deduplication runs on (key, salt), with the salt a hash of the row's place in its file, so the hot
 key is spread over ``salt_buckets`` tasks; the second deduplication on the key alone then sees
 at most ``salt_buckets`` rows per key over the stream's whole life.
 
@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from enrichflow.operators.selection import drop_bookkeeping, new_keys
+from enrichflow.operators.selection import new_rows
+from enrichflow.sources.offer_files import ANY_AGE
 from enrichflow.sources.tables import (append, create_table_if_absent, empty_table,
                                        ensure_sink_table, table_exists)
+from enrichflow.streaming.sink import append_stream
 
 _GENERATIONS = "_generations"
 # State store kept off-heap and spilled to local disk: the set of keys never stops growing.
@@ -61,42 +63,49 @@ def start_new_checkpoint(spark: SparkSession, root: str) -> str:
     return current_checkpoint(spark, root)
 
 
-def dedup_stream(stream: DataFrame, keys: list[str], salt_buckets: int = 64) -> DataFrame:
-    """Streaming rows, one per distinct ``keys`` value ever seen, with skew-safe state."""
-    others = [c for c in stream.columns if c not in keys]
-    if salt_buckets <= 1 or not others:
-        return stream.dropDuplicates(keys)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(salt_buckets))
-    return (stream.withColumn("__salt", salt)
+def dedup_stream(stream: DataFrame, keys: list[str], columns: list[str] | None = None,
+                 salt_buckets: int = 64) -> DataFrame:
+    """``columns`` (by default the keys) of a table stream, one row per ``keys`` value ever seen.
+
+    Only these columns are read: the salt that spreads a hot key comes from the row's place in
+    its file.
+    """
+    columns = columns or keys
+    if salt_buckets <= 1:
+        return stream.select(*columns).dropDuplicates(keys)
+    salt = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(salt_buckets))
+    return (stream.select(*columns, salt.alias("__salt"))
                   .dropDuplicates(keys + ["__salt"])
                   .dropDuplicates(keys)
                   .drop("__salt"))
 
 
-def insert_new_keys(spark: SparkSession, target: str, batch: DataFrame, key: str) -> None:
-    """Insert-only merge: append the batch's keys that the target does not hold (null-safe)."""
+def insert_new_keys(spark: SparkSession, target: str, batch: DataFrame, keys: list[str]) -> None:
+    """Insert-only merge: append the batch's rows whose keys the target lacks (null-safe)."""
     spark.catalog.refreshTable(target)
-    fresh = new_keys(batch, spark.table(target), key)
-    append(spark, target, fresh)
+    append(spark, target, new_rows(batch, spark.table(target), keys))
 
 
 def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None) -> DataFrame:
     """The new rows of a file-backed table as a stream, in micro-batches of bounded size."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.table(table)
 
 
 def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table: str,
-                          checkpoint_root: str, key: str = "product", reset: bool = False,
+                          checkpoint_root: str, key: str | list[str] = "product",
+                          reset: bool = False,
                           salt_buckets: int = 64, query_name: str | None = None,
                           state_store: str | None = ROCKSDB_PROVIDER,
                           max_files_per_trigger: int | None = 1000,
-                          target_location: str | None = None) -> None:
+                          target_location: str | None = None,
+                          columns: list[str] | None = None) -> None:
     """Bring ``target_table`` up to date with the keys of ``source_table``, then stop.
 
-    A missing target is created (empty, with the key column) at ``target_location``.
+    ``key`` is one column or a list; ``columns`` (by default the keys) are stored, all taken from
+    one source row of each key. A missing target is created empty at ``target_location``.
 
     ``reset`` (a real boolean) empties the target and discards the stream's progress first,
     so the whole source is read again. Each micro-batch reads at most
@@ -107,24 +116,28 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
         raise ValueError("source table, target table and checkpoint folder are required")
     if not isinstance(reset, bool):
         raise TypeError("reset must be a bool")
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = list(columns or keys)
+    if missing := [k for k in keys if k not in columns]:
+        raise ValueError(f"the column list lacks the keys {missing}")
     if not table_exists(spark, target_table):
         if target_location is None:
             raise ValueError(f"table {target_table} does not exist; pass target_location")
         create_table_if_absent(spark, target_table,
-                               spark.table(source_table).select(key).schema, target_location)
+                               spark.table(source_table).select(*columns).schema, target_location)
     if reset:
         empty_table(spark, target_table)
         checkpoint = start_new_checkpoint(spark, checkpoint_root)
     else:
         checkpoint = current_checkpoint(spark, checkpoint_root)
     use_state_store(spark, state_store)
-    stream = drop_bookkeeping(table_stream(spark, source_table, max_files_per_trigger))
-    keys = dedup_stream(stream, [key], salt_buckets).select(key)
+    rows = dedup_stream(table_stream(spark, source_table, max_files_per_trigger), keys, columns,
+                        salt_buckets)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        insert_new_keys(batch.sparkSession, target_table, batch, key)
+        insert_new_keys(batch.sparkSession, target_table, batch, keys)
 
-    writer = (keys.writeStream.foreachBatch(merge)
+    writer = (rows.writeStream.foreachBatch(merge)
                   .option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True))
     if query_name:
@@ -144,12 +157,7 @@ def stream_distinct_keys(spark: SparkSession, source_table: str, sink_table: str
     table is created at ``location`` when given.
     """
     use_state_store(spark, state_store)
-    stream = drop_bookkeeping(table_stream(spark, source_table, max_files_per_trigger))
-    keys = dedup_stream(stream, [key], salt_buckets).select(key)
+    keys = dedup_stream(table_stream(spark, source_table, max_files_per_trigger), [key],
+                        salt_buckets=salt_buckets)
     ensure_sink_table(spark, sink_table, keys.schema, location)
-    (keys.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True)
-         .toTable(sink_table)
-         .awaitTermination())
-    spark.catalog.refreshTable(sink_table)
+    append_stream(keys, sink_table, checkpoint)

@@ -19,6 +19,7 @@ from enrichflow.schemas import OFFER_SCHEMA
 from enrichflow.sources.offer_files import (ELIGIBLE_SUFFIX, read_line_files,
                                             stored_or_new_schema)
 from enrichflow.sources.tables import ensure_sink_table, table_exists
+from enrichflow.streaming.sink import append_stream
 
 
 def offer_rows(lines: DataFrame, schema: StructType = OFFER_SCHEMA,
@@ -52,13 +53,15 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
                        query_name: str | None = None,
                        with_processed_time: bool = False,
                        location: str | None = None,
-                       max_file_age: str = "30d") -> None:
+                       max_file_age: str | None = None) -> None:
     """Append every not-yet-seen matching file under ``path`` to ``table``, then stop.
 
     The schema is read from ``schema_location``; at the first run ``initial_schema`` (or, if
     None, a schema inferred from the files) is stored there. The raw table is closed: if it
     lacks a column the stored schema produces, the run fails before writing. The table is
-    created on the first run, at ``location`` when given.
+    created on the first run, at ``location`` when given; rows it already holds stay, and several
+    folders, each with its own checkpoint, can feed it. Files are taken whatever their age unless
+    ``max_file_age`` is given.
     """
     schema = stored_or_new_schema(
         spark, schema_location, initial_schema,
@@ -70,10 +73,4 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
                       with_processed_time)
     _check_closed_schema(spark, table, rows)
     ensure_sink_table(spark, table, rows.schema, location)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True))
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer.toTable(table).awaitTermination()
-    spark.catalog.refreshTable(table)
+    append_stream(rows, table, checkpoint, query_name)

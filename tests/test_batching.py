@@ -65,6 +65,6 @@ def test_numbering_never_sorts_rows_in_one_partition(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # The numbered rows come from a checkpoint that was range-partitioned four ways; only the
     # per-partition offsets (at most four rows) pass through a single-partition exchange.
-    assert "ExistingRDD" in plan or "Scan" in plan
-    assert df.rdd.getNumPartitions() >= 1
+    assert "ExistingRDD" in plan and plan.count("SinglePartition") <= 1
+    assert df.rdd.getNumPartitions() == 4
     assert sorted(r["row_no"] for r in df.collect()) == list(range(1, 51))

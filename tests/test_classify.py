@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from doubles import FaultyModel, GoodModel
@@ -34,7 +36,7 @@ def test_every_pending_product_labelled_once(spark):
     assert {r["item"] for r in added.collect()} == want
     assert spark.table(tables.classified).count() == len(want)
     row = spark.table(tables.classified).where(F.col("item") == "Café").first()
-    assert row["id"] == "fa5e3b5bab6a8b1f2b5ba8eb3d3a56c6" or len(row["id"]) == 32
+    assert row["id"] == hashlib.md5("Café".encode()).hexdigest()
     calls = spark.table(tables.responses).count()
     assert calls == spark.table(tables.requests).count()
     # A rerun finds nothing pending: no new requests, no calls, no rows.
