@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichflow.session import ensure_checkpoint_dir
+from enrichflow.llm.storage import kept
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -26,15 +26,15 @@ def component_ids(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the least node reachable) for every node of ``links`` (a, b).
 
     The number of passes grows with the logarithm of the longest chain. Every pass keeps at most
-    as many links as there were and writes them to the checkpoint folder.
+    as many links as there were and writes them to the shared folder.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = (links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                          F.least("a", "b").alias("b")).distinct().checkpoint())
+    links = kept(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
+                                              F.least("a", "b").alias("b")).distinct(), "links")
     seen = None
     while True:
         spread = _hung(_both_ways(links), only_larger=True).distinct()
-        links = _hung(spread, only_larger=False).distinct().checkpoint()
+        links = _hung(spread, only_larger=False).distinct()
+        links = kept(links, "links")
         state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.llm.components import component_ids
+from enrichflow.llm.storage import kept
 from enrichflow.llm.tokens import broadcast_once, unpacked
 from enrichflow.llm.words import ByteHasher, mix64, word_hashes
-from enrichflow.session import ensure_checkpoint_dir
 
 #: Words of a shingle, and the least similarity of linked documents in percent.
 WORDS = 5
@@ -69,6 +69,11 @@ def _sets_of(batch: pa.RecordBatch, hasher: ByteHasher) -> Iterator[tuple[int, n
         yield from enumerate(shingle_sets([t or b"" for t in texts], hasher), at)
 
 
+def _set_id(found: np.ndarray) -> int:
+    """A hash of the whole set."""
+    return int(mix64(mix64(found).sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
+
+
 def shingle_counters(docs: DataFrame) -> np.ndarray:
     """Roughly how often shingles occur: counters shared by all shingles with the same last bits.
 
@@ -114,8 +119,7 @@ def _filed(docs: DataFrame) -> DataFrame:
                 lacking = n - (PERCENT * n + 99) // 100
                 order = np.lexsort((found, counters[(found & mask).astype(np.int64)]))
                 sizes.append(n)
-                ids.append(int(mix64(mix64(found).sum(keepdims=True) + np.uint64(n))
-                               .view(np.int64)[0]))
+                ids.append(_set_id(found))
                 pivots.append(found[order[:lacking + 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
@@ -131,13 +135,15 @@ def _elements(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher()
         for batch in batches:
-            found = [s.view(np.int64) for _, s in _sets_of(batch, hasher)]
+            found = [s for _, s in _sets_of(batch, hasher)]
+            own = pa.array([_set_id(s) == i for s, i in zip(found, batch[0].to_pylist())])
             yield pa.RecordBatch.from_arrays(
-                [batch[0], pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
+                [batch[0], pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
+                ["set_id", "shingles"]).filter(own)
 
-    return (docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-            .mapInArrow(hashed, "set_id long, shingles array<long>")
-            .dropDuplicates(["set_id"]).checkpoint())
+    # Rows that share an id may bring another text; its set is not the wanted one.
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
+    return kept(texts.mapInArrow(hashed, "set_id long, shingles array<long>"), "shingles")
 
 
 def _distances(pairs: DataFrame, elements: DataFrame) -> DataFrame:
@@ -159,21 +165,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     texts included, link with nothing. Repeated rows appear each for itself, in one group if they
     have words. An empty table gives an empty result; other columns are not read.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    filed = _filed(docs).checkpoint()
-    sets = (filed.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("pivots").alias("pivots")))
+    filed = kept(_filed(docs), "filed")
+    sets = kept(filed.where("n_shingles > 0").groupBy("set_id")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("pivots").alias("pivots")), "sets")
     regions = (sets.select("set_id", F.posexplode("pivots").alias("place", "pivot"))
                .repartition("pivot"))
     centres = (regions.groupBy("pivot")
                .agg(F.min_by("set_id", F.struct("place", "set_id")).alias("centre"),
                     F.min("set_id").alias("low"), F.max("set_id").alias("high"))
                .where("low < high").select("pivot", "centre"))
-    members = regions.join(centres, "pivot").select("pivot", "centre", "set_id").checkpoint()
+    members = kept(regions.join(centres, "pivot").select("pivot", "centre", "set_id"), "members")
     elements = _elements(docs, members.select("set_id").distinct().join(
         sets.select("set_id", "doc_id"), "set_id"))
-    to_centre = _distances(members.where("set_id <> centre").select(
-        F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct(), elements).checkpoint()
+    to_centre = kept(_distances(members.where("set_id <> centre").select(
+        F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct(), elements), "distances")
     links = to_centre.where("linked").select("a", "b")
 
     # Members out of the centre's reach: compare within rings of distances to the centre.

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.llm.storage import kept
 from enrichflow.llm.words import let, words_of
-from enrichflow.session import ensure_checkpoint_dir
 
 #: Lines of fewer words are never removed: they are too common to be evidence of a copy.
 MIN_WORDS = 3
@@ -107,11 +107,11 @@ def _near_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     matchable = (ends.join(shared, "end", "left_semi").select("first").distinct()
                  .groupBy(F.col("first.doc_id").alias("doc_id"))
                  .agg(F.collect_list("first.line_no").alias("line_nos")))
-    lines = (texts.join(matchable, "doc_id")
+    lines = kept(texts.join(matchable, "doc_id")
              .select("doc_id", F.split("text", "\n").alias("lines"),
                      F.explode("line_nos").alias("line_no"))
              .select(F.struct("doc_id", "line_no").alias("at"),
-                     words_of(F.get("lines", F.col("line_no"))).alias("words")).checkpoint())
+                     words_of(F.get("lines", F.col("line_no"))).alias("words")), "lines")
     by_run = (lines.select(F.xxhash64("words").alias("line"),
                            F.explode(run_variants(F.col("words"))).alias("v"))
               .select("line", "v.run", "v.key"))
@@ -140,10 +140,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows that share a ``doc_id`` count as one document, so repeated rows keep the same lines; a
     row without an id keeps all of its lines. An empty table gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    described = (texts.select("doc_id", F.explode_outer(_described(F.col("text"))).alias("line"))
-                 .select("doc_id", "line.*").where(f"n >= {MIN_WORDS}").checkpoint())
+    described = kept(texts.select("doc_id", F.explode_outer(_described(F.col("text"))).alias("line"))
+                 .select("doc_id", "line.*").where(f"n >= {MIN_WORDS}"), "described")
     at = F.struct("doc_id", "line_no")
     distinct = described.groupBy("line_hash").agg(F.min(at).alias("first"),
                                                   F.first("ends").alias("ends"))
@@ -152,10 +151,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = (equal.union(_near_copies(texts, distinct)).groupBy("doc_id")
                .agg(F.collect_set("line_no").alias("__removed")))
     lines = F.split(F.col("text"), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed"))
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed"))
     text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(let(
         lines, lambda all_lines: F.array_join(
-            F.transform(kept, lambda i: F.get(all_lines, i)), "\n")))
+            F.transform(staying, lambda i: F.get(all_lines, i)), "\n")))
     return (docs.drop("n_lines", "n_removed").join(removed, "doc_id", "left")
             .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
             .withColumn("n_removed", F.coalesce(F.size("__removed"), F.lit(0)).cast("long"))

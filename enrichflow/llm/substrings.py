@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.llm.storage import kept
 from enrichflow.llm.words import CHUNK_BYTES, ByteHasher
-from enrichflow.session import ensure_checkpoint_dir
 
 LENGTH = 50
 #: Bytes of the short strings whose least hash represents a passage.
 INNER = 20
 #: Segments merged in one task, on average, and per shard.
 BUCKET_SEGMENTS = 20_000
-SHARD_SEGMENTS = 5_000
+SHARD_SEGMENTS = 10_000
 
 
 def segments(texts: list[bytes], hasher: ByteHasher) -> pd.DataFrame:
@@ -74,10 +74,10 @@ def _segments(texts: list[bytes], rows: np.ndarray, hasher: ByteHasher) -> pd.Da
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of strings, with the string and place of every suffix in order.
 
-    Symbols are byte values plus one; 0 ends each string, and ends sort by their strings.
+    Symbols are byte values plus one (UTF-8 has no byte 255); 0 ends each string, and ends sort by their strings.
     """
     sizes = np.array([len(s) + 1 for s in strings])
-    text = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.uint16) + 1
+    text = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).copy() + np.uint8(1)
     ends = np.cumsum(sizes) - 1
     text[ends] = 0
     n = len(text)
@@ -96,7 +96,7 @@ def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         step *= 2
     owner = np.repeat(np.arange(len(strings)), sizes)
     place = np.arange(n) - (ends - sizes + 1)[owner]
-    before = np.where(place > 0, np.roll(text, 1), 0)
+    before = np.where(place > 0, np.roll(text, 1), np.uint8(0))
     return before[order], owner[order], place[order]
 
 
@@ -112,16 +112,19 @@ def merge(transforms: list[np.ndarray], n_strings: list[int],
     rest = np.concatenate([np.full(len(t) - n, i, np.uint8)
                            for i, (t, n) in enumerate(zip(transforms, n_strings))])
     mixed = np.concatenate([ends, rest])
-    group = np.zeros(len(mixed), np.int64)
-    symbols = np.empty(len(mixed), np.uint16)
+    group = np.zeros(len(mixed), np.int32)
+    symbols = np.empty(len(mixed), np.uint8)
     for _ in range(rounds):
         for i, transformed in enumerate(transforms):
             symbols[mixed == i] = transformed
         order = np.argsort(symbols, kind="stable")[len(ends):]
         symbol, old = symbols[order], group[order]
-        new = np.cumsum((np.diff(symbol, prepend=0) != 0) | (np.diff(old, prepend=-1) != 0))
-        mixed = np.concatenate([ends, mixed[order]])
-        group = np.concatenate([np.arange(len(ends)), new + len(ends)])
+        differs = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
+        mixed[len(ends):] = mixed[order]
+        group[:len(ends)] = np.arange(len(ends))
+        group[len(ends):len(ends) + 1] = len(ends)
+        np.cumsum(differs, out=group[len(ends) + 1:])
+        group[len(ends) + 1:] += len(ends)
     return mixed, group
 
 
@@ -169,12 +172,12 @@ def _suspects(texts: DataFrame) -> DataFrame:
             shared = [np.array(k, np.int64) for k in batch[2].to_pylist()]
             parts = [part[np.isin(part["key"].to_numpy(), shared[int(row)])]
                      for row, part in found.groupby("row")]
-            kept = pd.concat(parts) if parts else found
+            chosen = pd.concat(parts) if parts else found
             yield pa.RecordBatch.from_arrays(
-                [batch[0].take(pa.array(kept["row"], pa.int64())),
-                 pa.array(kept["start"], pa.int64()), pa.array(kept["key"], pa.int64()),
+                [batch[0].take(pa.array(chosen["row"], pa.int64())),
+                 pa.array(chosen["start"], pa.int64()), pa.array(chosen["key"], pa.int64()),
                  pa.array([rows[r][s:s + n + LENGTH - 1] for r, s, n in
-                           zip(kept["row"], kept["start"], kept["passages"])], pa.binary())],
+                           zip(chosen["row"], chosen["start"], chosen["passages"])], pa.binary())],
                 ["doc_id", "start", "key", "segment"])
 
     keyed = texts.mapInArrow(keys, "doc_id long, key long").repartition("key")
@@ -182,8 +185,8 @@ def _suspects(texts: DataFrame) -> DataFrame:
               .where("a < b").select("key"))
     wanted = (keyed.join(shared, "key", "left_semi").groupBy("doc_id")
               .agg(F.collect_set("key").alias("keys")))
-    return (texts.join(wanted, "doc_id").select("doc_id", "text", "keys")
-            .mapInArrow(cut, "doc_id long, start long, key long, segment binary").checkpoint())
+    return kept(texts.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
+        cut, "doc_id long, start long, key long, segment binary"), "segments")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -191,13 +194,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Runs of one document may touch or overlap.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     suspects = _suspects(docs)
     named = suspects.withColumn("name", F.xxhash64("segment"))
     distinct = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.first("key").alias("key"))
     varied = (distinct.groupBy("key").agg(F.min("name").alias("a"), F.max("name").alias("b"))
               .where("a < b").select("key"))
-    several = distinct.join(varied, "key", "left_semi").select("name", "first").checkpoint()
+    several = kept(distinct.join(varied, "key", "left_semi").select("name", "first"), "several")
     buckets = -(-several.count() // BUCKET_SEGMENTS) or 1
     texts = named.select("name", "key", "segment").join(several, "name").dropDuplicates(["name"])
 
@@ -209,8 +211,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({"name": rows["name"].to_numpy()[changed],
                              "earliest": [found[i] for i in changed]})
 
-    earlier = (texts.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
-               .groupBy("bucket").applyInPandas(compare, "name long, earliest array<long>"))
+    earlier = kept(texts.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+               .groupBy("bucket").applyInPandas(compare, "name long, earliest array<long>"), "earliest")
     known = distinct.select("name", "first").join(earlier, "name", "left")
     size = (F.octet_length("segment") - LENGTH + 1).alias("passages")
     matched = (named.select("doc_id", "start", "name", size).join(known, "name")
@@ -238,8 +240,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # All of a later copy of a whole text is repeated; only the first copy is searched.
     copies = (texts.where("doc_id IS NOT NULL").withColumn("copy", F.sha2("text", 256)))
     first = copies.groupBy("copy").agg(F.min("doc_id").alias("first"))
-    later = (copies.select("doc_id", "copy").join(first, "copy").where("first < doc_id")
-             .select("doc_id").distinct().checkpoint())
+    later = kept(copies.select("doc_id", "copy").join(first, "copy").where("first < doc_id")
+             .select("doc_id").distinct(), "copies")
     runs = repeated_passages(texts.where("doc_id IS NOT NULL").join(later, "doc_id", "left_anti"))
     lists = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
     marked = (texts.join(lists, "doc_id", "left")
@@ -257,9 +259,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     edges[run["start"]] += 1
                     edges[run["start"] + run["length"]] -= 1
                 gone = np.cumsum(edges[:-1]) > 0
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                rest = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                out.append((len(text), len(text) - len(kept), spans, kept))
+                out.append((len(text), len(text) - len(rest), spans, rest))
             sizes, removed, spans, kept = zip(*out) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
