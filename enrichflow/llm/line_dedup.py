@@ -5,8 +5,9 @@ one word left out, and the line itself seen as having lost a word at some place;
 a variant. Variants are made at growing detail, and only where another line can still match: a
 single edit leaves the first or the last words alone, so a near pair shares one of these ends; of
 lines that do, variants without a run of eight words follow; and single words are left out only
-inside the runs that found a partner. Everything is grouped by hashed keys of which only the earliest line counts, so the work grows
-with the number of keys and not with the size of groups of copies.
+inside the runs that found a partner. Everything is grouped by hashed keys of which only the
+earliest line counts, so the work grows with the number of keys and not with the size of groups of
+copies.
 """
 
 from __future__ import annotations
@@ -45,11 +46,28 @@ def _described(text: Column) -> Column:
         _ends(w, F.size(w)).alias("ends"))))
 
 
-def _around(words: Column, before: Column, after: Column) -> Column:
-    """Hash of the first ``before`` and the last ``after`` words, and of ``before``."""
+def run_hashes(words: Column) -> Column:
+    """Hashes of whole runs of ``RUN`` words, counted from the ``front`` and from the ``back``."""
     n = F.size(words)
-    return F.xxhash64(before, F.slice(words, F.lit(1), before),
-                      F.slice(words, n - after + 1, after))
+    runs = F.slice(F.sequence(F.lit(0), F.floor(n / RUN).cast("int")), F.lit(1),
+                   F.floor(n / RUN).cast("int"))
+    return F.struct(
+        F.transform(runs, lambda r: F.xxhash64(F.slice(words, r * RUN + 1, F.lit(RUN))))
+        .alias("front"),
+        F.transform(runs, lambda r: F.xxhash64(F.slice(words, n - (r + 1) * RUN + 1, F.lit(RUN))))
+        .alias("back"))
+
+
+def _around(words: Column, runs: Column, before: Column, after: Column) -> Column:
+    """Hash of the first ``before`` and the last ``after`` words, and of ``before``.
+
+    Whole runs enter by their hashes, so long lines cost little more per key than short ones.
+    """
+    return F.xxhash64(
+        before, F.slice(runs["front"], F.lit(1), F.floor(before / RUN).cast("int")),
+        F.slice(words, before - before % RUN + 1, before % RUN),
+        F.slice(words, F.size(words) - after + 1, after % RUN),
+        F.slice(runs["back"], F.lit(1), F.floor(after / RUN).cast("int")))
 
 
 def run_variants(words: Column) -> Column:
@@ -60,13 +78,17 @@ def run_variants(words: Column) -> Column:
     """
     n = F.size(words)
 
-    def key(run: Column, shorter: int) -> Column:
-        after = F.greatest(F.lit(0), n - (run + 1) * RUN - shorter)
-        return F.struct(run.alias("run"), _around(words, run * RUN, after).alias("key"))
+    def keys(hashes: Column) -> Column:
+        def key(run: Column, shorter: int) -> Column:
+            after = F.greatest(F.lit(0), n - (run + 1) * RUN - shorter)
+            return F.struct(run.alias("run"),
+                            _around(words, hashes, run * RUN, after).alias("key"))
+
+        runs = F.sequence(F.lit(0), F.floor(n / RUN).cast("int"))
+        return F.concat(F.transform(runs, lambda r: key(r, 0)),
+                        F.transform(runs, lambda r: key(r, 1)))
 
-    runs = F.sequence(F.lit(0), F.floor(n / RUN).cast("int"))
-    return F.concat(F.transform(runs, lambda r: key(r, 0)),
-                    F.transform(runs, lambda r: key(r, 1)))
+    return let(run_hashes(words), keys)
 
 
 def word_variants(words: Column, runs: Column) -> Column:
@@ -77,14 +99,17 @@ def word_variants(words: Column, runs: Column) -> Column:
     """
     n = F.size(words)
 
-    def key(place: Column, skipped: int) -> Column:
-        return F.struct(place.alias("place"),
-                        _around(words, place, n - place - skipped).alias("key"))
+    def keys(hashes: Column) -> Column:
+        def key(place: Column, skipped: int) -> Column:
+            return F.struct(place.alias("place"), _around(
+                words, hashes, place, n - place - skipped).alias("key"))
+
+        places = F.flatten(F.transform(runs, lambda r: F.sequence(
+            r * RUN, F.least(n, r * RUN + (RUN - 1)))))
+        return F.concat(F.transform(F.filter(places, lambda p: p < n), lambda p: key(p, 1)),
+                        F.transform(places, lambda p: key(p, 0)))
 
-    places = F.flatten(F.transform(runs, lambda r: F.sequence(
-        r * RUN, F.least(n, r * RUN + (RUN - 1)))))
-    return F.concat(F.transform(F.filter(places, lambda p: p < n), lambda p: key(p, 1)),
-                    F.transform(places, lambda p: key(p, 0)))
+    return let(run_hashes(words), keys)
 
 
 def within_one_word(a: Column, b: Column, place: Column) -> Column:
