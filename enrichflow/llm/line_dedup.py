@@ -129,17 +129,18 @@ def _near_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     ends = distinct.select("line_hash", "first", F.explode("ends").alias("end"))
     shared = (ends.groupBy("end").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"))
               .where("a < b").select("end"))
-    matchable = (ends.join(shared, "end", "left_semi").select("first").distinct()
-                 .groupBy(F.col("first.doc_id").alias("doc_id"))
-                 .agg(F.collect_list("first.line_no").alias("line_nos")))
+    # Kept, so that Spark knows its size and need not shuffle the texts while it is small.
+    matchable = kept(ends.join(shared, "end", "left_semi").select("first").distinct()
+                     .groupBy(F.col("first.doc_id").alias("doc_id"))
+                     .agg(F.collect_list("first.line_no").alias("line_nos")), "matchable")
     lines = kept(texts.join(matchable, "doc_id")
              .select("doc_id", F.split("text", "\n").alias("lines"),
                      F.explode("line_nos").alias("line_no"))
              .select(F.struct("doc_id", "line_no").alias("at"),
                      words_of(F.get("lines", F.col("line_no"))).alias("words")), "lines")
-    by_run = (lines.select(F.xxhash64("words").alias("line"),
-                           F.explode(run_variants(F.col("words"))).alias("v"))
-              .select("line", "v.run", "v.key"))
+    by_run = kept(lines.select(F.xxhash64("words").alias("line"),
+                               F.explode(run_variants(F.col("words"))).alias("v"))
+                  .select("line", "v.run", "v.key"), "runs")
     met = (by_run.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"))
            .where("a < b").select("key"))
     runs = (by_run.join(met, "key", "left_semi").groupBy("line")
@@ -173,8 +174,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                                                   F.first("ends").alias("ends"))
     equal = (described.join(distinct.select("line_hash", "first"), "line_hash")
              .where(F.col("first") < at).select("doc_id", "line_no"))
-    removed = (equal.union(_near_copies(texts, distinct)).groupBy("doc_id")
-               .agg(F.collect_set("line_no").alias("__removed")))
+    removed = kept(equal.union(_near_copies(texts, distinct)).groupBy("doc_id")
+                   .agg(F.collect_set("line_no").alias("__removed")), "removed")
     lines = F.split(F.col("text"), "\n")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed"))
     text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(let(
