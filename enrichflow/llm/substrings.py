@@ -9,7 +9,8 @@ Where a representative has different segments, their suffixes are compared: shar
 turned into Burrows-Wheeler transforms, and the transforms are merged. The merge refines an
 interleaving of the shards one character at a time, by moving every suffix's shard behind its
 preceding character, and marks where neighbouring suffixes come to differ. Suffixes that no mark
-separates after ``LENGTH`` rounds share their first ``LENGTH`` bytes. No suffix is sorted anew.
+separates after ``LENGTH`` rounds share their first ``LENGTH`` bytes. No suffix is sorted anew, and
+those that have come to differ from all others are left out of later rounds.
 """
 
 from __future__ import annotations
@@ -74,79 +75,90 @@ def _segments(texts: list[bytes], rows: np.ndarray, hasher: ByteHasher) -> pd.Da
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of strings, with the string and place of every suffix in order.
 
-    Symbols are byte values plus one (UTF-8 has no byte 255); 0 ends each string, and ends sort by their strings.
+    Symbols are byte values plus one (UTF-8 has no byte 255); 0 ends each string, and ends sort by
+    their strings.
     """
     sizes = np.array([len(s) + 1 for s in strings])
     text = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).copy() + np.uint8(1)
     ends = np.cumsum(sizes) - 1
     text[ends] = 0
     n = len(text)
-    rank = text.astype(np.int64) + len(strings)
-    rank[ends] = np.arange(len(strings))
-    step = 1
-    while True:
-        key = rank * (n + len(strings) + 300)
-        key[:-step] += rank[step:]
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        if new[-1] == n - 1:
-            break
-        step *= 2
+    # Order by the first symbols. Suffixes that end within them are told apart by their strings.
+    known = 7
+    padded = np.concatenate([text, np.zeros(known, np.uint8)])
+    key, inside = np.zeros(n, np.int64), np.ones(n, bool)
+    for i in range(known):
+        symbol = padded[i:i + n]
+        inside &= symbol != 0
+        key = key * 256 + symbol * inside
+    order = np.argsort(key, kind="stable")
+    starts = np.concatenate([[True], (np.diff(key[order]) != 0) | ~inside[order[1:]]])
+    rank = np.empty(n, np.int64)
+    rank[order] = _since(starts)
+    # Twice as many symbols each time, for the suffixes that still share a rank.
+    tied = order[~(starts & np.append(starts[1:], True))]
+    while len(tied):
+        key = rank[tied] * n + rank[tied + known]
+        by_key = np.argsort(key)
+        tied, key = tied[by_key], key[by_key]
+        old = rank[tied]
+        starts = np.concatenate([[True], np.diff(key) != 0])
+        rank[tied] = old + _since(starts) - _since(np.concatenate([[True], np.diff(old) != 0]))
+        tied = tied[~(starts & np.append(starts[1:], True))]
+        known *= 2
+    order[rank] = np.arange(n)
     owner = np.repeat(np.arange(len(strings)), sizes)
     place = np.arange(n) - (ends - sizes + 1)[owner]
     before = np.where(place > 0, np.roll(text, 1), np.uint8(0))
     return before[order], owner[order], place[order]
 
 
-def merge(transforms: list[np.ndarray], n_strings: list[int],
-          rounds: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Interleaving of sorted suffixes by their first ``rounds`` symbols.
+def _since(starts: np.ndarray) -> np.ndarray:
+    """For each place, the last one up to it where ``starts`` is set."""
+    return np.maximum.accumulate(np.where(starts, np.arange(len(starts)), 0))
 
-    Returns the shard of every suffix in merged order, and the number of its group: suffixes with
-    the same first ``rounds`` symbols share one.
+
+def merge(transforms: list[np.ndarray], rounds: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes that share their first ``rounds`` symbols with another, and their groups' numbers.
+
+    Suffixes are numbered through all transforms. Each round interleaves them by one more symbol:
+    behind the symbol before it, every suffix takes its group along. One that differs from all
+    others is settled, and so are the longer suffixes it is part of, so both leave the merge.
     """
-    # Suffixes that are only an end stay first, each in a group of its own.
-    ends = np.concatenate([np.full(n, i, np.uint8) for i, n in enumerate(n_strings)])
-    rest = np.concatenate([np.full(len(t) - n, i, np.uint8)
-                           for i, (t, n) in enumerate(zip(transforms, n_strings))])
-    mixed = np.concatenate([ends, rest])
-    group = np.zeros(len(mixed), np.int32)
-    symbols = np.empty(len(mixed), np.uint8)
+    offsets = np.cumsum([0, *map(len, transforms)])
+    symbols = np.concatenate(transforms)
+    longer = np.empty(len(symbols), np.int64)
+    for offset, transformed in zip(offsets, transforms):
+        longer[offset + np.argsort(transformed, kind="stable")] = offset + np.arange(len(transformed))
+    suffixes = np.arange(len(symbols))
+    group = np.zeros(len(suffixes), np.int32)
     for _ in range(rounds):
-        for i, transformed in enumerate(transforms):
-            symbols[mixed == i] = transformed
-        order = np.argsort(symbols, kind="stable")[len(ends):]
-        symbol, old = symbols[order], group[order]
-        differs = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
-        mixed[len(ends):] = mixed[order]
-        group[:len(ends)] = np.arange(len(ends))
-        group[len(ends):len(ends) + 1] = len(ends)
-        np.cumsum(differs, out=group[len(ends) + 1:])
-        group[len(ends) + 1:] += len(ends)
-    return mixed, group
+        symbol = symbols[suffixes]
+        order = np.argsort(symbol, kind="stable")[np.count_nonzero(symbol == 0):]
+        symbol, old, suffixes = symbol[order], group[order], longer[suffixes[order]]
+        starts = np.ones(len(order) + 1, bool)
+        starts[1:-1] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
+        shared = ~(starts[:-1] & starts[1:])
+        suffixes = suffixes[shared]
+        group = np.cumsum(starts[:-1], dtype=np.int32)[shared]
+    return suffixes, group
 
 
 def earliest_passages(strings: list[bytes], firsts: np.ndarray) -> list[np.ndarray]:
     """For each passage of each string, the least of ``firsts`` of the strings that hold it."""
-    cuts = range(0, len(strings), max(SHARD_SEGMENTS, -(-len(strings) // 250)))
-    size = cuts.step
-    made = [transform(strings[at:at + size]) for at in cuts]
-    mixed, group = merge([m[0] for m in made],
-                         [len(strings[at:at + size]) for at in cuts])
-    owner, place = np.empty(len(mixed), np.int64), np.empty(len(mixed), np.int64)
-    for i, (_, owners, places) in enumerate(made):
-        owner[mixed == i], place[mixed == i] = owners + i * size, places
-    least = np.full(group[-1] + 1, np.iinfo(np.int64).max)
+    cuts = range(0, len(strings), SHARD_SEGMENTS)
+    shards = [strings[at:at + SHARD_SEGMENTS] for at in cuts]
+    made = [transform(shard) for shard in shards]
+    suffixes, group = merge([m[0] for m in made])
+    owner = np.concatenate([m[1] + at for m, at in zip(made, cuts)])[suffixes]
+    place = np.concatenate([m[2] for m in made])[suffixes]
+    least = np.full(group.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, group, firsts[owner])
-    lengths = np.array([len(s) for s in strings])
-    whole = place <= lengths[owner] - LENGTH
-    out = [np.empty(n - LENGTH + 1, np.int64) for n in lengths]
-    flat = np.concatenate(out)
-    offsets = np.cumsum(lengths - LENGTH + 1) - (lengths - LENGTH + 1)
-    flat[offsets[owner[whole]] + place[whole]] = least[group[whole]]
-    return np.split(flat, offsets[1:])
+    passages = np.array([len(s) for s in strings]) - LENGTH + 1
+    offsets = np.cumsum(passages) - passages
+    earliest = np.repeat(firsts, passages)
+    earliest[offsets[owner] + place] = least[group]
+    return np.split(earliest, offsets[1:])
 
 
 def _bytes(batch: pa.RecordBatch, column: int) -> list[bytes]:
