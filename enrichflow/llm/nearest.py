@@ -1,18 +1,13 @@
-"""Approximate nearest neighbours by counting collisions on sorted projections.
+"""Nearest neighbours by inner product.
 
-Vectors are projected on random lines and sorted along each. A query opens a window around its own
-place on every line; a vector collides with it wherever it lies inside. All windows widen together
-until enough vectors collide on enough lines, and only these are compared exactly. Widening stands
-for hashing anew with wider buckets, so one set of sorted arrays serves every distance.
-
-Vectors are dealt into blocks and queries into groups of bounded size, and each pair of block and
-group is searched on its own; the best of all blocks are the result.
+Vectors are dealt into blocks and queries into groups of bounded size. Each pair of block and group is
+multiplied as two matrices, so every vector is compared with every query; the best of all blocks are
+the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,29 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows searched together; bound a task's memory.
-BLOCK_ROWS = 4096  # ranks in a block must fit 16 bits, whatever its luck in the deal
+BLOCK_ROWS = 4096
 GROUP_ROWS = 2048
+#: Queries multiplied at once.
+CHUNK_ROWS = 256
 
 FOUND = "query_id long, vec_id long, score double"
 
 
-@dataclass(frozen=True)
-class Collisions:
-    """How the search trades work for recall."""
-
-    #: Lines projected on.
-    lines: int = 96
-    #: Share of the lines on which a vector must collide to be compared.
-    threshold: float = 0.75
-    #: Share of a block that is compared at least; the windows widen until it is reached.
-    compared: float = 0.12
-    #: Half width of the first windows, as a share of the longest vector's length.
-    first_width: float = 1.2
-    #: Factor by which windows widen.
-    step: float = 1.07
-    seed: int = 7
-
-
 def usable(vector: Column) -> Column:
     """Whether a vector is neither null nor zero and all of its components are finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
@@ -50,59 +30,33 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-class SortedLines:
-    """A block of vectors, sorted along random lines.
+def best_rows(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
+              k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the ``k`` rows of ``vectors`` with the largest products, and the products.
 
-    For largest inner products, vectors get one more component that brings them all to the length
-    of the longest; queries get 0 there, and the nearest vectors are those of the largest product.
+    Rows with the query's own id are left out; ties go to the earlier row.
     """
+    lengths = np.linalg.norm(vectors, axis=1)
+    # A matrix product may round equal vectors differently, by no more than this share of the lengths.
+    rounding = 2 * vectors.shape[1] * np.finfo(np.float64).eps
+    for at in range(0, len(queries), CHUNK_ROWS):
+        chunk = queries[at:at + CHUNK_ROWS]
+        products = chunk @ vectors.T
+        products[query_ids[at:at + CHUNK_ROWS, None] == ids] = -np.inf
+        for point, row in zip(chunk, products):
+            slack = rounding * np.linalg.norm(point) * lengths
+            near = row > -np.inf
+            if k < len(row):
+                near &= row + slack >= np.partition(row - slack, -k)[-k]
+            near = np.flatnonzero(near)
+            # Summed row by row, so that equal vectors score alike.
+            scores = (vectors[near] * point).sum(axis=1)
+            best = np.argsort(-scores, kind="stable")[:k]
+            yield near[best], scores[best]
+
 
-    def __init__(self, vectors: np.ndarray, settings: Collisions) -> None:
-        self._vectors = vectors
-        self._settings = settings
-        squares = (vectors * vectors).sum(axis=1)
-        longer = np.sqrt(np.maximum(squares.max() - squares, 0))
-        lines = np.random.default_rng(settings.seed).standard_normal(
-            (vectors.shape[1] + 1, settings.lines))
-        self._lines = lines[:-1]
-        self._radius = np.sqrt(squares.max())
-        places = vectors @ self._lines + longer[:, None] * lines[-1]
-        order = np.argsort(places, axis=0)
-        self._sorted = np.take_along_axis(places, order, axis=0).T.copy()
-        #: Each vector's rank on each line: it lies in a window if its rank does.
-        self._ranks = np.argsort(order, axis=0).astype(np.uint16).T.copy()
-
-    def colliding(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """For each query, the rows that collide with it often enough: at least ``wanted``."""
-        settings, n = self._settings, len(self._vectors)
-        least = settings.threshold * settings.lines
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        places = queries / lengths * self._radius @ self._lines
-        open_queries = np.arange(len(queries))
-        found: list[np.ndarray | None] = [None] * len(queries)
-        width = self._radius * settings.first_width
-        while len(open_queries):
-            at = places[open_queries].T
-            low = np.stack([np.searchsorted(s, p - width) for s, p in zip(self._sorted, at)])
-            high = np.stack([np.searchsorted(s, p + width) for s, p in zip(self._sorted, at)])
-            first, span = low.astype(np.uint16), (high - low).astype(np.uint16)
-            still = []
-            for i, query in enumerate(open_queries.tolist()):
-                # Ranks below the first wrap around to large numbers.
-                inside = self._ranks - first[:, i:i + 1] < span[:, i:i + 1]
-                rows = np.flatnonzero(inside.sum(axis=0, dtype=np.uint16) >= least)
-                if len(rows) >= min(wanted, n):
-                    found[query] = rows
-                else:
-                    still.append(query)
-            open_queries = np.array(still, dtype=np.int64)
-            width *= settings.step
-        yield from found
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
-            settings: Collisions = Collisions()) -> DataFrame:
-    """The ``k`` vectors found with the largest inner product with each query.
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` vectors with the largest inner product with each query.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score`` (in double precision), ties to the smaller id; fewer than ``k`` rows
@@ -135,17 +89,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
         ids = candidates["vec_id"].to_numpy()
         rows = np.stack(candidates["embedding"].to_numpy()).astype(np.float64)
         points = np.stack(asked["embedding"].to_numpy()).astype(np.float64)
-        wanted = max(k + 1, int(settings.compared * len(rows)))
-        index = SortedLines(rows, settings)
-        out = []
-        for query, point, near in zip(asked["query_id"], points,
-                                      index.colliding(points, wanted)):
-            near = near[ids[near] != query]
-            # Summed row by row, so that equal vectors score alike.
-            scores = (rows[near] * point).sum(axis=1)
-            best = np.argsort(-scores, kind="stable")[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[best]],
-                                     "score": scores[best]}))
+        asked_ids = asked["query_id"].to_numpy()
+        out = [pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": scores})
+               for query, (near, scores) in zip(asked_ids, best_rows(rows, ids, points, asked_ids, k))]
         return pd.concat(out)
 
     keys = ["size", "block", "group"]

@@ -231,6 +231,21 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert all(r.vec_id < 900 and r.query_id < 900 for r in found)
 
 
+def test_nearest_neighbours_are_the_true_ones_beside_a_long_vector(spark):
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((500, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= 10
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                                  "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, table.where("vec_id % 20 = 0")).collect()
+    for query in range(0, 500, 20):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        own = sorted((r["rank"], r.vec_id) for r in found if r.query_id == query)
+        assert [v for _, v in own] == np.argsort(-scores)[:20].tolist()
+
+
 def test_license_notices_are_found_and_named(spark):
     # Made-up documents around real licence notices.
     rows = [(1, "Some text here.\nReleased under the MIT License.\nMore of it."),
