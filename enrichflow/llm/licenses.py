@@ -1,15 +1,16 @@
-"""Finding licence notices by comparing passages with templates.
+"""Finding licence notices by sliding windows of words over the text.
 
-A passage is a line, or a block of lines between blank ones. Passages and templates are lower-cased,
-rid of punctuation and cut into words; their likeness is the Dice coefficient of their sets of word
-pairs. Sizes alone rule most templates out: a passage much shorter or longer than a template cannot
-reach the threshold.
+Texts and templates are lower-cased, rid of punctuation and cut into words; the likeness of a window
+and a template is the Dice coefficient of their sets of word pairs. Windows of about a template's size
+start at every word pair that the template holds, wherever lines end. Most texts share too few pairs
+with any template to hold a notice and are not looked at closer.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +29,82 @@ NAMES = {
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",
+                     "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",
+                     "Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
-#: How notices refer to a licence by name.
-STATEMENTS = ("Licensed under the {}", "Licensed under {}", "Released under the {}",
-              "This work is licensed under the {}")
-#: Opening passages of licence texts and of the notices that licences ask for.
+#: How notices refer to a licence by name. Longer openings would match without any name.
+STATEMENTS = ("Licensed under the {}", "Licensed under {}", "Released under the {}")
+#: How source files refer to a licence by identifier.
+TAG = "License-Identifier: {}"
+
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+        "or (at your option) any later version.")
+_GNU_ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms "
+             "of the GNU {} version {} as published by the Free Software Foundation.")
+_CREATIVE_COMMONS = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms "
+    "and conditions of this Creative Commons {} 4.0 International Public License (\"Public "
+    "License\"). To the extent this Public License may be interpreted as a contract, You are granted "
+    "the Licensed Rights in consideration of Your acceptance of these terms and conditions")
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files (the \"Software\"), to deal in the "
+        "Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+        "and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:")
+_BSD = ("Redistribution and use in source and binary forms, with or without "
+        "modification, are permitted provided that the following conditions are met:")
+#: Notices that licences ask for, passages that open their texts, and short texts in full.
 PASSAGES = {
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-           "software and associated documentation files (the \"Software\"), to deal in the "
-           "Software without restriction, including without limitation the rights to use, copy, "
-           "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
-           "and to permit persons to whom the Software is furnished to do so, subject to the "
-           "following conditions:",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without "
-                    "modification, are permitted provided that the following conditions are met:",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not "
-                  "use this file except in compliance with the License.",
+    "MIT": (_MIT, _MIT + """
+        The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+        BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+        DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+        OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    "BSD-3-Clause": (_BSD, _BSD + """
+        1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided
+        with the distribution.
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written
+        permission.
+        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+        IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY
+        AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+        CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+        CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+        SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+        THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+        OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+        POSSIBILITY OF SUCH DAMAGE."""),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not "
+                   "use this file except in compliance with the License.",),
+    "GPL-2.0": (_GNU.format("General Public License", 2),
+                _GNU_ONLY.format("General Public License", 2)),
+    "GPL-3.0": (_GNU.format("General Public License", 3),
+                _GNU_ONLY.format("General Public License", 3)),
+    "LGPL-3.0": (_GNU.format("Lesser General Public License", 3),
+                 _GNU_ONLY.format("Lesser General Public License", 3)),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+                "If a copy of the MPL was not distributed with this file, You can obtain one at "
+                "http://mozilla.org/MPL/2.0/.",),
+    "CC-BY-4.0": (_CREATIVE_COMMONS.format("Attribution"),),
+    "CC-BY-SA-4.0": (_CREATIVE_COMMONS.format("Attribution-ShareAlike"),),
+    "CC-BY-NC-4.0": (_CREATIVE_COMMONS.format("Attribution-NonCommercial"),),
 }
+#: Long texts in full, named by licence.
+TEXTS = Path(__file__).with_name("license_texts")
+#: Window sizes tried per template. Only templates of over 75 words have more that could match; the
+#: steps between theirs are below 2 % of their size.
+SIZES = 64
 
 _WORD = re.compile(r"[a-z0-9\x80-\U0010ffff]+")
 #: ASCII letters, digits and all bytes of other characters form words; the rest separates them.
@@ -58,38 +116,46 @@ def default_templates() -> list[tuple[str, str]]:
     """Pairs of licence and template text."""
     named = [(licence, statement.format(name)) for licence, names in NAMES.items()
              for name in names for statement in STATEMENTS]
-    return named + list(PASSAGES.items())
+    tagged = [(licence, TAG.format(licence)) for licence in NAMES]
+    passages = [(licence, text) for licence, texts in PASSAGES.items() for text in texts]
+    full = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    return named + tagged + passages + full
 
 
-def word_pairs(text: str) -> frozenset[tuple[str, str]]:
-    """The distinct pairs of neighbouring words of the normalised text."""
-    words = _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
-    return frozenset(zip(words, words[1:]))
-
-
-def passages(text: str) -> Iterator[tuple[int, str]]:
-    """Line number (from 0) and text of each line, and of each block of several lines."""
-    lines = text.split("\n")
-    yield from enumerate(lines)
-    start = 0
-    for i, line in enumerate([*lines, ""]):
-        if not line.strip():
-            if i - start > 1:
-                yield start, "\n".join(lines[start:i])
-            start = i + 1
+def word_pairs(text: str) -> tuple[list[tuple[str, str]], list[int]]:
+    """Neighbouring words of the normalised text in order, and where each pair starts."""
+    found = [*_WORD.finditer(re.sub("[A-Z]+", lambda m: m[0].lower(), text))]
+    words = [m[0] for m in found]
+    return [*zip(words, words[1:])], [m.start() for m in found[:-1]]
 
 
 class LicenceMatcher:
-    """Compares passages with templates; the best template of a passage wins."""
+    """Compares windows of texts with templates; of windows that overlap the best one wins."""
 
     def __init__(self, templates: list[tuple[str, str]], threshold: float) -> None:
         self._threshold = threshold
-        self._templates = [(licence, word_pairs(text)) for licence, text in templates]
-        self._hasher = ByteHasher()
-        pairs, _ = self._pair_hashes([text.encode() for _, text in templates])
-        self._known = np.unique(pairs)
+        self._licences = [licence for licence, _ in templates]
+        pairs = [word_pairs(text)[0] for _, text in templates]
+        self._numbers = {pair: i for i, pair in enumerate(dict.fromkeys(sum(pairs, [])))}
+        #: Which pairs each template holds; the last column stands for all other pairs.
+        self._holds = np.zeros((len(templates), len(self._numbers) + 1), dtype=bool)
+        for holds, own in zip(self._holds, pairs):
+            holds[[self._numbers[pair] for pair in own]] = True
+        self._counts = self._holds.sum(axis=1)
         # |A & B| >= t / (2 - t) * |B| wherever the coefficient reaches t.
-        self._least = min(len(pairs) for _, pairs in self._templates) * threshold / (2 - threshold)
+        share = threshold / (2 - threshold)
+        self._least = np.maximum(self._counts * share - 1e-9, 1)
+        self._sizes = []
+        for least, own in zip(self._least, pairs):
+            low, high = int(np.ceil(least)), max(int(np.ceil(least)), int(len(own) / share + 1e-9))
+            self._sizes.append(np.unique(np.linspace(
+                low, high, min(SIZES, high - low + 1)).round().astype(np.int64)).tolist())
+        self._hasher = ByteHasher()
+        hashes, owner = self._pair_hashes([text.encode() for _, text in templates])
+        held = np.unique(np.rec.fromarrays([hashes, owner]))
+        self._known, self._first, self._spread = np.unique(
+            held.f0, return_index=True, return_counts=True)
+        self._holders = held.f1
 
     def _pair_hashes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of neighbouring words of all texts, and the text of each."""
@@ -98,33 +164,72 @@ class LicenceMatcher:
         inside = owner[1:] == owner[:-1]
         return (mix64(hashes[:-1] * np.uint64(3) + hashes[1:])[inside], owner[1:][inside])
 
-    def candidates(self, texts: list[bytes]) -> np.ndarray:
-        """Indexes of texts that hold enough word pairs of templates to match one."""
+    def candidates(self, texts: list[bytes]) -> Iterator[tuple[int, list[int]]]:
+        """Indexes of texts, each with the templates of which it holds enough word pairs."""
         pairs, owner = self._pair_hashes(texts)
-        place = np.searchsorted(self._known, pairs)
-        hits = self._known[np.minimum(place, len(self._known) - 1)] == pairs
-        return np.flatnonzero(np.bincount(owner[hits], minlength=len(texts)) >= self._least)
-
-    def matches(self, text: str) -> Iterator[tuple[int, str, float]]:
-        """Line number, licence and likeness of the passages that match."""
-        t = self._threshold
-        for line_no, passage in passages(text):
-            found = word_pairs(passage)
-            best = max(((2 * len(found & pairs) / (len(found) + len(pairs)), licence)
-                        for licence, pairs in self._templates
-                        if t * len(pairs) <= (2 - t) * len(found)
-                        and t * len(found) <= (2 - t) * len(pairs)), default=(0.0, ""))
-            if found and best[0] >= t:
-                yield line_no, best[1], best[0]
+        place = np.minimum(np.searchsorted(self._known, pairs), len(self._known) - 1)
+        hits = self._known[place] == pairs
+        text, pair = np.divmod(np.unique(owner[hits] * len(self._known) + place[hits]),
+                               len(self._known))
+        spread = self._spread[pair]
+        shift = np.repeat(self._first[pair] - np.cumsum(spread) + spread, spread)
+        template = self._holders[shift + np.arange(len(shift))]
+        shared = np.bincount(np.repeat(text, spread) * len(self._least) + template,
+                             minlength=len(texts) * len(self._least)).reshape(len(texts), -1)
+        enough = shared >= self._least
+        for i in np.flatnonzero(enough.any(axis=1)).tolist():
+            yield i, np.flatnonzero(enough[i]).tolist()
+
+    def matches(self, text: str, templates: list[int]) -> list[tuple[int, str, float]]:
+        """Line number, licence and likeness of the notices like one of ``templates``."""
+        pairs, starts = word_pairs(text)
+        numbers = np.array([self._numbers.get(pair, -1) for pair in pairs])
+        latest: dict[tuple[str, str], int] = {}
+        before = np.empty(len(pairs), dtype=np.int64)
+        for i, pair in enumerate(pairs):
+            before[i] = latest.get(pair, -1)
+            latest[pair] = i
+        windows = [window for template in templates
+                   for window in self._windows(template, numbers, before)]
+        chosen: list[tuple] = []
+        for window in sorted(windows, reverse=True):
+            if all(window[3] <= start or end <= window[2] for _, _, start, end, _ in chosen):
+                chosen.append(window)
+        return [(text.count("\n", 0, starts[start]), licence, likeness)
+                for _, licence, start, _, likeness in sorted(chosen, key=lambda w: w[2])]
+
+    def _windows(self, template: int, numbers: np.ndarray,
+                 before: np.ndarray) -> Iterator[tuple[float, str, int, int, float]]:
+        """Weight, licence, start, end and likeness of windows that match the template.
+
+        ``before`` has the place where each pair last stood. A pair counts in a window if that
+        place is outside. The weight is the number of shared pairs times the likeness.
+        """
+        places = np.arange(len(numbers))
+        hit = self._holds[template][numbers]
+        at = np.flatnonzero(hit)
+        best, weight, size = np.zeros(len(at)), np.zeros(len(at)), np.zeros(len(at), np.int64)
+        for width in self._sizes[template]:
+            since = np.maximum(before, places - width) + 1
+            distinct = np.cumsum(np.bincount(since, minlength=len(numbers)))[at] - at
+            shared = (np.cumsum(np.bincount(since[hit], minlength=len(numbers)))[at]
+                      - np.arange(len(at)))
+            likeness = 2 * shared / (distinct + self._counts[template])
+            better = likeness > best
+            best[better], size[better] = likeness[better], width
+            weight[better] = (shared * likeness)[better]
+        for i in np.flatnonzero(best >= self._threshold).tolist():
+            yield (float(weight[i]), self._licences[template], int(at[i]), int(at[i] + size[i]),
+                   float(best[i]))
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   threshold: float = 0.8) -> DataFrame:
     """One row per licence notice: ``doc_id``, ``line_no`` (from 0), ``license``, ``likeness``.
 
-    Documents without a notice, null and empty texts give no rows; repeated rows each give theirs;
-    of templates that match a passage equally well the last licence by name is given. Other
-    columns are not read.
+    A notice may stand anywhere in the text; ``line_no`` is the line it starts on. Documents without
+    one, null and empty texts give no rows; repeated rows each give theirs; of templates that match
+    equally well the last licence by name is given. Other columns are not read.
     """
     used = templates or default_templates()
 
@@ -132,9 +237,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
         matcher = LicenceMatcher(used, threshold)
         for batch in batches:
             texts = batch[1].cast(pa.binary()).to_pylist()
-            rows = [(batch[0][i].as_py(), *match) for i in
-                    matcher.candidates([t or b"" for t in texts]).tolist()
-                    for match in matcher.matches(texts[i].decode())]
+            rows = [(batch[0][i].as_py(), *match)
+                    for i, near in matcher.candidates([t or b"" for t in texts])
+                    for match in matcher.matches(texts[i].decode(), near)]
             columns = [*zip(*rows)] or [()] * 4
             types = [pa.int64(), pa.int32(), pa.string(), pa.float64()]
             yield pa.RecordBatch.from_arrays(

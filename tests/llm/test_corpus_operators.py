@@ -251,12 +251,31 @@ def test_license_notices_are_found_and_named(spark):
     rows = [(1, "Some text here.\nReleased under the MIT License.\nMore of it."),
             (2, "This work is licensed under the GNU General Public License, version 3."),
             (3, "The driver holds a licence under the old law."), (4, None),
-            (5, licenses.PASSAGES["MIT"].replace(", ", ",\n"))]
+            (5, licenses.PASSAGES["MIT"][0].replace(", ", ",\n"))]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {(r.doc_id, r.line_no, r.license) for r in found.collect()} == {
         (1, 1, "MIT"), (2, 0, "GPL-3.0"), (5, 0, "MIT")}
 
 
+def test_license_notices_are_found_inside_other_text(spark):
+    # Made-up documents around real licence notices.
+    filler = "We met at the river and spoke of the work that lay before us all. " * 9
+    gpl = ("# This program is free software; you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation; either version 2 of the License, or\n"
+           "# (at your option) any later version.\n")
+    rows = [(1, "Copyright 2020 Jane Doe. Licensed under the MIT License."),
+            (2, f"{filler}\n{filler}This project is released under the MIT License. {filler}"),
+            (3, f"import os\n{gpl}{filler}"),
+            (4, f"{filler}\n\n" + (licenses.TEXTS / "GPL-3.0.txt").read_text() + filler),
+            (5, "This work is licensed under the terms that the owner of the mill set."),
+            (6, "Licensed under CC BY 4.0. Licensed under the MIT License."), (7, filler)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.line_no, r.license) for r in found.collect()) == [
+        (1, 0, "MIT"), (2, 1, "MIT"), (3, 1, "GPL-2.0"), (4, 2, "GPL-3.0"), (6, 0, "CC-BY-4.0"),
+        (6, 0, "MIT")]
+
+
 def test_empty_tables_give_empty_results(spark, docs, workdir):
     empty = docs.where("doc_id < 0")
     path = tokenizer_path()
