@@ -11,6 +11,9 @@ interleaving of the shards one character at a time, by moving every suffix's sha
 preceding character, and marks where neighbouring suffixes come to differ. Suffixes that no mark
 separates after ``LENGTH`` rounds share their first ``LENGTH`` bytes. No suffix is sorted anew, and
 those that have come to differ from all others are left out of later rounds.
+
+A frequent phrase in ever new surroundings can give one representative more segments than a task can
+hold. Passages of such segments are grouped by their bytes instead, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from enrichflow.llm.words import CHUNK_BYTES, ByteHasher
 LENGTH = 50
 #: Bytes of the short strings whose least hash represents a passage.
 INNER = 20
-#: Segments merged in one task, on average, and per shard.
+#: Segments merged in one task, on average and of one representative at most, and per shard.
 BUCKET_SEGMENTS = 20_000
 SHARD_SEGMENTS = 10_000
 
@@ -201,6 +204,22 @@ def _suspects(texts: DataFrame) -> DataFrame:
         cut, "doc_id long, start long, key long, segment binary"), "segments")
 
 
+def _earliest_by_bytes(segments: DataFrame) -> DataFrame:
+    """``name`` of segments with passages of an earlier ``first``, and the ``earliest`` of each
+    passage."""
+    passages = segments.select("name", "first", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.octet_length("segment") - LENGTH + 1),
+        lambda at: F.substring(F.col("segment"), at, F.lit(LENGTH)))).alias("place", "passage"))
+    least = (passages.groupBy("passage").agg(F.min("first").alias("least"), F.max("first").alias("most"))
+             .where("least < most").select("passage", "least"))
+    changed = passages.join(least, "passage").where("least < first")
+    found = changed.groupBy("name").agg(F.map_from_entries(F.collect_list(
+        F.struct("place", "least"))).alias("found"))
+    return segments.join(found, "name").select("name", F.transform(
+        F.sequence(F.lit(0), F.octet_length("segment") - LENGTH),
+        lambda at: F.coalesce(F.col("found")[at], F.col("first"))).alias("earliest"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``length`` of runs of bytes that an earlier document holds.
 
@@ -209,10 +228,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     suspects = _suspects(docs)
     named = suspects.withColumn("name", F.xxhash64("segment"))
     distinct = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.first("key").alias("key"))
-    varied = (distinct.groupBy("key").agg(F.min("name").alias("a"), F.max("name").alias("b"))
-              .where("a < b").select("key"))
-    several = kept(distinct.join(varied, "key", "left_semi").select("name", "first"), "several")
-    buckets = -(-several.count() // BUCKET_SEGMENTS) or 1
+    varied = (distinct.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+              .select("key", (F.col("members") > BUCKET_SEGMENTS).alias("crowded")))
+    several = kept(distinct.join(varied, "key").select("name", "first", "crowded"), "several")
+    counts = dict(several.groupBy("crowded").count().collect())
+    buckets = -(-counts.get(False, 0) // BUCKET_SEGMENTS) or 1
     texts = named.select("name", "key", "segment").join(several, "name").dropDuplicates(["name"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -223,8 +243,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({"name": rows["name"].to_numpy()[changed],
                              "earliest": [found[i] for i in changed]})
 
-    earlier = kept(texts.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
-               .groupBy("bucket").applyInPandas(compare, "name long, earliest array<long>"), "earliest")
+    earlier = (texts.where("NOT crowded")
+               .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+               .groupBy("bucket").applyInPandas(compare, "name long, earliest array<long>"))
+    if True in counts:
+        crowded = kept(texts.where("crowded").select("name", "first", "segment"), "crowded")
+        earlier = earlier.union(_earliest_by_bytes(crowded))
+    earlier = kept(earlier, "earliest")
     known = distinct.select("name", "first").join(earlier, "name", "left")
     size = (F.octet_length("segment") - LENGTH + 1).alias("passages")
     matched = (named.select("doc_id", "start", "name", size).join(known, "name")

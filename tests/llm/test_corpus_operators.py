@@ -211,6 +211,34 @@ def test_repeated_passages_equal_comparing_all_positions(docs, texts):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found} == expected
 
 
+def test_a_frequent_phrase_is_not_compared_in_one_task(spark, docs, monkeypatch):
+    pick = random.Random(4)
+    phrase = "the quick brown fox jumps over the lazy dog and runs on to the river"
+
+    def noise() -> str:
+        return "".join(pick.choices("abcdefghijklmnop", k=60))
+
+    rows = [(i, f"{noise()}{phrase}{noise()}") for i in range(200)]
+    merge_segments = substrings.earliest_passages
+
+    def bounded(strings, firsts):
+        assert len(strings) <= 100
+        return merge_segments(strings, firsts)
+
+    monkeypatch.setattr(substrings, "BUCKET_SEGMENTS", 50)
+    monkeypatch.setattr(substrings, "earliest_passages", bounded)
+    found = substrings.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 200
+    texts, held = dict(rows), set()
+    for row in sorted(found, key=lambda r: r.doc_id):
+        text = texts[row.doc_id]
+        passages = [text[i:i + 50] for i in range(len(text) - 49)]
+        gone = {j for i, p in enumerate(passages) if p in held for j in range(i, i + 50)}
+        assert row.kept.decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+        held.update(passages)
+
+
 def test_nearest_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     points = rng.standard_normal((900, 16))
