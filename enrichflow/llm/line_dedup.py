@@ -5,7 +5,8 @@ one word left out, and the line itself seen as having lost a word at some place;
 a variant. Variants are made at growing detail, and only where another line can still match: a
 single edit leaves the first or the last words alone, so a near pair shares one of these ends; of
 lines that do, variants without a run of eight words follow; and single words are left out only
-inside the runs that found a partner. Everything is grouped by hashed keys of which only the
+inside the runs that found a partner. Lines of few words have few variants and skip the middle step.
+Everything is grouped by hashed keys of which only the
 earliest line counts, so the work grows with the number of keys and not with the size of groups of
 copies.
 """
@@ -18,12 +19,17 @@ from pyspark.sql import functions as F
 from enrichflow.llm.storage import kept
 from enrichflow.llm.words import let, words_of
 
-#: Lines of fewer words are never removed: they are too common to be evidence of a copy.
+#: Lines of fewer words and fewer bytes are never removed: they are too common to be evidence of a
+#: copy. Scripts without spaces have sentences of one word, so words alone do not tell.
 MIN_WORDS = 3
+MIN_BYTES = 30
 #: Lines of fewer words only count as copies if they are equal.
-MIN_NEAR_WORDS = 9
-#: From this length on, near lines share their first or last 8 words; below it, 4.
-LONG_WORDS = 17
+MIN_NEAR_WORDS = 5
+#: Up to this length, single words are left out everywhere.
+SHORT_WORDS = 9
+#: Least and most words of lines, and how many first or last words near ones among them share. Lines
+#: that differ by a word in length have a row in common.
+ENDS = ((MIN_NEAR_WORDS, 7, 2), (7, SHORT_WORDS, 3), (SHORT_WORDS, 17, 4), (17, 1 << 30, 8))
 #: Words left out together before single words are.
 RUN = 8
 
@@ -35,14 +41,19 @@ def _ends(words: Column, n: Column) -> Column:
                        F.xxhash64(F.lit(-width), F.slice(words, -width, width)))
 
     none = F.array().cast("array<bigint>")
-    return F.concat(F.when(n.between(MIN_NEAR_WORDS, LONG_WORDS), pair(4)).otherwise(none),
-                    F.when(n >= LONG_WORDS, pair(8)).otherwise(none))
+    return F.concat(*[F.when(n.between(least, most), pair(width)).otherwise(none)
+                      for least, most, width in ENDS])
+
+
+def _counts(line: Column, n: Column) -> Column:
+    """Whether a line of ``n`` words is long enough to be removed."""
+    return (n >= MIN_WORDS) | ((n > 0) & (F.octet_length(F.trim(line)) >= MIN_BYTES))
 
 
 def _described(text: Column) -> Column:
-    """Number, length and hashes of each line of a text."""
+    """Number and hashes of each line of a text, and whether it is long enough to be removed."""
     return F.transform(F.split(text, "\n"), lambda line, i: let(words_of(line), lambda w: F.struct(
-        i.alias("line_no"), F.size(w).alias("n"), F.xxhash64(w).alias("line_hash"),
+        i.alias("line_no"), _counts(line, F.size(w)).alias("counts"), F.xxhash64(w).alias("line_hash"),
         _ends(w, F.size(w)).alias("ends"))))
 
 
@@ -138,15 +149,19 @@ def _near_copies(texts: DataFrame, distinct: DataFrame) -> DataFrame:
                      F.explode("line_nos").alias("line_no"))
              .select(F.struct("doc_id", "line_no").alias("at"),
                      words_of(F.get("lines", F.col("line_no"))).alias("words")), "lines")
-    by_run = kept(lines.select(F.xxhash64("words").alias("line"),
+    n = F.size("words")
+    by_run = kept(lines.where(n >= SHORT_WORDS).select(F.xxhash64("words").alias("line"),
                                F.explode(run_variants(F.col("words"))).alias("v"))
                   .select("line", "v.run", "v.key"), "runs")
     met = (by_run.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"))
            .where("a < b").select("key"))
     runs = (by_run.join(met, "key", "left_semi").groupBy("line")
             .agg(F.collect_set("run").alias("runs")))
-    keyed = (lines.withColumn("line", F.xxhash64("words")).join(runs, "line")
-             .select("at", F.explode(word_variants(F.col("words"), F.col("runs"))).alias("v"))
+    all_runs = F.sequence(F.lit(0), F.floor(n / RUN).cast("int"))
+    chosen = (lines.where(n > SHORT_WORDS).withColumn("line", F.xxhash64("words")).join(runs, "line")
+              .select("at", "words", "runs")
+              .union(lines.where(n <= SHORT_WORDS).select("at", "words", all_runs)))
+    keyed = (chosen.select("at", F.explode(word_variants(F.col("words"), F.col("runs"))).alias("v"))
              .select("at", "v.place", "v.key"))
     earliest = keyed.groupBy("key").agg(F.min("at").alias("earlier"))
     pairs = (keyed.join(earliest, "key").where("earlier < at")
@@ -162,13 +177,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that come after an equal or near line, by id and place.
 
     Adds ``n_lines`` and ``n_removed`` (longs) and replaces ``text``; other columns pass through.
-    Blank lines and lines of under three words always stay. A null text stays null with 0 lines.
+    Blank lines always stay, and so do those of under three words and 30 bytes. A null text stays null with 0 lines.
     Rows that share a ``doc_id`` count as one document, so repeated rows keep the same lines; a
     row without an id keeps all of its lines. An empty table gives an empty result.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     described = kept(texts.select("doc_id", F.explode_outer(_described(F.col("text"))).alias("line"))
-                 .select("doc_id", "line.*").where(f"n >= {MIN_WORDS}"), "described")
+                 .select("doc_id", "line.*").where("counts").drop("counts"), "described")
     at = F.struct("doc_id", "line_no")
     distinct = described.groupBy("line_hash").agg(F.min(at).alias("first"),
                                                   F.first("ends").alias("ends"))

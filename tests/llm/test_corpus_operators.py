@@ -104,9 +104,11 @@ def test_line_dedup_equals_comparing_all_lines(docs, texts):
         kept = []
         for line in (text or "").split("\n"):
             own = words(line)
-            if len(own) < line_dedup.MIN_WORDS or not any(near(own, x) for x in seen):
+            counts = len(own) >= line_dedup.MIN_WORDS or len(
+                line.strip(" ").encode()) >= line_dedup.MIN_BYTES
+            if not counts or not any(near(own, x) for x in seen):
                 kept.append(line)
-            if len(own) >= line_dedup.MIN_WORDS:
+            if counts:
                 seen.append(own)
         expected[doc_id] = None if text is None else "\n".join(kept)
     found = line_dedup.drop_repeated_lines(docs)
@@ -114,6 +116,19 @@ def test_line_dedup_equals_comparing_all_lines(docs, texts):
     assert found.columns == [*docs.columns, "n_lines", "n_removed"]
 
 
+def test_line_dedup_finds_near_copies_of_short_lines(spark):
+    # Made-up lines; each second one differs from the first in one word.
+    pairs = [("a red fox ran home", "a red cat ran home"),
+             ("we saw six boats at sea", "we saw boats at sea"),
+             ("one two three four five six seven", "one two three four five six seven eight"),
+             ("k l m n o p q r", "k l m n x o p q r"),
+             ("今天天气很好我们一起去公园散步吧", "今天天气很好我们一起去公园散步吧")]
+    different = ["red a fox ran home", "Read more", "Read more", "k l m n"]
+    rows = [(1, "\n".join(a for a, _ in pairs)), (2, "\n".join([*(b for _, b in pairs), *different]))]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "\n".join(different)}
+
+
 def test_token_counts_equal_the_library(docs, texts, library):
     counted = token_counts.with_token_counts(docs, tokenizer_path()).collect()
     assert {r.doc_id: r.n_tokens for r in counted} == {
