@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.llm import (jaccard, licenses, line_dedup, mixing, nearest, packing, quality,
-                            substrings, token_counts, token_files)
+from enrichflow.llm import (fill_in_middle, filter_audit, html_text, jaccard, licenses, line_dedup,
+                            mixing, nearest, packing, quality, substrings, token_counts, token_files)
+from enrichflow.llm.words import words_of
 from enrichflow.plans.io import read_table
 from enrichflow.session import new_work_dir
 
@@ -90,3 +91,36 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices found in the documents."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document was cut into a fill-in-the-middle sample, with digests of both texts."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    made = fill_in_middle.with_middle_last(docs)
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five usual filters remove from each source, in every order they could run in.
+
+    A: short texts, B: repetitive words, C: many capitals, D: symbols, E: copies.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = words_of(text)
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    filters = {"A": F.size(words) < 200,
+               "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+               "C": 100 * capitals > 2 * F.length(text), "D": text.rlike("[#$%&*|]")}
+    judged = filter_audit.judge(read_table(spark, tables_dir, "documents"),
+                                read_table(spark, tables_dir, "labels"), filters,
+                                F.coalesce("source", F.lit("")), "E")
+    return filter_audit.audit_orders(judged, [*filters, "E"])
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_text(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
