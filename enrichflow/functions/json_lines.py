@@ -6,11 +6,14 @@ Spark's ``try_parse_json`` stops at the end of the first JSON value and ignores
 so ``{"a": 1} junk`` would pass. To accept only text that is exactly one JSON value, the text
 is wrapped as ``[<text>,"<end marker>"]``: the wrapper parses to a two-element array ending in
 the marker only when the text is one complete value with nothing after it.
+
+An object may repeat a key; the last value counts. Spark refuses such text unless its session says
+otherwise, so parsing sets that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -18,6 +21,8 @@ from pyspark.sql.types import StringType, StructType
 _END_MARKER = "\u0001enrichflow-end\u0001"
 _END_MARKER_JSON = '"\\u0001enrichflow-end\\u0001"'
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # Up to the next number outside strings, then the number: quoting every match keeps numbers as text.
 _NEXT_NUMBER = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)')
 
@@ -34,6 +39,7 @@ def is_blank(line: Column) -> Column:
 
 def parse_single_value(text: Column) -> Column:
     """Variant of ``text`` if it is exactly one strict JSON value (RFC 8259), else null."""
+    SparkSession.active().conf.set(_REPEATED_KEYS, "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARKER_JSON + "]")))
     complete = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER))
@@ -78,10 +84,14 @@ def value_text(value: Column, quoted: Column) -> Column:
             .otherwise(F.try_variant_get(quoted, "$", "string")))
 
 
-def outside_fields_json(obj: Column, known: list[str]) -> Column:
-    """JSON object of the top-level keys of ``obj`` not in ``known``; null if there are none."""
+def outside_fields_json(obj: Column, known: list[str], misfits: Column | None = None) -> Column:
+    """JSON object of the top-level keys of ``obj`` not in ``known``; null if there are none.
+
+    Known keys listed in the array ``misfits`` are kept too.
+    """
     as_map = obj.try_cast("map<string,variant>")
-    extra = F.map_filter(as_map, lambda k, _v: ~k.isin(known))
+    extra = F.map_filter(as_map, lambda k, _v: ~k.isin(known) if misfits is None else
+                         ~k.isin(known) | F.array_contains(misfits, k))
     return F.when(F.size(extra) > 0, F.to_json(extra))
 
 
@@ -96,7 +106,7 @@ def with_offer_fields(df: DataFrame, line: str, schema: StructType, keep: list[s
     """Columns of one scraped line under the stored ``schema``, plus rescue (and lineage).
 
     A strict JSON object gives its known fields and, in ``_rescued_data``, a JSON object of the
-    keys outside the schema (null if none). Any other line gives null fields and the raw line
+    keys outside the schema and of values that do not fit their type (null if none). Any other line gives null fields and the raw line
     (less a leading BOM) as rescued data, so no input is lost. ``keep`` columns are carried
     along; ``source`` (a column name) becomes ``DATASOURCE``.
 
@@ -118,31 +128,17 @@ def with_offer_fields(df: DataFrame, line: str, schema: StructType, keep: list[s
           for i, f in enumerate(schema.fields)],
         *[F.try_variant_get(F.col("__obj"), _path(f.name), "variant").alias(f"__f{i}")
           for i, f in enumerate(schema.fields)])
-    cols = []
+    cols, misfits = [], []
     for i, f in enumerate(schema.fields):
         if isinstance(f.dataType, StringType):
-            text = value_text(F.col(f"__f{i}"), F.col(f"__q{i}"))
-        else:
-            text = F.try_variant_get(F.col(f"__q{i}"), "$", f.dataType.simpleString())
-        cols.append(text.cast(f.dataType).alias(f.name))
-    rescued = F.when(F.col("__obj").isNull(), F.col("__body")).otherwise(
-        outside_fields_json(F.col("__obj"), known))
+            cols.append(value_text(F.col(f"__f{i}"), F.col(f"__q{i}")).alias(f.name))
+            continue
+        typed = F.col(f"__q{i}").try_cast(f.dataType)
+        cols.append(typed.alias(f.name))
+        has_value = variant_kind(F.col(f"__f{i}")) != F.lit("VOID")
+        misfits.append(F.when(has_value & typed.isNull(), F.lit(f.name)))
+    rescued = F.when(F.col("__obj").isNull(), F.col("__body")).otherwise(outside_fields_json(
+        F.col("__obj"), known, F.array_compact(F.array(*misfits)) if misfits else None))
     out = values.select(*keep, *cols, rescued.alias("_rescued_data"),
                         *([F.col(source).alias("DATASOURCE")] if source else []))
     return out
-
-
-def spark_type_of_variant_schema(schema: Column) -> Column:
-    """Turn a variant schema string into a Spark type string with primitives as strings.
-
-    ``OBJECT<de: STRING, por: BIGINT>`` becomes ``struct<de:string,por:string>`` and
-    ``ARRAY<DECIMAL(3,1)>`` becomes ``array<string>``.
-    """
-    primitive = (r"(?<=<|: )(?:STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|BOOLEAN|VOID"
-                 r"|VARIANT|DATE|TIMESTAMP_NTZ|TIMESTAMP|BINARY|DECIMAL\(\d+,\d+\))(?=[>,]|$)")
-    s = F.regexp_replace(schema, primitive, "string")
-    s = F.regexp_replace(s, r"OBJECT<", "struct<")
-    s = F.regexp_replace(s, r"ARRAY<", "array<")
-    # Only separators: key names may hold colons and commas of their own.
-    s = F.regexp_replace(s, r": (?=string(?:[,>]|$)|struct<|array<)", ":")
-    return F.regexp_replace(s, r"(?<=:string|>), ", ",")

@@ -1,4 +1,4 @@
-"""Scraped JSON Lines files: line frames, schema inference and the stored schema.
+"""Scraped JSON Lines files: line frames and the stored schema.
 
 Files are read as text (one row per line) and parsed with the strict JSON expressions of
 ``functions.json_lines``, so a malformed line never poisons its file and nothing outside the
@@ -7,14 +7,16 @@ stored schema is lost: it goes to ``_rescued_data``.
 
 from __future__ import annotations
 
+import json
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from enrichflow.operators.partitioning import explode_computed, filter_computed
-from enrichflow.functions.json_lines import (is_blank, parse_object,
-                                             spark_type_of_variant_schema, variant_kind)
+from enrichflow.functions.json_lines import is_blank
+from enrichflow.sources.json_types import infer_schema
 
 ELIGIBLE_SUFFIX = ".json"
 #: Spark's file streams skip files much older than the newest; this age switches that off.
@@ -31,86 +33,47 @@ def usable_lines(lines: DataFrame, body: str = "body", file_name: str = "file_na
     return lines.where(is_eligible(F.col(file_name)) & ~is_blank(F.col(body)))
 
 
-def infer_fields(lines: DataFrame, body: str = "body") -> DataFrame:
-    """``field, data_type`` for every top-level key of the strict JSON object lines.
-
-    Primitives (strings, numbers, booleans, keys only ever null) are ``string``; arrays of
-    primitives ``array<string>``; objects ``struct<..>`` with fields sorted by name. When a key
-    holds different kinds, an object or array wins over a primitive. Runs as one aggregate over
-    all lines, partially combined per task.
-    """
-    objs = filter_computed(lines.select(parse_object(F.col(body)).alias("obj")),
-                           F.col("obj").isNotNull())
-    pairs = objs.select(F.map_entries(F.col("obj").try_cast("map<string,variant>"))
-                        .alias("pairs"))
-    kv = explode_computed(pairs, "pairs", [], "kv").select(F.col("kv.key").alias("field"),
-                                                           F.col("kv.value").alias("v"))
-    kind = variant_kind(F.col("v"))
-    is_obj = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
-    is_arr = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
-    agg = kv.groupBy("field").agg(
-        F.max(is_obj).alias("has_obj"), F.max(is_arr).alias("has_arr"),
-        F.schema_of_variant_agg(F.when(is_obj, F.col("v"))).alias("obj_schema"),
-        F.schema_of_variant_agg(F.when(is_arr, F.col("v"))).alias("arr_schema"))
-    data_type = (F.when(F.col("has_obj"), spark_type_of_variant_schema(F.col("obj_schema")))
-                  .when(F.col("has_arr"), spark_type_of_variant_schema(F.col("arr_schema")))
-                  .otherwise(F.lit("string")))
-    return agg.select("field", data_type.alias("data_type"))
-
-
-def schema_from_fields(rows: list[tuple[str, str]]) -> StructType:
-    """StructType from (field, data_type) pairs, in the given order."""
-    return StructType([StructField(name, StructType.fromDDL(f"x {dt}")["x"].dataType
-                                   if dt != "string" else StringType(), True)
-                       for name, dt in rows])
-
-
-def fields_of_schema(schema: StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """``field, data_type`` for every top-level field, types as Spark's simple type strings."""
+    return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in schema.fields],
+                                 "field string, data_type string")
 
 
 def store_schema(spark: SparkSession, location: str, schema: StructType) -> None:
-    """Save the schema (one row per field, in order) where later runs read it."""
-    rows = [(i, name, dt) for i, (name, dt) in enumerate(fields_of_schema(schema))]
-    (spark.createDataFrame(rows, "pos int, field string, data_type string")
-          .coalesce(1).write.mode("overwrite").json(location))
-
-
-def store_inferred_fields(location: str, fields: DataFrame) -> None:
-    """Save inferred ``field, data_type`` rows as the stored schema, without the driver.
-
-    Inferred fields carry no position; readers order them by name.
-    """
-    (fields.select(F.lit(None).cast("int").alias("pos"), "field", "data_type")
-           .write.mode("overwrite").json(location))
+    """Save the schema where later runs read it. The first schema stored at a location holds."""
+    (spark.createDataFrame([(time.time_ns(), schema.json())], "stored_at long, schema string")
+          .coalesce(1).write.mode("append").json(location))
 
 
 def load_schema(spark: SparkSession, location: str) -> StructType | None:
     """The stored schema, or None when none has been stored yet."""
     try:
-        rows = spark.read.schema("pos int, field string, data_type string").json(location) \
-                    .orderBy("pos", "field").collect()
+        first = (spark.read.schema("stored_at long, schema string").json(location)
+                 .agg(F.min_by("schema", "stored_at")).first()[0])
     except AnalysisException:
         return None
-    if not rows:
-        return None
-    return schema_from_fields([(r["field"], r["data_type"]) for r in rows])
+    return None if first is None else StructType.fromJson(json.loads(first))
 
 
 def stored_or_new_schema(spark: SparkSession, location: str,
                          initial: StructType | None = None,
-                         infer_from: DataFrame | None = None) -> StructType:
-    """Reuse the stored schema; at the first run store ``initial`` or infer it from lines."""
+                         infer_from: DataFrame | None = None, typed: bool = False) -> StructType:
+    """Reuse the stored schema; at the first run store ``initial`` or infer it from lines.
+
+    An inferred schema holds strings only, unless ``typed``. Files without any object give an empty
+    schema, which is not stored.
+    """
     schema = load_schema(spark, location)
     if schema is not None:
         return schema
     if initial is None:
         if infer_from is None:
             raise ValueError("no stored schema: pass an initial schema or lines to infer from")
-        fields = infer_fields(usable_lines(infer_from)).orderBy("field").collect()
-        initial = schema_from_fields([(r["field"], r["data_type"]) for r in fields])
+        initial = infer_schema(usable_lines(infer_from), typed=typed)
+        if not initial.fields:
+            return initial
     store_schema(spark, location, initial)
-    return initial
+    return load_schema(spark, location)
 
 
 def read_line_files(spark: SparkSession, path: str, pattern: str = "*" + ELIGIBLE_SUFFIX,

@@ -53,11 +53,12 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
                        query_name: str | None = None,
                        with_processed_time: bool = False,
                        location: str | None = None,
-                       max_file_age: str | None = None) -> None:
+                       max_file_age: str | None = None,
+                       typed: bool = False) -> None:
     """Append every not-yet-seen matching file under ``path`` to ``table``, then stop.
 
     The schema is read from ``schema_location``; at the first run ``initial_schema`` (or, if
-    None, a schema inferred from the files) is stored there. The raw table is closed: if it
+    None, a schema inferred from the files, with typed values if ``typed``) is stored there. The raw table is closed: if it
     lacks a column the stored schema produces, the run fails before writing. The table is
     created on the first run, at ``location`` when given; rows it already holds stay, and several
     folders, each with its own checkpoint, can feed it. Files are taken whatever their age unless
@@ -66,7 +67,7 @@ def ingest_offer_files(spark: SparkSession, path: str, table: str, checkpoint: s
     schema = stored_or_new_schema(
         spark, schema_location, initial_schema,
         infer_from=None if initial_schema is not None else
-        read_line_files(spark, path, pattern, streaming=False))
+        read_line_files(spark, path, pattern, streaming=False), typed=typed)
     rows = offer_rows(read_line_files(spark, path, pattern, streaming=True,
                                       max_files_per_trigger=max_files_per_trigger,
                                       max_file_age=max_file_age), schema,

@@ -29,17 +29,9 @@ def _no_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-def _pairs(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def strict_json(text: str):
     """Parse one strict JSON value; raises ValueError otherwise."""
-    return json.loads(text, parse_float=Raw, parse_int=Raw, parse_constant=_no_constant,
-                      object_pairs_hook=_pairs)
+    return json.loads(text, parse_float=Raw, parse_int=Raw, parse_constant=_no_constant)
 
 
 def strict_object(line: str):
@@ -154,28 +146,36 @@ def _kind(v) -> str:
     return "prim"
 
 
-def _type_of(values: list) -> str:
+def _type_of(values: list, typed: bool = False) -> str:
     objs = [v for v in values if isinstance(v, dict)]
     if objs:
         fields = sorted({k for o in objs for k in o})
-        return "struct<" + ",".join(f"{k}:{_type_of([o[k] for o in objs if k in o])}"
+        return "struct<" + ",".join(f"{k}:{_type_of([o[k] for o in objs if k in o], typed)}"
                                     for k in fields) + ">"
     arrs = [v for v in values if isinstance(v, list)]
     if arrs:
-        return "array<" + _type_of([x for a in arrs for x in a]) + ">"
+        return "array<" + _type_of([x for a in arrs for x in a], typed) + ">"
+    held = [v for v in values if v is not None]
+    if typed and held:
+        if all(isinstance(v, bool) for v in held):
+            return "boolean"
+        if all(isinstance(v, Raw) for v in held):
+            whole = all(re.fullmatch("-?[0-9]+", v) and -2**63 <= int(v) < 2**63 for v in held)
+            return "bigint" if whole else "double"
     return "string"
 
 
-def stored_schema(tables_dir: str) -> list[tuple]:
+def schema_of_lines(bodies, typed: bool = False) -> list[tuple]:
     values = defaultdict(list)
-    for r in load(tables_dir, "offer_lines"):
-        if not eligible(r["file_name"]) or is_blank(r["body"]):
-            continue
-        obj = strict_object(r["body"])
-        if obj is not None:
-            for k, v in obj.items():
-                values[k].append(v)
-    return [(k, _type_of(v)) for k, v in values.items()]
+    for body in bodies:
+        for k, v in (strict_object(body) or {}).items():
+            values[k].append(v)
+    return [(k, _type_of(v, typed)) for k, v in values.items()]
+
+
+def stored_schema(tables_dir: str, typed: bool = False) -> list[tuple]:
+    return schema_of_lines((r["body"] for r in load(tables_dir, "offer_lines")
+                            if eligible(r["file_name"]) and not is_blank(r["body"])), typed)
 
 
 def load_audit(tables_dir: str) -> list[tuple]:

@@ -69,6 +69,8 @@ def test_schema_drift_and_stored_schema(spark, tables):
     assert got == Counter(brute.drift_files(tables))
     schema = Counter(tuple(r) for r in files.stored_offer_schema(spark, tables).collect())
     assert schema == Counter(brute.stored_schema(tables))
+    typed = Counter(tuple(r) for r in files.typed_offer_schema(spark, tables).collect())
+    assert typed == Counter(brute.stored_schema(tables, typed=True))
 
 
 def test_answer_records(spark, tables):
