@@ -102,6 +102,14 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return out.select(*base, "j.pos", "j.item", "j.reason", "j.raw")
 
 
+def last_tries(responses: DataFrame) -> DataFrame:
+    """The last try of each request of each run, which decides whether it was answered."""
+    rest = [c for c in responses.columns if c not in ("run_id", "bucket", "batch_no")]
+    last = F.max_by(F.struct(*rest), "attempt").alias("last")
+    return responses.groupBy("run_id", "bucket", "batch_no").agg(last).select(
+        "run_id", "bucket", "batch_no", "last.*")
+
+
 def item_outcomes(parsed: DataFrame) -> DataFrame:
     """Per stored response and distinct requested item: was the item accepted in it?
 

@@ -4,13 +4,18 @@ The model is given as a picklable *factory*: a zero-argument callable, run once
 returns ``call(prompt: str, max_tokens: int) -> str``. Requests are spread over a fixed number
 of tasks with an explicit ``repartition`` (adaptive execution would otherwise merge the small
 request set into one task), and each task may run a few calls at once on threads, since calls
-wait on the network. A failed call is retried; a request whose every try fails yields a null
-response and the last error, and never stops the other requests.
+wait on the network. A failed call is retried after a wait that doubles with every try, and a limit on
+calls per second keeps a task within what the endpoint allows. Every try gives a row of its own: the
+answer, or a null response and the error. A failing request never stops the others.
 """
 
 from __future__ import annotations
 
+import random
+import threading
+import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -42,64 +47,88 @@ def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _call_with_retries(call: ModelCall, prompt: str, max_tokens: int,
-                       max_attempts: int) -> tuple[str | None, str | None, int, datetime]:
-    started = _utc_now()
-    error = None
-    for attempt in range(1, max_attempts + 1):
-        started = _utc_now()
-        try:
-            return str(call(prompt, max_tokens)), None, attempt, started
-        except Exception as exc:  # a failed call is recorded, not raised
-            error = str(exc)
-    return None, error, max_attempts, started
-
-
-def _invoke_partitions(factory: ModelFactory, run_id: str, max_tokens: int, max_attempts: int,
+@dataclass(frozen=True)
+class Pace:
+    """How often a task calls the model, and how long it waits after a failure."""
+
+    max_attempts: int = 3
+    # Seconds before the second try. Each further wait is twice as long, up to the longest, and all
+    # are stretched by up to a half at random, so tasks do not call again in step.
+    first_wait: float = 1.0
+    longest_wait: float = 60.0
+    # Most calls a task starts in a second (None: no limit).
+    calls_per_second: float | None = None
+
+
+class _Caller:
+    """Makes the calls of one task, on any of its threads."""
+
+    def __init__(self, call: ModelCall, max_tokens: int, pace: Pace) -> None:
+        self._call, self._max_tokens, self._pace = call, max_tokens, pace
+        self._lock = threading.Lock()
+        self._next_start = 0.0
+
+    def _wait_for_turn(self) -> None:
+        if not self._pace.calls_per_second:
+            return
+        with self._lock:
+            start = max(time.monotonic(), self._next_start)
+            self._next_start = start + 1 / self._pace.calls_per_second
+        time.sleep(max(start - time.monotonic(), 0))
+
+    def tries(self, prompt: str, most: int) -> list[tuple[int, datetime, str | None, str | None]]:
+        """Number, start, response and error of each try; the last one is the request's outcome."""
+        made = []
+        wait = self._pace.first_wait
+        for attempt in range(1, most + 1):
+            if attempt > 1:
+                time.sleep(wait * random.uniform(1, 1.5))
+                wait = min(2 * wait, self._pace.longest_wait)
+            self._wait_for_turn()
+            started = _utc_now()
+            try:
+                answer = str(self._call(prompt, self._max_tokens))
+                return [*made, (attempt, started, answer, None)]
+            except Exception as error:  # a failed call is recorded, not raised
+                made.append((attempt, started, None, str(error)))
+        return made
+
+
+def _invoke_partitions(factory: ModelFactory, run_id: str, max_tokens: int, pace: Pace,
                        threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        call = None
-        pool = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if call is None:
-                call = factory()
-                if threads > 1:
-                    from concurrent.futures import ThreadPoolExecutor
-                    pool = ThreadPoolExecutor(max_workers=threads)
-            prompts = list(pdf["prompt"])
-            if pool is not None:
-                results = list(pool.map(
-                    lambda p: _call_with_retries(call, p, max_tokens, max_attempts), prompts))
-            else:
-                results = [_call_with_retries(call, p, max_tokens, max_attempts) for p in prompts]
-            yield pd.DataFrame({
-                "run_id": run_id,
-                "bucket": pdf["bucket"],
-                "batch_no": pdf["batch_no"],
-                "attempt": [r[2] for r in results],
-                "items": pdf["items"],
-                "prompt": pdf["prompt"],
-                "requested_at": [r[3] for r in results],
-                "response": [r[0] for r in results],
-                "error": [r[1] for r in results],
-            })
-        if pool is not None:
-            pool.shutdown()
+        from concurrent.futures import ThreadPoolExecutor
+
+        caller = None
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for requests in batches:
+                if requests.empty:
+                    continue
+                caller = caller or _Caller(factory(), max_tokens, pace)
+                tries = list(pool.map(caller.tries, requests["prompt"], requests["max_tries"]))
+                answered = requests.drop(columns="max_tries").assign(run_id=run_id, tries=tries)
+                rows = answered.explode("tries", ignore_index=True)
+                made = pd.DataFrame(rows.pop("tries").tolist(),
+                                    columns=["attempt", "requested_at", "response", "error"])
+                yield pd.concat([rows, made], axis=1)[RESPONSE_SCHEMA.names]
     return run
 
 
 def invoke_model(requests: DataFrame, factory: ModelFactory, run_id: str, num_tasks: int = 16,
-                 max_tokens: int = MAX_OUTPUT_TOKENS, max_attempts: int = 3,
+                 max_tokens: int = MAX_OUTPUT_TOKENS, pace: Pace = Pace(),
                  threads_per_task: int = 1) -> DataFrame:
-    """Lazy frame of answers for ``requests`` (``bucket, batch_no, items, prompt``).
+    """Lazy frame of all tries made for ``requests`` (``bucket, batch_no, items, prompt``).
 
-    Evaluating it calls the model, so write it once (see ``store_responses``) and read the
-    stored copy: every further evaluation would call the model again.
+    A request may carry ``max_tries`` to be tried less often than ``pace`` allows. Evaluating the frame
+    calls the model, so write it once (see ``store_responses``) and read the stored copy: every
+    further evaluation would call the model again.
     """
-    fn = _invoke_partitions(factory, run_id, max_tokens, max_attempts, threads_per_task)
-    return (requests.select("bucket", "batch_no", "items", "prompt")
+    tries = F.lit(pace.max_attempts)
+    if "max_tries" in requests.columns:
+        tries = F.least(tries, "max_tries")
+    fn = _invoke_partitions(factory, run_id, max_tokens, pace, threads_per_task)
+    return (requests.select("bucket", "batch_no", "items", "prompt", tries.alias("max_tries"))
+                    .where("max_tries > 0")
                     .repartition(num_tasks)
                     .mapInPandas(fn, RESPONSE_SCHEMA))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def quote_ident(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
+def quote_column(name: str) -> str:
+    """Backtick-quote a column name, dots included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_string(value: str) -> str:
     """A SQL string literal for ``value`` (used only for paths, comments and property values)."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -74,9 +80,13 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
 
 
 def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, location: str,
-                           replace: bool = False, fmt: str = "parquet") -> bool:
+                           replace: bool = False, fmt: str = "parquet",
+                           partition_by: str | None = None, bucket_by: str | None = None,
+                           buckets: int = 0) -> bool:
     """Create an empty table with ``schema`` unless it exists; returns True if it was created.
 
+    The table can be partitioned by one column, which then comes last, and bucketed by one.
+
     With ``replace`` an existing table is dropped from the catalog first and recreated empty, in a
     new version folder beside ``location``, so its old files are neither deleted nor read again.
     """
@@ -86,7 +96,11 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, l
         spark.sql(f"DROP TABLE {quote_ident(name)}")
         location = _next_version_path(location)
     # A catalog entry over an empty folder: no Spark job is needed to create it.
-    spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+    layout = f"PARTITIONED BY ({quote_column(partition_by)}) " if partition_by else ""
+    if buckets:
+        layout += f"CLUSTERED BY ({quote_column(bucket_by)}) INTO {buckets} BUCKETS "
+    spark.sql(f"CREATE TABLE {quote_ident(name)} ({schema.toDDL()}) USING {fmt} {layout}"
+              f"LOCATION {sql_string(location)}")
     return True
 
 
@@ -102,7 +116,7 @@ def align_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``df`` in the column order of ``schema``; missing columns read null."""
     present = set(df.columns)
     return df.select([
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(quote_column(f.name)) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
 
@@ -130,22 +144,37 @@ def append_with_schema_policy(spark: SparkSession, name: str, df: DataFrame,
         if not allow_new_columns:
             raise ValueError(
                 f"table {name} does not accept new columns {[f.name for f in new_fields]}")
-        cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in new_fields)
+        cols = ", ".join(f"{quote_column(f.name)} {f.dataType.simpleString()}" for f in new_fields)
         spark.sql(f"ALTER TABLE {quote_ident(name)} ADD COLUMNS ({cols})")
         spark.catalog.refreshTable(name)
     append(spark, name, df)
 
 
-def replace_contents(spark: SparkSession, name: str, df: DataFrame, fmt: str = "parquet") -> str:
-    """Make ``df`` the new content of table ``name`` in one catalog step; returns the new path.
+def replace_contents(spark: SparkSession, name: str, df: DataFrame) -> str:
+    """Make ``df`` the new content of table ``name``; returns the new path.
 
-    ``df`` may read from ``name`` itself: it is written to a new version folder first, and only
-    then does the table switch to that folder. Rows that another job appends to the old version
-    while this runs are lost, so jobs that replace and jobs that append must take turns.
+    ``df`` may read from ``name`` itself: it is written to a new version folder first, laid out like
+    the table, and only then does the table switch to that folder. Rows that another job appends to
+    the old version while this runs are lost, so jobs that replace and jobs that append must take turns.
+    Readers see the old or the new version; only a partitioned table lists its partitions anew after
+    the switch, so they must wait for that.
     """
     path = _next_version_path(table_location(spark, name))
-    align_to_schema(df, spark.table(name).schema).write.format(fmt).save(path)
-    spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {sql_string(path)}")
+    table, version = quote_ident(name), quote_ident(f"version_{uuid.uuid4().hex[:12]}")
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+    spark.sql(f"CREATE TABLE {version} LIKE {table} LOCATION {sql_string(path)}")
+    try:
+        align_to_schema(df, spark.table(name).schema).write.insertInto(version.strip("`"))
+    finally:  # the files stay, only the name goes
+        spark.sql(f"DROP TABLE {version}")
+    if partitioned:
+        for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            column, value = row[0].split("=", 1)
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION "
+                      f"({quote_column(column)} = {sql_string(unquote(value))})")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(path)}")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return path
 

@@ -1,11 +1,12 @@
 """Labelling products with a language model, in batch or as products arrive.
 
 One run: find the products with no classification, cut them into requests of at most ten
-items in hash buckets, call the model on executors, **store the raw answers first**, then
+items in hash buckets, call the model on executors, **store every try first**, then
 derive accepted labels and rejects from the stored copy only. Accepted rows are appended
 insert-only on ``id``, so replays and task retries never duplicate a row, and products whose
-answers were refused stay pending for a later run. Nothing is collected to the driver; the
-driver issues a fixed number of Spark jobs whatever the number of products.
+answers were refused stay pending for a later run. Nothing is collected to the driver. Requests go out
+in waves, so the number of Spark jobs grows with that of waves only. Stored tries, rejects and
+outcomes are partitioned by run, and a run reads its own.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from enrichflow.functions.text import DEFAULT_PROMPT_TEMPLATE
 from enrichflow.operators.answers import (accepted_classifications, failed_attempts,
                                          item_outcomes, parse_responses, rejects)
 from enrichflow.operators.batching import build_requests
-from enrichflow.operators.model import ModelFactory, invoke_model, unanswered_requests
+from enrichflow.operators.model import ModelFactory, Pace, invoke_model, unanswered_requests
 from enrichflow.operators.selection import pending_products
 from enrichflow.schemas import BATCH_SIZE, CLASSIFIED_SCHEMA, MAX_OUTPUT_TOKENS
+from enrichflow.session import ensure_checkpoint_dir
 from enrichflow.sources.tables import append, create_table_if_absent
 from enrichflow.streaming.dedup import table_stream
 
@@ -96,7 +98,9 @@ class LabelTables:
                              (self.rejects, REJECT_SCHEMA),
                              (self.requests, REQUEST_SCHEMA),
                              (self.outcomes, OUTCOME_SCHEMA)):
-            create_table_if_absent(spark, name, schema, f"{self.folder}/{name}")
+            create_table_if_absent(
+                spark, name, schema, f"{self.folder}/{name}",
+                partition_by="run_id" if "run_id" in schema.fieldNames() else None)
 
 
 @dataclass
@@ -106,7 +110,7 @@ class ModelSettings:
     factory: ModelFactory
     template: str = DEFAULT_PROMPT_TEMPLATE
     max_tokens: int = MAX_OUTPUT_TOKENS
-    max_attempts: int = 3
+    pace: Pace = Pace()
     num_tasks: int = 16
     threads_per_task: int = 1
     batch_size: int = BATCH_SIZE
@@ -114,17 +118,33 @@ class ModelSettings:
     check_domains: bool = True
     # Requests whose answers are stored before the next ones are sent.
     wave_requests: int = 10_000
-    # Leave out items that already failed in this many stored responses (None: send all).
+    # Never try an item again once this many stored tries failed to label it (None: send all).
     max_failed_attempts: int | None = None
 
 
+def _with_tries_left(requests: DataFrame, outcomes: DataFrame, cap: int) -> DataFrame:
+    """``requests`` that may still be tried, with ``max_tries`` by their item with most failures."""
+    key = ["bucket", "batch_no"]
+    failed = (requests.select(*key, F.explode("items").alias("item"))
+              .join(failed_attempts(outcomes), "item").groupBy(*key)
+              .agg(F.max("failed_attempts").alias("__failed")))
+    left = F.lit(cap) - F.coalesce("__failed", F.lit(0))
+    return (requests.join(failed, key, "left").withColumn("max_tries", left.cast("int"))
+            .where(F.col("max_tries") > 0).drop("__failed"))
+
+
 def store_responses(spark: SparkSession, requests: DataFrame, tables: LabelTables,
                     settings: ModelSettings, run_id: str) -> None:
     """Call the model for the run's requests not answered yet and append the raw answers.
 
     Requests go out in waves of about ``wave_requests``, and each wave is stored before the next,
-    so a run that dies keeps the answers it paid for and a rerun sends only the rest.
+    so a run that dies keeps the answers it paid for and a rerun sends only the rest. Under a cap on
+    failures, a request is tried as often as the item closest to the cap allows.
     """
+    if settings.max_failed_attempts:
+        spark.catalog.refreshTable(tables.outcomes)
+        requests = _with_tries_left(requests, spark.table(tables.outcomes),
+                                    settings.max_failed_attempts).checkpoint()
     spark.catalog.refreshTable(tables.responses)
     waves = -(-unanswered_requests(requests, spark.table(tables.responses), run_id).count()
               // settings.wave_requests)
@@ -134,8 +154,7 @@ def store_responses(spark: SparkSession, requests: DataFrame, tables: LabelTable
         todo = unanswered_requests(requests.where(wave_of == wave), spark.table(tables.responses),
                                    run_id)
         answers = invoke_model(todo, settings.factory, run_id, settings.num_tasks,
-                               settings.max_tokens, settings.max_attempts,
-                               settings.threads_per_task)
+                               settings.max_tokens, settings.pace, settings.threads_per_task)
         append(spark, tables.responses, answers.withColumn(
             "response_id", F.xxhash64("run_id", "bucket", "batch_no", "attempt")))
 
@@ -147,6 +166,38 @@ def _not_yet_recorded(spark: SparkSession, rows: DataFrame, table: str, run_id:
     return rows.join(seen, "response_id", "left_anti")
 
 
+def record_answers(spark: SparkSession, tables: LabelTables, run_id: str,
+                   check_domains: bool = True) -> DataFrame:
+    """Record what became of every item in the stored tries of a run; returns the parsed tries.
+
+    A rerun derives the same again, so only rows of tries not recorded yet are added.
+    """
+    spark.catalog.refreshTable(tables.responses)
+    stored = spark.table(tables.responses).where(F.col("run_id") == F.lit(run_id))
+    parsed = parse_responses(stored, check_domains).checkpoint(eager=True)
+    append(spark, tables.rejects, _not_yet_recorded(spark, rejects(parsed), tables.rejects, run_id))
+    append(spark, tables.outcomes,
+           _not_yet_recorded(spark, item_outcomes(parsed), tables.outcomes, run_id))
+    return parsed
+
+
+def take_over_responses(spark: SparkSession, responses: DataFrame, tables: LabelTables,
+                        check_domains: bool = True) -> None:
+    """Store the tries of earlier jobs, so that their failures count towards a cap.
+
+    ``responses`` has the columns of the stored tries (``prompt`` may lack), with a ``response_id`` unique
+    among all. Runs stored before are left as they are.
+    """
+    tables.ensure(spark)
+    spark.catalog.refreshTable(tables.responses)
+    known = spark.table(tables.responses).select("run_id").distinct()
+    new = responses.join(known, "run_id", "left_anti").checkpoint()
+    append(spark, tables.responses, new)
+    parsed = parse_responses(new, check_domains).checkpoint()
+    append(spark, tables.rejects, rejects(parsed))
+    append(spark, tables.outcomes, item_outcomes(parsed))
+
+
 def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables,
                    settings: ModelSettings, run_id: str | None = None) -> DataFrame:
     """Run one labelling pass over ``products``; returns the classified rows it appended.
@@ -155,6 +206,7 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
     returned frame reads a materialised copy, so evaluating it calls nothing again.
     """
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
+    ensure_checkpoint_dir(spark)
     tables.ensure(spark)
     spark.catalog.refreshTable(tables.classified)
     classified = spark.table(tables.classified)
@@ -182,13 +234,7 @@ def label_products(spark: SparkSession, products: DataFrame, tables: LabelTables
     requests = spark.table(tables.requests).where(F.col("run_id") == F.lit(run_id))
     store_responses(spark, requests, tables, settings, run_id)
 
-    stored = spark.table(tables.responses).where(F.col("run_id") == F.lit(run_id))
-    parsed = parse_responses(stored, settings.check_domains).checkpoint(eager=True)
-    # A rerun of the same run re-derives these from the same stored answers: add only the
-    # rows of responses not recorded yet.
-    append(spark, tables.rejects, _not_yet_recorded(spark, rejects(parsed), tables.rejects, run_id))
-    append(spark, tables.outcomes,
-           _not_yet_recorded(spark, item_outcomes(parsed), tables.outcomes, run_id))
+    parsed = record_answers(spark, tables, run_id, settings.check_domains)
     spark.catalog.refreshTable(tables.classified)
     known_ids = spark.table(tables.classified).select("id")
     fresh = (accepted_classifications(parsed).join(known_ids, "id", "left_anti")

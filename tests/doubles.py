@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 
 from enrichflow.functions.text import DEFAULT_PROMPT_TEMPLATE, PROMPT_PLACEHOLDER
 
@@ -48,3 +49,30 @@ class FaultyModel:
                 return "Segue a resposta: " + json.dumps(recs)
             return json.dumps(recs[1:])
         return call
+
+
+class RefusingModel:
+    """Fails every call."""
+
+    def __call__(self):
+        def call(prompt: str, max_tokens: int) -> str:
+            raise RuntimeError("HTTP 503: out of service")
+        return call
+
+
+class BusyModel:
+    """Refuses calls for some seconds after its first one, then answers validly."""
+
+    def __init__(self, seconds: float):
+        self.seconds = seconds
+
+    def __call__(self):
+        answer = GoodModel()()
+        first = []
+
+        def call(prompt: str, max_tokens: int) -> str:
+            first.append(time.monotonic())
+            if time.monotonic() < first[0] + self.seconds:
+                raise RuntimeError("HTTP 429: busy")
+            return answer(prompt, max_tokens)
+        return call
