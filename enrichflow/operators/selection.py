@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +45,22 @@ def new_keys(source: DataFrame, target: DataFrame, key: str = "product",
     return src.join(tgt, src[key].eqNullSafe(tgt["__tk"]), "left_anti")
 
 
-def new_rows(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """One row of ``source`` per value of ``keys`` that ``target`` lacks; null equals null."""
-    held = target.select(*[F.col(k).alias(f"__t{i}") for i, k in enumerate(keys)]).distinct()
-    rows = source.dropDuplicates(keys)
-    same = [rows[k].eqNullSafe(held[f"__t{i}"]) for i, k in enumerate(keys)]
-    return rows.join(held, same, "left_anti")
+def new_rows(source: DataFrame, target: DataFrame, keys: list[str], unique: bool = False) -> DataFrame:
+    """One row of ``source`` per value of ``keys`` that ``target`` lacks; null equals null.
+
+    ``unique`` tells that no two rows of ``source`` share their keys.
+
+    Rows whose keys are all set are compared by plain equality, which lets a target bucketed by its
+    key be read without a shuffle. The few with a null are compared with the target's rows alike.
+    """
+    rows = source if unique else source.dropDuplicates(keys)
+    held = target.select(*[F.col(k).alias(f"__t{i}") for i, k in enumerate(keys)])
+    pairs = [(rows[k], held[f"__t{i}"]) for i, k in enumerate(keys)]
+    complete = reduce(and_, (key.isNotNull() for key, _ in pairs))
+    held_complete = reduce(and_, (key.isNotNull() for _, key in pairs))
+    return (rows.where(complete).join(held, [a == b for a, b in pairs], "left_anti")
+            .union(rows.where(~complete).join(held.where(~held_complete),
+                                              [a.eqNullSafe(b) for a, b in pairs], "left_anti")))
 
 
 def pending_products(products: DataFrame, classified: DataFrame, key: str = "product",

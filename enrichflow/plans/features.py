@@ -93,3 +93,22 @@ def serving_publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.groupBy("publish_no").agg(*[
         F.count(F.when(F.col("outcome") == name, 1)).alias(name)
         for name in ("inserted", "updated", "kept", "unchanged")])
+
+
+SERVING_PUBLISH_HISTORY_SQL = """
+WITH runs AS (SELECT publish_no, lag(publish_no) OVER (ORDER BY publish_no) AS before
+              FROM (SELECT DISTINCT publish_no FROM serving_versions)),
+     pairs AS (SELECT v.publish_no, p.id IS NULL AS fresh, s.id IS NOT NULL AS brought,
+                      row(v.item, v.nome, v.marca, v.tamanho, v.produto_base, v.categoria, v.comestivel)
+                        IS DISTINCT FROM
+                      row(p.item, p.nome, p.marca, p.tamanho, p.produto_base, p.categoria, p.comestivel)
+                        AS differs
+               FROM serving_versions v JOIN runs r USING (publish_no)
+               LEFT JOIN serving_versions p ON p.publish_no = r.before AND p.id = v.id
+               LEFT JOIN (SELECT DISTINCT publish_no, id FROM publish_sources) s
+                 ON s.publish_no = v.publish_no AND s.id = v.id)
+SELECT publish_no, count(*) FILTER (fresh), count(*) FILTER (NOT fresh AND differs),
+       count(*) FILTER (NOT fresh AND NOT differs AND NOT brought),
+       count(*) FILTER (NOT fresh AND NOT differs AND brought)
+FROM pairs GROUP BY publish_no
+"""

@@ -9,13 +9,14 @@ operator clears them.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from enrichflow.schemas import LOAD_LOG_SCHEMA
 
@@ -187,18 +188,53 @@ def empty_table(spark: SparkSession, name: str) -> str:
 
 # Load-control log -------------------------------------------------------------------------------
 
-def create_load_log(spark: SparkSession, name: str, location: str) -> bool:
-    """Create the load-control log (TABLENAME, MESSAGE as unbounded strings) if absent."""
-    return create_table_if_absent(spark, name, LOAD_LOG_SCHEMA, location)
+# Column that files log rows by table, so a table's rows can be dropped without rewriting others.
+LOG_PART = "table_key"
+
+
+def _log_part(table_name: Column) -> Column:
+    """A key that is safe in a folder name and differs for null, empty and spaced names."""
+    return F.coalesce(F.md5(table_name), F.lit("none"))
+
+
+def create_load_log(spark: SparkSession, name: str, location: str, partitioned: bool = False) -> bool:
+    """Create the load-control log (TABLENAME, MESSAGE as unbounded strings) if absent.
+
+    A ``partitioned`` log has one more column, ``table_key``, that files rows by table. Deleting a table's
+    rows then rewrites nothing; ``read_load_log`` leaves the column out.
+    """
+    if not partitioned:
+        return create_table_if_absent(spark, name, LOAD_LOG_SCHEMA, location)
+    schema = StructType([*LOAD_LOG_SCHEMA.fields, StructField(LOG_PART, StringType())])
+    return create_table_if_absent(spark, name, schema, location, partition_by=LOG_PART)
+
+
+def read_load_log(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(name).drop(LOG_PART)
+
+
+def append_to_load_log(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Append rows of (TABLENAME, MESSAGE); also to a log without partitions."""
+    if LOG_PART in spark.table(name).columns:
+        rows = rows.withColumn(LOG_PART, _log_part(F.col("TABLENAME")))
+    append(spark, name, rows)
 
 
 def append_load_log(spark: SparkSession, name: str, entries: list[tuple[str, str | None]]) -> None:
     """Append (table name, message) entries as data; nothing is pasted into SQL text."""
-    append(spark, name, spark.createDataFrame(entries, LOAD_LOG_SCHEMA))
+    append_to_load_log(spark, name, spark.createDataFrame(entries, LOAD_LOG_SCHEMA))
 
 
 def delete_load_log(spark: SparkSession, name: str, table_name: str) -> None:
-    """Remove every log row whose TABLENAME equals ``table_name`` exactly; keep all others."""
+    """Remove every log row whose TABLENAME equals ``table_name`` exactly; keep all others.
+
+    The table's partition is dropped, which rewrites nothing. A log without partitions is rewritten.
+    """
+    if LOG_PART in spark.table(name).columns:
+        key = hashlib.md5(table_name.encode()).hexdigest()
+        spark.sql(f"ALTER TABLE {quote_ident(name)} DROP IF EXISTS PARTITION ({LOG_PART} = '{key}')")
+        spark.catalog.refreshTable(name)
+        return
     log = spark.table(name)
     keep: Column = ~F.col("TABLENAME").eqNullSafe(F.lit(table_name))
     replace_contents(spark, name, log.where(keep))

@@ -81,9 +81,9 @@ def dedup_stream(stream: DataFrame, keys: list[str], columns: list[str] | None =
 
 
 def insert_new_keys(spark: SparkSession, target: str, batch: DataFrame, keys: list[str]) -> None:
-    """Insert-only merge: append the batch's rows whose keys the target lacks (null-safe)."""
+    """Insert-only merge: append the batch's rows, unique by their keys, that the target lacks."""
     spark.catalog.refreshTable(target)
-    append(spark, target, new_rows(batch, spark.table(target), keys))
+    append(spark, target, new_rows(batch, spark.table(target), keys, unique=True))
 
 
 def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -101,11 +101,13 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
                           state_store: str | None = ROCKSDB_PROVIDER,
                           max_files_per_trigger: int | None = 1000,
                           target_location: str | None = None,
-                          columns: list[str] | None = None) -> None:
+                          columns: list[str] | None = None, buckets: int = 0) -> None:
     """Bring ``target_table`` up to date with the keys of ``source_table``, then stop.
 
     ``key`` is one column or a list; ``columns`` (by default the keys) are stored, all taken from
-    one source row of each key. A missing target is created empty at ``target_location``.
+    one source row of each key. A missing target is created empty at ``target_location``. With
+    ``buckets`` it is bucketed by the first key, so a micro-batch shuffles only its own new rows, however
+    large the target grows; choose as many as suit the target's final size.
 
     ``reset`` (a real boolean) empties the target and discards the stream's progress first,
     so the whole source is read again. Each micro-batch reads at most
@@ -124,7 +126,8 @@ def refresh_distinct_keys(spark: SparkSession, source_table: str, target_table:
         if target_location is None:
             raise ValueError(f"table {target_table} does not exist; pass target_location")
         create_table_if_absent(spark, target_table,
-                               spark.table(source_table).select(*columns).schema, target_location)
+                               spark.table(source_table).select(*columns).schema, target_location,
+                               bucket_by=keys[0], buckets=buckets)
     if reset:
         empty_table(spark, target_table)
         checkpoint = start_new_checkpoint(spark, checkpoint_root)

@@ -9,10 +9,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from enrichflow.plans import catalog, features, files, offers, responses
+from enrichflow.plans import catalog, features, files, offers, prices, responses
 
 TABLES = ["offer_lines", "offers_bronze", "products_silver", "products_classified",
-          "feature_serving", "model_responses", "load_control"]
+          "feature_serving", "model_responses", "load_control", "serving_versions", "publish_sources"]
 
 JOBS = [
     (catalog.pending_products, catalog.PENDING_PRODUCTS_SQL),
@@ -40,6 +40,10 @@ JOBS = [
     (responses.latest_attempt_per_batch, responses.LATEST_ATTEMPT_PER_BATCH_SQL),
     (features.create_product_feature_table, features.CREATE_PRODUCT_FEATURE_TABLE_SQL),
     (features.feature_serving_diff, features.FEATURE_SERVING_DIFF_SQL),
+    (features.serving_publish_history, features.SERVING_PUBLISH_HISTORY_SQL),
+    (prices.compare_base_product_prices, prices.COMPARE_BASE_PRODUCT_PRICES_SQL),
+    (prices.store_price_periods, prices.STORE_PRICE_PERIODS_SQL),
+    (prices.reuse_labels_by_barcode, prices.REUSE_LABELS_BY_BARCODE_SQL),
     (files.file_name_timestamps, files.FILE_NAME_TIMESTAMPS_SQL),
     (files.duplicate_offer_lines, files.DUPLICATE_OFFER_LINES_SQL),
     (files.redelivered_offer_files, files.REDELIVERED_OFFER_FILES_SQL),

@@ -172,3 +172,27 @@ def test_ingest_refuses_a_raw_table_missing_columns(spark):
     with pytest.raises(ValueError):
         ingest_offer_files(spark, f"{root}/*", raw, f"{folder}/ck", f"{folder}/schema")
     assert spark.table(raw).count() == 1
+
+
+def test_a_micro_batch_does_not_shuffle_a_bucketed_target(spark, workdir):
+    from enrichflow.operators.selection import new_rows
+
+    source, target = unique_table_name("src"), unique_table_name("tgt")
+    tb.create_table(spark, source, _offers(spark, KEYS * 2, 1), f"{workdir}/src")
+    for checkpoint in ("first", "second", "lost"):
+        refresh_distinct_keys(spark, source, target, f"{workdir}/{checkpoint}", buckets=4,
+                              target_location=f"{workdir}/tgt")
+        tb.append(spark, source, _offers(spark, [f"Novo {checkpoint}"], 2))
+    held = spark.table(target)
+    assert sorted((r.product for r in held.collect()), key=str) == sorted(
+        {*KEYS, "Novo first", "Novo second"}, key=str)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the target were large
+    try:
+        plan = new_rows(_offers(spark, KEYS, 1), held, ["product"], unique=True)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    physical = plan[plan.index("== Physical Plan =="):]
+    join = physical[physical.index("SortMergeJoin"):].split("SortMergeJoin")[1]
+    target_side = join[join.rindex("Sort ["):]
+    assert "Bucketed: true" in target_side and "Exchange" not in target_side

@@ -58,6 +58,20 @@ def test_load_log_append_and_delete(spark, workdir):
     assert left == sorted([e for e in entries if e[0] != "tb_offers_raw"], key=str)
 
 
+def test_deleting_from_a_partitioned_load_log_rewrites_nothing(spark, workdir):
+    name = unique_table_name("load_log")
+    tb.create_load_log(spark, name, f"{workdir}/log", partitioned=True)
+    # Made-up log entries whose names differ little.
+    entries = [("raw", "a"), ("raw", None), ("Raw", "b"), ("raw ", "c"), ("", "d"), (None, "e"), ("none", "f")]
+    tb.append_load_log(spark, name, entries)
+    tb.append_load_log(spark, name, entries[:1])
+    files = set(spark.table(name).inputFiles())
+    for table_name, left in (("raw", entries[2:]), ("raw", entries[2:]), ("", entries[2:4] + entries[5:])):
+        tb.delete_load_log(spark, name, table_name)
+        assert sorted(map(tuple, tb.read_load_log(spark, name).collect()), key=str) == sorted(left, key=str)
+    assert set(spark.table(name).inputFiles()) < files
+
+
 def test_sql_string_escapes_quotes():
     assert tb.sql_string("d'agua\\x") == "'d\\'agua\\\\x'"
     assert tb.quote_ident("db.t`x") == "`db`.`t``x`"
