@@ -23,7 +23,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.llm.storage import kept
@@ -195,11 +196,12 @@ def _suspects(texts: DataFrame) -> DataFrame:
                            zip(chosen["row"], chosen["start"], chosen["passages"])], pa.binary())],
                 ["doc_id", "start", "key", "segment"])
 
-    keyed = texts.mapInArrow(keys, "doc_id long, key long").repartition("key")
-    shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("key"))
-    wanted = (keyed.join(shared, "key", "left_semi").groupBy("doc_id")
-              .agg(F.collect_set("key").alias("keys")))
+    # A window, since Spark would hash all texts again for a join of the keys with themselves.
+    same = Window.partitionBy("key")
+    wanted = (texts.mapInArrow(keys, "doc_id long, key long")
+              .select("doc_id", "key", F.min("doc_id").over(same).alias("a"),
+                      F.max("doc_id").over(same).alias("b"))
+              .where("a < b").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     return kept(texts.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
         cut, "doc_id long, start long, key long, segment binary"), "segments")
 
@@ -227,7 +229,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     suspects = _suspects(docs)
     named = suspects.withColumn("name", F.xxhash64("segment"))
-    distinct = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.first("key").alias("key"))
+    distinct = kept(named.groupBy("name").agg(F.min("doc_id").alias("first"), F.first("key").alias("key")),
+                    "distinct")
     varied = (distinct.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
               .select("key", (F.col("members") > BUCKET_SEGMENTS).alias("crowded")))
     several = kept(distinct.join(varied, "key").select("name", "first", "crowded"), "several")
@@ -254,14 +257,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     size = (F.octet_length("segment") - LENGTH + 1).alias("passages")
     matched = (named.select("doc_id", "start", "name", size).join(known, "name")
                .where((F.col("first") < F.col("doc_id")) | F.col("earliest").isNotNull()))
-    whole = (matched.where("first < doc_id")
-             .select("doc_id", "start", (F.col("passages") + LENGTH - 1).alias("length")))
-    partly = (matched.where("first >= doc_id")
-              .select("doc_id", "start", F.posexplode("earliest").alias("place", "least"))
-              .where("least < doc_id")
-              .select("doc_id", (F.col("start") + F.col("place")).alias("start"),
-                      F.lit(LENGTH).alias("length")))
-    return whole.union(partly)
+    places = F.filter(F.sequence(F.lit(0), F.col("passages") - 1),
+                      lambda at: F.get("earliest", at) < F.col("doc_id"))
+    runs = F.when(F.col("first") < F.col("doc_id"), F.array(F.struct(
+        F.col("start"), (F.col("passages") + LENGTH - 1).cast("long").alias("length")))).otherwise(
+        F.transform(places, lambda at: F.struct((F.col("start") + at).alias("start"),
+                                                F.lit(LENGTH).cast("long").alias("length"))))
+    return matched.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -286,24 +288,55 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, runs, whole in zip(_bytes(batch, 1), batch[2].to_pylist(),
-                                         batch[3].to_pylist()):
-                edges = np.zeros(len(text) + 1, np.int32)
-                if whole and len(text) >= LENGTH:
-                    runs = [{"start": 0, "length": len(text)}]
-                for run in runs or []:
-                    edges[run["start"]] += 1
-                    edges[run["start"] + run["length"]] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                rest = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                out.append((len(text), len(text) - len(rest), spans, rest))
-            sizes, removed, spans, kept = zip(*out) if out else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch[0], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            at = 0
+            for size in _portions(batch[1]):
+                yield _without_runs(batch.slice(at, size))
+                at += size
 
     return marked.mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def _portions(texts: pa.Array) -> Iterator[int]:
+    """Numbers of texts, in order, that together have about ``CHUNK_BYTES``."""
+    taken, held = 0, 0
+    for size in pc.binary_length(texts).to_pylist():
+        if taken and held + size > CHUNK_BYTES:
+            yield taken
+            taken, held = 0, 0
+        taken, held = taken + 1, held + size
+    if taken:
+        yield taken
+
+
+def _without_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Texts (``doc_id``, ``text``, ``runs``, ``whole``) less the bytes of their runs, all at once."""
+    texts = _bytes(batch, 1)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    runs = batch[2].flatten()
+    owner = np.repeat(np.arange(len(texts)), pc.list_value_length(batch[2]).fill_null(0).to_numpy())
+    starts = begins[owner] + runs.field("start").to_numpy()
+    copied = pc.fill_null(batch[3], False).to_numpy(zero_copy_only=False) & (sizes >= LENGTH)
+    # How many runs begin or end before each byte; a byte inside one is gone.
+    opened = np.bincount(np.concatenate([starts, begins[copied]]), minlength=len(data) + 1)
+    closed = np.bincount(np.concatenate([starts + runs.field("length").to_numpy(), ends[copied]]),
+                         minlength=len(data) + 1)
+    gone = np.cumsum(opened - closed)[:-1] > 0
+    first = np.zeros(len(data) + 1, bool)
+    first[begins] = True
+    opens = gone & (first[:-1] | ~np.concatenate([[False], gone[:-1]]))
+
+    def per_text(marked: np.ndarray) -> np.ndarray:
+        before = np.concatenate([[0], np.cumsum(marked)])
+        return before[ends] - before[begins]
+
+    removed = per_text(gone)
+    offsets = np.concatenate([[0], np.cumsum(sizes - removed)]).astype(np.int32)
+    rest = pa.Array.from_buffers(pa.binary(), len(texts),
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(data[~gone].tobytes())])
+    return pa.RecordBatch.from_arrays(
+        [batch[0], pa.array(sizes), pa.array(removed), pa.array(per_text(opens)), rest],
+        ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
