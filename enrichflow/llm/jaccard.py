@@ -7,7 +7,8 @@ a whole corpus: every region's border would hold everything. The first pivots ar
 shingles. A document lies nearest to the pivots it contains, and is filed under the first of them in
 one global order, rare shingles first. A document within the radius lacks at most a fifth of the
 other's shingles, so each document is also filed under as many further pivots as a neighbour may
-lack: that is its border, and linked documents always meet in some region.
+lack: that is its border, and linked documents always meet in some region. Regions are then split by the
+size of the sets, with the same care for borders: linked sets differ in size by a quarter at most.
 
 Inside a region, one document becomes the pivot and all distances to it are computed. Members within
 the radius are linked to it, and so to each other. Only members outside are compared with others, and
@@ -17,24 +18,28 @@ Equal sets stand for all documents that have them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.llm.components import component_ids
-from enrichflow.llm.storage import kept
+from enrichflow.llm.storage import kept, remove_folder
 from enrichflow.llm.tokens import broadcast_once, unpacked
 from enrichflow.llm.words import ByteHasher, mix64, word_hashes
+from enrichflow.session import new_work_dir
 
 #: Words of a shingle, and the least similarity of linked documents in percent.
 WORDS = 5
 PERCENT = 80
 #: Distance within which documents link.
 RADIUS = 1 - PERCENT / 100
+#: Growth of set sizes from one part of a region to the next: more than linked sets can differ by.
+SIZE_STEP = 1.26
 #: Counters of shingles, of a fixed number whatever the corpus holds, and the parts they travel in.
 COUNTER_BITS = 20
 COUNTER_PARTS = 64
@@ -165,16 +170,26 @@ def link_documents(docs: DataFrame) -> DataFrame:
     texts included, link with nothing. Repeated rows appear each for itself, in one group if they
     have words. An empty table gives an empty result; other columns are not read.
     """
-    filed = kept(_filed(docs), "filed")
-    sets = kept(filed.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("pivots").alias("pivots")), "sets")
-    regions = (sets.select("set_id", F.posexplode("pivots").alias("place", "pivot"))
-               .repartition("pivot"))
-    centres = (regions.groupBy("pivot")
-               .agg(F.min_by("set_id", F.struct("place", "set_id")).alias("centre"),
-                    F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-               .where("low < high").select("pivot", "centre"))
-    members = kept(regions.join(centres, "pivot").select("pivot", "centre", "set_id"), "members")
+    spark = docs.sparkSession
+    filing = new_work_dir(spark, "filed")
+    _filed(docs).write.parquet(filing)
+    with_pivots = spark.read.parquet(filing)
+    filed = kept(with_pivots.drop("pivots"), "filed")
+    sets = kept(with_pivots.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
+        F.first("pivots").alias("pivots")), "sets")
+    remove_folder(spark, filing)
+    # Windows, since a join of the regions with themselves would shuffle them twice.
+    region, part = Window.partitionBy("pivot"), Window.partitionBy("pivot", "part")
+    size_class = F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int")
+    least, most = F.min("set_id"), F.max("set_id")
+    shared = (sets.select("set_id", size_class.alias("part"), F.explode("pivots").alias("pivot"))
+              .select("*", least.over(region).alias("low"), most.over(region).alias("high"))
+              .where("low < high"))
+    members = kept(
+        shared.select("pivot", "set_id", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+        .select("*", least.over(part).alias("centre"), most.over(part).alias("high"))
+        .where("centre < high").drop("high"), "members")
     elements = _elements(docs, members.select("set_id").distinct().join(
         sets.select("set_id", "doc_id"), "set_id"))
     to_centre = kept(_distances(members.where("set_id <> centre").select(
@@ -187,12 +202,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
         ["set_id", "centre"])
     grouped = component_ids(links)
     placed = (placed.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .join(sets.select("set_id", "size"), "set_id")
               .withColumn("component", F.coalesce("component", "set_id"))
               .withColumn("ring", F.floor(F.col("distance") / RADIUS)))
     outside = placed.where("NOT linked").select(
-        "pivot", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])).alias("ring"),
-        F.col("set_id").alias("a"), F.col("distance").alias("da"), F.col("component").alias("ca"))
-    pairs = (outside.join(placed.withColumnRenamed("set_id", "b"), ["pivot", "ring"])
+        "pivot", "part", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])).alias("ring"),
+        F.col("set_id").alias("a"), F.col("distance").alias("da"), F.col("component").alias("ca"),
+        F.col("size").alias("sa"))
+    pairs = (outside.join(placed.withColumnRenamed("set_id", "b"), ["pivot", "part", "ring"])
+             .where(100 * F.least("sa", "size") >= PERCENT * F.greatest("sa", "size"))
              .where((F.col("ca") != F.col("component")) & (F.col("linked") | (F.col("a") < F.col("b")))
                     & (F.abs(F.col("da") - F.col("distance")) <= RADIUS + 1e-9))
              .select("a", "b").distinct())
