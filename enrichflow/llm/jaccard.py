@@ -190,8 +190,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
         shared.select("pivot", "set_id", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
         .select("*", least.over(part).alias("centre"), most.over(part).alias("high"))
         .where("centre < high").drop("high"), "members")
-    elements = _elements(docs, members.select("set_id").distinct().join(
-        sets.select("set_id", "doc_id"), "set_id"))
+    # Kept, so that Spark knows its size and need not shuffle the texts while it is small.
+    wanted = kept(members.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id"),
+                  "wanted")
+    elements = _elements(docs, wanted)
     to_centre = kept(_distances(members.where("set_id <> centre").select(
         F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct(), elements), "distances")
     links = to_centre.where("linked").select("a", "b")
@@ -209,12 +211,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
         "pivot", "part", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])).alias("ring"),
         F.col("set_id").alias("a"), F.col("distance").alias("da"), F.col("component").alias("ca"),
         F.col("size").alias("sa"))
-    pairs = (outside.join(placed.withColumnRenamed("set_id", "b"), ["pivot", "part", "ring"])
-             .where(100 * F.least("sa", "size") >= PERCENT * F.greatest("sa", "size"))
-             .where((F.col("ca") != F.col("component")) & (F.col("linked") | (F.col("a") < F.col("b")))
-                    & (F.abs(F.col("da") - F.col("distance")) <= RADIUS + 1e-9))
-             .select("a", "b").distinct())
-    links = links.union(_distances(pairs, elements).where("linked").select("a", "b"))
+    pairs = kept(
+        outside.join(placed.withColumnRenamed("set_id", "b"), ["pivot", "part", "ring"])
+        .where(100 * F.least("sa", "size") >= PERCENT * F.greatest("sa", "size"))
+        .where((F.col("ca") != F.col("component")) & (F.col("linked") | (F.col("a") < F.col("b")))
+               & (F.abs(F.col("da") - F.col("distance")) <= RADIUS + 1e-9))
+        .select("a", "b").distinct(), "pairs")
+    paired = kept(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "paired")
+    links = links.union(_distances(pairs, elements.join(paired, "set_id", "left_semi"))
+                        .where("linked").select("a", "b"))
 
     grouped = component_ids(links).withColumnRenamed("node", "set_id")
     owners = sets.select("set_id", "doc_id").join(grouped, "set_id", "left").select(
