@@ -105,3 +105,20 @@ def fold_echo(text: pd.Series) -> pd.Series:
     batches; it is applied only to refused answer records and their requests.
     """
     return text.map(_fold)
+
+
+def _fold_spelling(s: str | None) -> str | None:
+    import unicodedata
+    if s is None:
+        return None
+    decomposed = unicodedata.normalize("NFD", s.lower())
+    return "".join(c for c in decomposed if not (c.isspace() or unicodedata.category(c)[0] == "M"))
+
+
+@pandas_udf(StringType())
+def fold_spelling(text: pd.Series) -> pd.Series:
+    """Text in lower case without accents and white space, to find spellings of one description.
+
+    Like ``fold_echo`` a small Python helper on Arrow batches; apply it to distinct texts.
+    """
+    return text.map(_fold_spelling)

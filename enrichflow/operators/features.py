@@ -9,11 +9,14 @@ version folder, then switched in one catalog step.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.schemas import CLASSIFIED_COLUMNS, LABEL_FIELDS
-from enrichflow.sources.tables import (create_table, replace_contents, set_table_metadata,
+from enrichflow.schemas import CATEGORY_VALUES, CLASSIFIED_COLUMNS, EDIBLE_VALUES, LABEL_FIELDS
+from enrichflow.sources.tables import (append, create_table, replace_contents, set_table_metadata,
                                        table_exists)
 
 COMPARED_COLUMNS = ["item"] + LABEL_FIELDS
@@ -77,6 +80,39 @@ def snapshot_feature_table(spark: SparkSession, source: DataFrame, name: str, lo
     return spark.table(name)
 
 
+def merged_answers(classified: DataFrame) -> DataFrame:
+    """One row for each id whose conflicting answers complete each other.
+
+    Nulls and labels outside their domains contradict nothing. What is left must be one value at most per
+    attribute, and all rows must name the same item; ids for which this fails give no row.
+    """
+    allowed = {"categoria": CATEGORY_VALUES, "comestivel": EDIBLE_VALUES}
+    values = {c: F.when(F.col(c).isin(allowed[c]), F.col(c)) if c in allowed else F.col(c)
+              for c in LABEL_FIELDS}
+    row = _row(CLASSIFIED_COLUMNS)
+    ranges = classified.groupBy("id").agg(
+        (~F.min(row).eqNullSafe(F.max(row))).alias("conflicting"),
+        F.min("item").alias("item"), F.max("item").alias("last_item"),
+        *[F.min(value).alias(c) for c, value in values.items()],
+        *[F.max(value).alias(f"last_{c}") for c, value in values.items()])
+    agreed = [F.col(c).eqNullSafe(F.col(f"last_{c}")) for c in COMPARED_COLUMNS]
+    return ranges.where(reduce(and_, agreed, F.col("conflicting"))).select(*CLASSIFIED_COLUMNS)
+
+
+def release_merged(spark: SparkSession, classified: DataFrame, name: str,
+                   quarantine: str) -> DataFrame:
+    """Move quarantined ids whose answers complete each other into the feature table ``name``.
+
+    Returns the merged rows. Ids that contradict themselves stay in ``quarantine``. A rerun adds nothing,
+    and one after a stop between the two writes finishes the second.
+    """
+    merged = merged_answers(classified).checkpoint()
+    append(spark, name, merged.join(spark.table(name).select("id"), "id", "left_anti"))
+    held = spark.table(quarantine)
+    replace_contents(spark, quarantine, held.join(merged.select("id"), "id", "left_anti"))
+    return merged
+
+
 def _write_or_replace(spark: SparkSession, df: DataFrame, name: str, location: str,
                       comment: str | None, props: dict[str, str] | None) -> None:
     if table_exists(spark, name):

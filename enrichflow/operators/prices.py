@@ -76,3 +76,38 @@ def compare_like_products(prices: DataFrame, labels: DataFrame) -> DataFrame:
                     F.col("cheapest.price").alias("min_price"), "max_price",
                     F.col("cheapest.product").alias("cheapest_product"),
                     F.col("cheapest.store").alias("cheapest_store")))
+
+
+def weekly_prices(offers: DataFrame) -> DataFrame:
+    """The lowest price above 0 of each product in each store per week, named by its Monday."""
+    day = F.substring("scraped_at", 1, 10)
+    date = F.when(day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date"))
+    priced = offers.select("product", "store", F.trunc(date, "week").alias("week"),
+                           price_value(F.col("price")).alias("price"))
+    return (priced.where(F.col("product").isNotNull() & F.col("store").isNotNull()
+                         & F.col("week").isNotNull() & (F.col("price") > 0))
+            .groupBy("product", "store", "week").agg(F.min("price").alias("price")))
+
+
+def price_index(weekly: DataFrame, labels: DataFrame) -> DataFrame:
+    """How prices moved per category from week to week, 100 in its first week.
+
+    Only products priced in the same store in both weeks count; ``link`` is the geometric mean of their
+    price ratios, and the index chains these. A week without such a pair leaves the index as it was.
+    """
+    history = Window.partitionBy("product", "store").orderBy("week")
+    follows = F.lag("week").over(history) == F.date_sub("week", 7)
+    step = F.ln(F.col("price").cast("double")) - F.ln(F.lag("price").over(history).cast("double"))
+    # One row per product and week before the join: stores are summed within a product first.
+    per_product = (weekly.withColumn("step", F.when(follows, step)).groupBy("product", "week")
+                   .agg(F.count("step").alias("matched"), F.sum("step").alias("steps")))
+    kinds = labels.where(F.col("categoria").isNotNull()).select(
+        F.col("item").alias("product"), "categoria").distinct()
+    linked = (per_product.join(kinds, "product").groupBy("categoria", "week")
+              .agg(F.sum("matched").alias("matched"), F.sum("steps").alias("steps"))
+              .withColumn("mean", F.col("steps") / F.nullif("matched", F.lit(0))))
+    # One row per week and category is left, whatever the number of offers.
+    so_far = Window.partitionBy("categoria").orderBy("week")
+    index = F.lit(100.0) * F.exp(F.coalesce(F.sum("mean").over(so_far), F.lit(0.0)))
+    return linked.select("categoria", "week", "matched", F.exp("mean").alias("link"),
+                         index.alias("price_index"))

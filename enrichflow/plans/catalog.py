@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions.text import md5_hex, register_md5_function
 from enrichflow.operators import batching, selection
 from enrichflow.operators.features import duplicate_keys
+from enrichflow.operators.same_articles import group_same_articles
 from enrichflow.plans.io import read_table
 from enrichflow.schemas import (BATCH_SIZE, CATEGORY_VALUES, CLASSIFIED_COLUMNS, EDIBLE_VALUES)
 from enrichflow.sources.tables import create_table
@@ -285,6 +286,11 @@ def folded_description(product):
     return F.collate(F.regexp_replace(F.trim(product), r"\s+", " "), "UNICODE_CI_AI")
 
 
+def group_same_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which offered descriptions mean the same article, each with the master of its group."""
+    return group_same_articles(read_table(spark, tables_dir, "offers_bronze"))
+
+
 def near_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct products that have other spellings differing only in case, accents or spaces.
 

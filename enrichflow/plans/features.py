@@ -30,6 +30,15 @@ def create_product_feature_table(spark: SparkSession, tables_dir: str) -> DataFr
     return snapshot(spark, read_table(spark, tables_dir, "products_classified"))
 
 
+def merge_conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose conflicting answers complete each other, as added to the feature table."""
+    classified = read_table(spark, tables_dir, "products_classified")
+    name = unique_table_name("products_features")
+    quarantine = name + "_quarantine"
+    snapshot(spark, classified, name, quarantine)
+    return features.release_merged(spark, features.feature_source(classified), name, quarantine)
+
+
 def feature_serving_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What publishing the snapshot would do to each serving key: insert, update, kept, unchanged."""
     source, _ = features.split_by_key(
@@ -112,3 +121,17 @@ SELECT publish_no, count(*) FILTER (fresh), count(*) FILTER (NOT fresh AND diffe
        count(*) FILTER (NOT fresh AND NOT differs AND brought)
 FROM pairs GROUP BY publish_no
 """
+
+
+MERGE_CONFLICTING_LABELS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM products_classified),
+     v AS (SELECT id, item, nome, marca, tamanho, produto_base,
+                  CASE WHEN categoria IN ('Alimento', 'Bebida', 'Não Alimento') THEN categoria END AS categoria,
+                  CASE WHEN comestivel IN ('SIM', 'NÃO') THEN comestivel END AS comestivel FROM d)
+SELECT any_value(item), any_value(nome), any_value(marca), any_value(tamanho), any_value(produto_base),
+       any_value(categoria), any_value(comestivel), id
+FROM v GROUP BY id
+HAVING count(*) > 1 AND count(DISTINCT item) = 1 AND count(DISTINCT nome) <= 1
+   AND count(DISTINCT marca) <= 1 AND count(DISTINCT tamanho) <= 1 AND count(DISTINCT produto_base) <= 1
+   AND count(DISTINCT categoria) <= 1 AND count(DISTINCT comestivel) <= 1
+"""

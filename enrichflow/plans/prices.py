@@ -26,6 +26,12 @@ def store_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.price_periods(read_table(spark, tables_dir, "offers_bronze"))
 
 
+def weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prices moved per category from week to week, same products in same stores only."""
+    weekly = prices.weekly_prices(read_table(spark, tables_dir, "offers_bronze"))
+    return prices.price_index(weekly, _labels(spark, tables_dir))
+
+
 def reuse_labels_by_barcode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels for unlabelled products from products with the same barcode, saving their model calls."""
     return barcodes.labels_of_twins(
@@ -79,3 +85,26 @@ WITH labels AS ({CREATE_PRODUCT_FEATURE_TABLE_SQL}),
                WHERE c.product NOT IN (SELECT item FROM products_classified))
 SELECT *, md5(product) FROM twins QUALIFY count(*) OVER (PARTITION BY product) = 1
 """
+
+WEEKLY_PRICE_INDEX_SQL = rf"""
+WITH parsed AS (SELECT product, store, regexp_extract(price,
+                  '^[\s\pZ]*(?:R\$)?[\s\pZ]*([0-9]{{1,9}}(?:[.,][0-9]{{1,2}})?)[\s\pZ]*(?:un)?[\s\pZ]*$',
+                  1) AS p,
+                CASE WHEN regexp_full_match(substr(scraped_at, 1, 10), '\d{{4}}-\d\d-\d\d')
+                     THEN TRY_CAST(substr(scraped_at, 1, 10) AS DATE) END AS day
+                FROM offers_bronze WHERE product IS NOT NULL AND store IS NOT NULL),
+     weekly AS (SELECT product, store, date_trunc('week', day)::DATE AS week,
+                       min(CAST(replace(p, ',', '.') AS DECIMAL(12,2))) AS price
+                FROM parsed WHERE p <> '' AND day IS NOT NULL
+                  AND CAST(replace(nullif(p, ''), ',', '.') AS DECIMAL(12,2)) > 0 GROUP BY ALL),
+     kinds AS (SELECT DISTINCT item, categoria FROM ({CREATE_PRODUCT_FEATURE_TABLE_SQL})
+               WHERE categoria IS NOT NULL),
+     linked AS (SELECT k.categoria, a.week, count(b.price) AS matched,
+                       exp(avg(ln(a.price::DOUBLE / b.price::DOUBLE))) AS link
+                FROM weekly a JOIN kinds k ON k.item = a.product
+                LEFT JOIN weekly b ON b.product = a.product AND b.store = a.store AND b.week = a.week - 7
+                GROUP BY ALL)
+SELECT categoria, week, matched, link,
+       100 * product(coalesce(link, 1)) OVER (PARTITION BY categoria ORDER BY week) AS price_index
+FROM linked
+"""

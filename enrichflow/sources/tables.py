@@ -186,6 +186,28 @@ def empty_table(spark: SparkSession, name: str) -> str:
     return replace_contents(spark, name, spark.createDataFrame([], schema))
 
 
+def expire_runs(spark: SparkSession, name: str, keep: int, column: str = "load_batch") -> int:
+    """Drop the rows of old ingestion runs from ``name``; returns how many runs went.
+
+    The table must be partitioned by the run's number ``column``. Runs within ``keep`` of the newest stay.
+    Only partitions are dropped, so no file that stays is rewritten, and a stream that reads the table
+    carries on from its checkpoint without seeing a row twice. Files of a table with an own location stay on
+    disk until they are cleared; a stream that starts afresh would still read them.
+    """
+    if keep < 1:
+        raise ValueError("at least the newest run must be kept")
+    table = quote_ident(name)
+    # One name per run, from the catalog alone.
+    listed = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    runs = [int(value) for value in listed if value.lstrip("-").isdigit()]
+    old = sorted(run for run in runs if run <= max(runs) - keep)
+    if old:
+        parts = ", ".join(f"PARTITION ({quote_column(column)} = {run})" for run in old)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
+        spark.catalog.refreshTable(name)
+    return len(old)
+
+
 # Load-control log -------------------------------------------------------------------------------
 
 # Column that files log rows by table, so a table's rows can be dropped without rewriting others.

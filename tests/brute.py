@@ -414,3 +414,33 @@ def late_files(tables_dir: str, min_hours: int = 24) -> list[tuple]:
         if hours >= min_hours:
             out.append((f, t, at, hours))
     return out
+
+
+def same_articles(tables_dir: str) -> list[tuple]:
+    parent, stores = {}, defaultdict(set)
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    def bare(text):
+        decomposed = unicodedata.normalize("NFD", text.lower())
+        return re.sub(r"\s", "", "".join(c for c in decomposed if not unicodedata.combining(c)))
+
+    for r in load(tables_dir, "offers_bronze"):
+        p = r["product"]
+        if p is None or not bare(p):
+            continue
+        stores[p].add(r["store"])
+        parent[root(("product", p))] = root(("spelling", bare(p)))
+        if r["ean"] is not None and r["ean"].strip():
+            parent[root(("product", p))] = root(("ean", r["ean"]))
+    groups = defaultdict(list)
+    for p in stores:
+        groups[root(("product", p))].append(p)
+    out = []
+    for members in groups.values():
+        master = min(members, key=lambda p: (-len(stores[p] - {None}), p.encode("utf-8")))
+        out += [(p, master, len(members)) for p in members]
+    return out

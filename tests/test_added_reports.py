@@ -20,6 +20,11 @@ def test_near_duplicate_products(spark, tables):
     assert got == Counter(brute.near_duplicates(tables))
 
 
+def test_group_same_products(spark, tables):
+    got = Counter(tuple(r) for r in catalog.group_same_products(spark, tables).collect())
+    assert got == Counter(brute.same_articles(tables))
+
+
 def test_late_offer_files(spark, tables):
     got = Counter((r["file_name"], r["processed_time"], r["arrived_at"], float(r["delay_hours"]))
                   for r in files.late_offer_files(spark, tables).collect())

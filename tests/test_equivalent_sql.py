@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from enrichflow.plans import catalog, features, files, offers, prices, responses
+from enrichflow.plans import catalog, features, files, history, offers, prices, responses
 
 TABLES = ["offer_lines", "offers_bronze", "products_silver", "products_classified",
           "feature_serving", "model_responses", "load_control", "serving_versions", "publish_sources"]
@@ -44,6 +44,10 @@ JOBS = [
     (prices.compare_base_product_prices, prices.COMPARE_BASE_PRODUCT_PRICES_SQL),
     (prices.store_price_periods, prices.STORE_PRICE_PERIODS_SQL),
     (prices.reuse_labels_by_barcode, prices.REUSE_LABELS_BY_BARCODE_SQL),
+    (prices.weekly_price_index, prices.WEEKLY_PRICE_INDEX_SQL),
+    (features.merge_conflicting_labels, features.MERGE_CONFLICTING_LABELS_SQL),
+    (history.build_training_set, history.BUILD_TRAINING_SET_SQL),
+    (history.apply_offer_changes, history.APPLY_OFFER_CHANGES_SQL),
     (files.file_name_timestamps, files.FILE_NAME_TIMESTAMPS_SQL),
     (files.duplicate_offer_lines, files.DUPLICATE_OFFER_LINES_SQL),
     (files.redelivered_offer_files, files.REDELIVERED_OFFER_FILES_SQL),
@@ -55,6 +59,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, float):
+        return round(v, 9)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

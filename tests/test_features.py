@@ -67,3 +67,24 @@ def test_upsert_updates_inserts_and_keeps(spark):
     assert out["1"]["published_at"] == OLD and out["9"]["published_at"] == OLD
     assert out["2"]["nome"] == "B-new" and out["2"]["published_at"] != OLD
     assert out["3"]["published_at"] is not None
+
+
+def test_answers_that_complete_each_other_leave_quarantine(spark):
+    folder, name = new_work_dir(spark, "merged"), unique_table_name("merged")
+    quarantine = name + "_q"
+    columns = "item string, nome string, marca string, tamanho string, produto_base string, " \
+              "categoria string, comestivel string, id string"
+    rows = [("a", "A", None, None, None, "Alimento", "SIM", "1"),
+            ("a", None, "M", None, None, "alimento", "SIM", "1"),  # outside the domain: no conflict
+            ("b", "B", None, None, None, "Alimento", "SIM", "2"),
+            ("b", "B", None, None, None, "Bebida", "SIM", "2"),
+            ("c", "C", None, None, None, None, None, "3"),
+            ("d", None, None, None, None, None, None, "4"), ("e", None, None, None, None, None, None, "4")]
+    source = spark.createDataFrame(rows, columns)
+    features.snapshot_feature_table(spark, source, name, f"{folder}/f", quarantine, f"{folder}/q")
+    for _ in range(2):
+        merged = features.release_merged(spark, source, name, quarantine)
+        assert [tuple(r) for r in merged.collect()] == [
+            ("a", "A", "M", None, None, "Alimento", "SIM", "1")]
+        assert sorted(r["id"] for r in spark.table(name).collect()) == ["1", "3"]
+        assert sorted(r["id"] for r in spark.table(quarantine).collect()) == ["2", "4"]

@@ -11,8 +11,10 @@ from enrichflow.schemas import OFFER_SCHEMA
 from enrichflow.session import new_work_dir, unique_table_name
 from enrichflow.sources import tables as tb
 from enrichflow.sources.offer_files import load_schema
-from enrichflow.streaming.dedup import refresh_distinct_keys, stream_distinct_keys
+from enrichflow.streaming.dedup import (refresh_distinct_keys, stream_distinct_keys,
+                                        table_stream)
 from enrichflow.streaming.ingest import ingest_offer_files
+from enrichflow.streaming.sink import append_stream
 
 # Made-up product keys that differ only in case, accents or spaces, plus empty and null.
 KEYS = ["Café", "café", "Cafe", "Café ", "", None]
@@ -196,3 +198,28 @@ def test_a_micro_batch_does_not_shuffle_a_bucketed_target(spark, workdir):
     join = physical[physical.index("SortMergeJoin"):].split("SortMergeJoin")[1]
     target_side = join[join.rindex("Sort ["):]
     assert "Bucketed: true" in target_side and "Exchange" not in target_side
+
+
+def test_old_runs_expire_while_the_streams_that_read_them_go_on(spark):
+    folder, source = new_work_dir(spark, "expiry"), unique_table_name("offers")
+    target, copied = unique_table_name("products"), unique_table_name("copied")
+    schema = _offers(spark, ["a"], 1).schema
+    tb.create_table_if_absent(spark, source, schema, f"{folder}/s", partition_by="load_batch")
+    tb.create_table_if_absent(spark, copied, schema, f"{folder}/c")
+
+    def read_on():
+        refresh_distinct_keys(spark, source, target, f"{folder}/ck", target_location=f"{folder}/t")
+        # The refresh would hide rows that are read twice; a plain copy shows them.
+        append_stream(table_stream(spark, source, None), copied, f"{folder}/copy_ck")
+        spark.catalog.refreshTable(copied)
+        return sorted(r["product"] for r in spark.table(target).collect()), spark.table(copied).count()
+
+    for run, products in ((1, ["a", "b"]), (2, ["b", "b"]), (4, ["c"])):
+        tb.append(spark, source, _offers(spark, products, run))
+    assert read_on() == (["a", "b", "c"], 5)
+    assert tb.expire_runs(spark, source, keep=3) == 1
+    assert sorted(r["load_batch"] for r in spark.table(source).collect()) == [2, 2, 4]
+    assert read_on() == (["a", "b", "c"], 5)
+    tb.append(spark, source, _offers(spark, ["d", "a"], 5))
+    assert read_on() == (["a", "b", "c", "d"], 7)
+    assert tb.expire_runs(spark, source, keep=4) == 0
