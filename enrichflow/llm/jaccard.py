@@ -27,10 +27,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrichflow.llm.components import component_ids
-from enrichflow.llm.storage import kept, remove_folder
+from enrichflow.llm.storage import remove_folder
 from enrichflow.llm.tokens import broadcast_once, unpacked
 from enrichflow.llm.words import ByteHasher, mix64, word_hashes
+from enrichflow.operators.components import component_ids
+from enrichflow.operators.intermediates import kept
 from enrichflow.session import new_work_dir
 
 #: Words of a shingle, and the least similarity of linked documents in percent.

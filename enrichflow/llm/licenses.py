@@ -19,25 +19,31 @@ from pyspark.sql import functions as F
 
 from enrichflow.llm.words import SEPARATES, ByteHasher, mix64, word_hashes
 
+#: Elements that Creative Commons licences combine, by their abbreviation.
+_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_LICENCES = {f"CC-{kind}-4.0": (f"CC {kind} 4.0",
+                                   "-".join(_CC_ELEMENTS[part] for part in kind.split("-")))
+                for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")}
 #: Licences by SPDX identifier, with the names that notices use.
 NAMES = {
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
     "MIT": ("MIT License",),
-    "BSD-3-Clause": ("BSD 3-Clause License",),
-    "GPL-2.0": ("GNU General Public License, version 2",),
-    "GPL-3.0": ("GNU General Public License, version 3",),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
-    "MPL-2.0": ("Mozilla Public License, version 2.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0",
-                     "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0",
-                     "Creative Commons Attribution-NonCommercial 4.0 International License"),
-}
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons CC0 1.0 Universal"),
+} | {licence: (short, f"Creative Commons {elements} 4.0 International License")
+     for licence, (short, elements) in _CC_LICENCES.items()}
 #: How notices refer to a licence by name. Longer openings would match without any name.
 STATEMENTS = ("Licensed under the {}", "Licensed under {}", "Released under the {}")
-#: How source files refer to a licence by identifier.
-TAG = "License-Identifier: {}"
+#: How source files and package descriptions refer to a licence by identifier.
+TAGS = ("License-Identifier: {}", "License: {}")
 
 _GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of "
         "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
@@ -55,27 +61,22 @@ _MIT = ("Permission is hereby granted, free of charge, to any person obtaining a
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
         "and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions:")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this permission "
+        "notice appear in all copies.")
 _BSD = ("Redistribution and use in source and binary forms, with or without "
         "modification, are permitted provided that the following conditions are met:")
-#: Notices that licences ask for, passages that open their texts, and short texts in full.
-PASSAGES = {
-    "MIT": (_MIT, _MIT + """
-        The above copyright notice and this permission notice shall be included in all copies or
-        substantial portions of the Software.
-        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
-        BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
-        NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
-        DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
-        OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    "BSD-3-Clause": (_BSD, _BSD + """
+_BSD_TWO = """
         1. Redistributions of source code must retain the above copyright notice, this list of
         conditions and the following disclaimer.
         2. Redistributions in binary form must reproduce the above copyright notice, this list of
         conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution.
+        with the distribution."""
+_BSD_THIRD = """
         3. Neither the name of the copyright holder nor the names of its contributors may be used to
         endorse or promote products derived from this software without specific prior written
-        permission.
+        permission."""
+_BSD_DISCLAIMER = """
         THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
         IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY
         AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
@@ -84,22 +85,43 @@ PASSAGES = {
         SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
         THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
         OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
-        POSSIBILITY OF SUCH DAMAGE."""),
+        POSSIBILITY OF SUCH DAMAGE."""
+#: Notices that licences ask for, passages that open their texts, and short texts in full.
+PASSAGES = {
+    "MIT": (_MIT, _MIT + """
+        The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+        BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+        DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+        OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    "ISC": (_ISC, _ISC + """
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+        SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+        AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+        WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
+        OF THIS SOFTWARE."""),
+    "BSD-2-Clause": (_BSD + _BSD_TWO, _BSD + _BSD_TWO + _BSD_DISCLAIMER),
+    "BSD-3-Clause": (_BSD, _BSD + _BSD_TWO + _BSD_THIRD,
+                     _BSD + _BSD_TWO + _BSD_THIRD + _BSD_DISCLAIMER),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not "
                    "use this file except in compliance with the License.",),
     "GPL-2.0": (_GNU.format("General Public License", 2),
                 _GNU_ONLY.format("General Public License", 2)),
     "GPL-3.0": (_GNU.format("General Public License", 3),
                 _GNU_ONLY.format("General Public License", 3)),
+    "AGPL-3.0": (_GNU.format("Affero General Public License", 3),
+                 _GNU_ONLY.format("Affero General Public License", 3)),
+    "LGPL-2.1": (_GNU.format("Lesser General Public License", 2.1),
+                 _GNU_ONLY.format("Lesser General Public License", 2.1)),
     "LGPL-3.0": (_GNU.format("Lesser General Public License", 3),
                  _GNU_ONLY.format("Lesser General Public License", 3)),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
                 "If a copy of the MPL was not distributed with this file, You can obtain one at "
                 "http://mozilla.org/MPL/2.0/.",),
-    "CC-BY-4.0": (_CREATIVE_COMMONS.format("Attribution"),),
-    "CC-BY-SA-4.0": (_CREATIVE_COMMONS.format("Attribution-ShareAlike"),),
-    "CC-BY-NC-4.0": (_CREATIVE_COMMONS.format("Attribution-NonCommercial"),),
-}
+} | {licence: (_CREATIVE_COMMONS.format(elements),) for licence, (_, elements) in _CC_LICENCES.items()}
 #: Long texts in full, named by licence.
 TEXTS = Path(__file__).with_name("license_texts")
 #: Window sizes tried per template. Only templates of over 75 words have more that could match; the
@@ -116,7 +138,7 @@ def default_templates() -> list[tuple[str, str]]:
     """Pairs of licence and template text."""
     named = [(licence, statement.format(name)) for licence, names in NAMES.items()
              for name in names for statement in STATEMENTS]
-    tagged = [(licence, TAG.format(licence)) for licence in NAMES]
+    tagged = [(licence, tag.format(licence)) for licence in NAMES for tag in TAGS]
     passages = [(licence, text) for licence, texts in PASSAGES.items() for text in texts]
     full = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
     return named + tagged + passages + full

@@ -9,8 +9,6 @@ column expression over one row, so the job has no shuffle and reads each text on
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +19,20 @@ from enrichflow.operators.partitioning import filter_computed
 #: Characters that are markup or separators rather than prose.
 SYMBOLS = "#*$%&|<>"
 
-#: Phrases of site furniture; a short line that holds one is boilerplate.
-BOILERPLATE = ("javascript", "cookie policy", "privacy policy", "terms of use",
-               "terms of service", "all rights reserved", "lorem ipsum", "sign up", "log in",
-               "read more", "click here", "subscribe to")
-
+#: Phrases of site furniture in English, German, French and Spanish; a short line that holds one, as
+#: whole words, is boilerplate. Bare menu entries such as "Log in" fail as fragments already.
+BOILERPLATE = (
+    "enable javascript", "cookie policy", "privacy policy", "uses cookies", "use cookies", "terms of use",
+    "terms of service", "all rights reserved", "lorem ipsum", "sign up for", "log in to", "read more about",
+    "click here", "subscribe to our",
+    "javascript aktivieren", "verwendet cookies", "verwenden cookies", "datenschutzerklärung",
+    "nutzungsbedingungen", "alle rechte vorbehalten", "hier klicken", "klicken sie hier",
+    "newsletter abonnieren",
+    "activer javascript", "utilise des cookies", "utilisons des cookies", "politique de confidentialité",
+    "conditions d'utilisation", "tous droits réservés", "cliquez ici", "abonnez-vous à",
+    "activar javascript", "utiliza cookies", "utilizamos cookies", "política de privacidad",
+    "términos de uso", "todos los derechos reservados", "haga clic aquí", "suscríbete a")
+_BOILERPLATE_PATTERN = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 
 #: Counts that ``judge`` reports besides its verdict.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
@@ -62,8 +69,7 @@ def line_passes(line: Column, n_words: Column, symbols: Column, rules: QualityRu
     fragment = ((n_words < rules.min_words_unpunctuated)
                 & ~line.rlike("[\\p{P}][ \\t-\\r]*$"))
     boilerplate = ((n_words <= rules.max_boilerplate_words)
-                   & let(F.lower(line), lambda low: reduce(
-                       or_, [low.contains(phrase) for phrase in BOILERPLATE])))
+                   & F.lower(line).rlike(_BOILERPLATE_PATTERN))
     failed = ((symbols >= rules.max_symbols_per_word * n_words) | fragment | shouting
               | boilerplate)
     return (n_words == 0) | ~failed

@@ -1,17 +1,8 @@
-"""Keeping intermediate tables, so that a lost executor does not repeat the work behind them."""
+"""Removing intermediate tables that a running job wrote and no longer needs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from enrichflow.session import new_work_dir
-
-
-def kept(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: columns compressed, lineage cut."""
-    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, label)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+from pyspark.sql import SparkSession
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:

@@ -14,6 +14,7 @@ of exceptions (uint16), packed differences, exception places (uint16) and values
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -103,13 +104,22 @@ def decode_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
     return out.reshape(-1)
 
 
+def located(path: str) -> tuple:
+    """The Arrow file system that holds ``path``, and the path within it.
+
+    Spark names S3 by ``s3a``, which Arrow knows as ``s3``. Arrow finds its own credentials there: those
+    of the environment or the machine, not those of Spark's settings.
+    """
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 class TokenFileWriter:
     """Writes documents' ids, in the order given, to one file of any store Arrow can reach."""
 
     def __init__(self, path: str) -> None:
-        from pyarrow import fs
-
-        system, place = fs.FileSystem.from_uri(path)
+        system, place = located(path)
         system.create_dir(place.rpartition("/")[0], recursive=True)
         self._file = system.open_output_stream(place)
         self._pending: list[np.ndarray] = []
@@ -151,9 +161,7 @@ _NO_ID = -(1 << 63)
 
 def read_token_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
     """Ids of the documents of a file and their token ids, block batch by block batch."""
-    from pyarrow import fs
-
-    system, place = fs.FileSystem.from_uri(path)
+    system, place = located(path)
     with system.open_input_file(place) as file:
         size = file.size()
         footer = np.frombuffer(file.read_at(40, size - 40), "<i8").tolist()

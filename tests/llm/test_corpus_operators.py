@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.llm import (jaccard, licenses, line_dedup, mixing, nearest, packing, quality,
                             substrings, token_counts, token_files)
-from enrichflow.llm.components import component_ids
+from enrichflow.operators.components import component_ids
 from enrichflow.llm.queries import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -289,6 +289,20 @@ def test_nearest_neighbours_are_the_true_ones_beside_a_long_vector(spark):
         assert [v for _, v in own] == np.argsort(-scores)[:20].tolist()
 
 
+def test_boilerplate_is_matched_as_whole_words_in_four_languages(spark):
+    # Made-up lines: prose first, then site furniture.
+    prose = ["The catalog in the hall lists every book that the miller ever bought.",
+             "The log in the river had been lying there since the long winter ended.",
+             "Wir haben den ganzen Tag am Fluss gesessen und über das Wetter geredet."]
+    furniture = ["Our web site uses cookies to make your visit as pleasant as it can be.",
+                 "Diese Seite verwendet Cookies, damit Ihr Besuch so angenehm wie möglich ist.",
+                 "Ce site utilise des cookies pour rendre votre visite aussi agréable que possible.",
+                 "© 2020 El Molino del Río y sus dueños. Todos los derechos reservados."]
+    docs = spark.createDataFrame([(1, "\n".join([*prose, *furniture]))], "doc_id long, text string")
+    cleaned = quality.judge(docs).select("quality.cleaned").first()[0]
+    assert cleaned.split("\n") == prose
+
+
 def test_license_notices_are_found_and_named(spark):
     # Made-up documents around real licence notices.
     rows = [(1, "Some text here.\nReleased under the MIT License.\nMore of it."),
@@ -300,6 +314,30 @@ def test_license_notices_are_found_and_named(spark):
         (1, 1, "MIT"), (2, 0, "GPL-3.0"), (5, 0, "MIT")}
 
 
+@pytest.mark.parametrize("licence", [*licenses.PASSAGES])
+def test_every_licence_passage_is_named_right(licence):
+    matcher = licenses.LicenceMatcher(licenses.default_templates(), 0.8)
+    for text in licenses.PASSAGES[licence]:
+        text = f"Copyright 2020 by the owners of the mill.\n{text}\nWe met at the river."
+        (_, near), = matcher.candidates([text.encode()])
+        assert [found for _, found, _ in matcher.matches(text, near)] == [licence]
+
+
+def test_short_and_similar_notices_are_named_right(spark):
+    # Made-up lines around real licence names.
+    lines = {"Licensed under the Apache License 2.0.": "Apache-2.0", "License: MIT": "MIT",
+             "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+             "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+             "International License.": "CC-BY-NC-SA-4.0",
+             "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+             "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+             "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1", "License: Apache-2.0": "Apache-2.0"}
+    found = licenses.scan_licenses(spark.createDataFrame([*enumerate(lines)],
+                                                         "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [*enumerate(lines.values())]
+
+
 def test_license_notices_are_found_inside_other_text(spark):
     # Made-up documents around real licence notices.
     filler = "We met at the river and spoke of the work that lay before us all. " * 9
