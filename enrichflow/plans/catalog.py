@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions.text import md5_hex, register_md5_function
 from enrichflow.operators import batching, selection
 from enrichflow.operators.features import duplicate_keys
+from enrichflow.operators.label_prediction import terms, with_predicted_label
 from enrichflow.operators.same_articles import group_same_articles
 from enrichflow.plans.io import read_table
 from enrichflow.schemas import (BATCH_SIZE, CATEGORY_VALUES, CLASSIFIED_COLUMNS, EDIBLE_VALUES)
@@ -286,6 +287,20 @@ def folded_description(product):
     return F.collate(F.regexp_replace(F.trim(product), r"\s+", " "), "UNICODE_CI_AI")
 
 
+def predict_pending_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category and edibility of the pending products as learnt from the labelled ones.
+
+    ``confidence`` is the probability of the category: products with a low one are worth a model call.
+    """
+    labelled = read_table(spark, tables_dir, "products_classified").select(
+        terms(F.col("item")).alias("terms"), "categoria", "comestivel")
+    predicted = _pending(spark, tables_dir).withColumn("terms", terms(F.col("product")))
+    for label, domain in (("categoria", CATEGORY_VALUES), ("comestivel", EDIBLE_VALUES)):
+        predicted = with_predicted_label(predicted, labelled, label, domain)
+    return predicted.select("product", "categoria", "comestivel",
+                            F.col("categoria_confidence").alias("confidence"))
+
+
 def group_same_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which offered descriptions mean the same article, each with the master of its group."""
     return group_same_articles(read_table(spark, tables_dir, "offers_bronze"))

@@ -1,4 +1,4 @@
-"""Reports added beyond the flow itself: near-duplicate descriptions and late files."""
+"""Reports beside the flow itself: like descriptions, predicted labels and late files."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 import brute
-from enrichflow.plans import catalog, files
+from enrichflow.operators.label_prediction import with_predicted_label
+from enrichflow.plans import catalog, files, responses
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -39,3 +40,25 @@ def test_late_files_do_not_depend_on_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+@pytest.mark.parametrize("tables_name", ["sf0001", "sf001", "odd"])
+def test_predicted_labels_agree_with_later_answers(spark, request, tables_name):
+    tables = request.getfixturevalue(tables_name)
+    predicted = {r["product"]: r for r in catalog.predict_pending_labels(spark, tables).collect()}
+    assert predicted.keys() == brute.pending(tables)
+    assert all(r["categoria"] and r["comestivel"] and 0 <= r["confidence"] <= 1
+               for r in predicted.values())
+    answers = [r for r in responses.accepted_classifications(spark, tables).collect()
+               if r["item"] in predicted]
+    for label in ("categoria", "comestivel"):
+        known = [r for r in answers if r[label] is not None]
+        right = sum(r[label] == predicted[r["item"]][label] for r in known)
+        assert right >= 0.95 * len(known)
+
+
+def test_prediction_without_labels_is_a_guess(spark):
+    # Made-up descriptions; none of the labels may be learnt from.
+    rows = spark.createDataFrame([(["cafe"], "cafe"), ([], None)], "terms array<string>, kind string")
+    guessed = with_predicted_label(rows.select("terms"), rows, "kind", ["food", "drink"])
+    assert {(r["kind"], r["kind_confidence"]) for r in guessed.collect()} == {("food", 0.5)}

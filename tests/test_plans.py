@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from enrichflow.plans import catalog, features, files, offers, responses
+from enrichflow.plans import catalog, features, files, history, offers, prices, responses
 
 JOBS = [
     catalog.pending_products, catalog.pending_call_count, catalog.number_pending_products,
@@ -25,7 +25,8 @@ JOBS = [
     responses.latest_attempt_per_batch, responses.run_call_summary,
     responses.reject_reason_summary, responses.retry_capped_pending,
     responses.replay_response_runs, responses.echo_repair_candidates,
-    features.feature_serving_diff,
+    features.feature_serving_diff, history.build_training_set, history.apply_offer_changes,
+    prices.weekly_price_index, prices.compare_base_product_prices, prices.store_price_periods,
 ]
 
 
