@@ -303,6 +303,11 @@ def test_boilerplate_is_matched_as_whole_words_in_four_languages(spark):
     assert cleaned.split("\n") == prose
 
 
+def test_token_files_reach_s3_under_the_name_spark_uses():
+    system, place = token_files.located("s3a://bucket/corpus/part.ids?region=us-east-1")
+    assert (system.type_name, place) == ("s3", "bucket/corpus/part.ids")
+
+
 def test_license_notices_are_found_and_named(spark):
     # Made-up documents around real licence notices.
     rows = [(1, "Some text here.\nReleased under the MIT License.\nMore of it."),
