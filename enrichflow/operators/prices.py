@@ -42,17 +42,25 @@ def price_periods(offers: DataFrame) -> DataFrame:
     Runs that do not offer the product in the store are skipped and end no period. ``change`` is the
     step from the period before, null for the first.
     """
+    # Only windows over one order, so each task sorts its rows once and holds them once.
     history = Window.partitionBy("product", "store").orderBy("load_batch")
-    before = F.lag("price").over(history)
-    starts = F.when(before == F.col("price"), 0).otherwise(1)
-    numbered = (run_prices(offers).withColumn("starts", starts)
-                .withColumn("period", F.sum("starts").over(history)))
-    periods = numbered.groupBy("product", "store", "period").agg(
-        F.min("load_batch").alias("from_batch"), F.max("load_batch").alias("to_batch"),
-        F.count("*").alias("batches"), F.first("price").alias("price"))
-    in_order = Window.partitionBy("product", "store").orderBy("period")
-    change = (F.col("price") - F.lag("price").over(in_order)).cast("decimal(13,2)")
-    return periods.withColumn("change", change).drop("period")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    goes_on = F.lead("price").over(history) == F.col("price")
+    # A missing run number sorts first and names a period only if nothing else does.
+    first = F.coalesce("load_batch", F.when(goes_on, F.lead("load_batch").over(history)))
+    runs = run_prices(offers).select(
+        "product", "store", "price", first.alias("from_batch"), F.row_number().over(history).alias("place"),
+        F.lag("price").over(history).alias("before"), F.lag("load_batch").over(history).alias("ended"),
+        F.last("load_batch").over(whole).alias("last_batch"), F.count("*").over(whole).alias("runs"),
+        "load_batch")
+    starts = runs.where(F.col("before").isNull() | (F.col("before") != F.col("price")))
+    next_place = F.lead("place").over(history)
+    return starts.select(
+        "product", "store", "from_batch",
+        F.when(next_place.isNull(), F.col("last_batch")).otherwise(F.lead("ended").over(history))
+        .alias("to_batch"),
+        (F.coalesce(next_place, F.col("runs") + 1) - F.col("place")).alias("batches"), "price",
+        (F.col("price") - F.col("before")).cast("decimal(13,2)").alias("change"))
 
 
 def compare_like_products(prices: DataFrame, labels: DataFrame) -> DataFrame:
