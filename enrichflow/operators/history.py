@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from enrichflow.functions.text import file_name_local_time, md5_hex
 from enrichflow.schemas import LABEL_FIELDS
 
+#: Offers of one product that one task joins with its features.
+OFFERS_TOGETHER = 100_000
+
 
 def local_time(text: Column) -> Column:
     """The date and time that open ``text``, as written; null if they are not valid.
@@ -20,25 +23,38 @@ def local_time(text: Column) -> Column:
     return F.when(written, start.try_cast("timestamp_ntz"))
 
 
-def features_at_offer_time(offers: DataFrame, versions: DataFrame, salts: int = 16) -> DataFrame:
+def features_at_offer_time(offers: DataFrame, versions: DataFrame,
+                           offers_together: int = OFFERS_TOGETHER) -> DataFrame:
     """Each offer with the product features that were served when it was scraped.
 
     ``versions`` holds the serving copy as each publish left it. Of rows published at the same time the
     one of the first publish counts. Each version of a product is valid until the next, so an offer meets
     one at most, and none that was published later. Offers without a version get null features.
-    The offers of one product are spread over ``salts`` tasks.
+    A product with more than ``offers_together`` offers has them spread in parts of about that many; only
+    its versions are repeated, once for each part.
     """
+    # At most one row per ``offers_together`` offers.
+    crowded = F.broadcast(
+        offers.groupBy("product").count().where(F.col("count") > offers_together)
+        .select(F.col("product").alias("crowded"), F.ceil(F.col("count") / offers_together).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
     served = F.min(F.struct("publish_no", *LABEL_FIELDS)).alias("served")
     by_id = Window.partitionBy("id").orderBy("published_at")
-    valid = (versions.where(F.col("id").isNotNull() & F.col("published_at").isNotNull())
+    # Ids are compared as bytes, half as long as their text. Other texts than digests name no product.
+    valid = (versions.where(F.col("id").rlike(r"\A[0-9a-f]{32}\z") & F.col("published_at").isNotNull())
              .groupBy("id", "published_at").agg(served)
              .withColumn("until", F.lead("published_at").over(by_id))
-             .select("id", "published_at", "until", *[f"served.{c}" for c in LABEL_FIELDS],
-                     F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
-    timed = offers.select("product", "store", "price", "scraped_at").select(
-        "*", md5_hex(F.col("product")).alias("offer_id"), local_time(F.col("scraped_at")).alias("at"),
-        F.pmod(F.hash("scraped_at", "store", "price"), F.lit(salts)).alias("offer_salt"))
-    then = ((F.col("offer_id") == F.col("id")) & (F.col("offer_salt") == F.col("salt"))
+             # Null-safe like the join below, so that both read one count.
+             .join(crowded, F.col("id").eqNullSafe(md5_hex(F.col("crowded"))), "left")
+             .select(F.unhex("id").alias("digest"), "published_at", "until",
+                     *[f"served.{c}" for c in LABEL_FIELDS],
+                     F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
+    timed = offers.select("product", "store", "price", "scraped_at").join(
+        crowded, F.col("product").eqNullSafe(F.col("crowded")), "left").select(
+        "product", "store", "price", "scraped_at", F.unhex(md5_hex(F.col("product"))).alias("offer_digest"),
+        local_time(F.col("scraped_at")).alias("at"),
+        F.pmod(F.hash("scraped_at", "store", "price"), parts).alias("offer_part"))
+    then = ((F.col("offer_digest") == F.col("digest")) & (F.col("offer_part") == F.col("part"))
             & (F.col("published_at") <= F.col("at"))
             & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
     return timed.join(valid, then, "left").select(
