@@ -9,6 +9,12 @@ one global order, rare shingles first. A document within the radius lacks at mos
 other's shingles, so each document is also filed under as many further pivots as a neighbour may
 lack: that is its border, and linked documents always meet in some region. Regions are then split by the
 size of the sets, with the same care for borders: linked sets differ in size by a quarter at most.
+Documents that share a passage share many pivots; of regions with the same members one is enough.
+
+Signatures. A set's signature has about one bit per shingle and tells whether an odd number of
+shingles fell on it. Two signatures differ in no more bits than the sets do in shingles, so they rule
+out most pairs without the sets. Members that nobody in the region can link to leave it; the whole
+sets are only fetched for the others.
 
 Inside a region, one document becomes the pivot and all distances to it are computed. Members within
 the radius are linked to it, and so to each other. Only members outside are compared with others, and
@@ -24,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.llm.storage import remove_folder
@@ -80,6 +86,39 @@ def _set_id(found: np.ndarray) -> int:
     return int(mix64(mix64(found).sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
 
 
+def signature(found: np.ndarray) -> np.ndarray:
+    """For each of about as many bits as the set has members, whether an odd number fall on it.
+
+    The number of bits is a power of two, so that folding in half gives the next shorter one.
+    """
+    bits = 64
+    while bits < len(found):
+        bits *= 2
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
+def _differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two signatures differ, the longer one folded to the length of the other."""
+    def folded(mine: Column, other: Column) -> Column:
+        half = F.floor(F.size(mine) / 2).cast("int")
+        return F.when(F.size(mine) > F.size(other), F.zip_with(
+            F.slice(mine, F.lit(1), half), F.slice(mine, half + 1, half),
+            lambda x, y: x.bitwiseXOR(y))).otherwise(mine)
+
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a),
+                                  lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, n: total + n)
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether sizes and signatures of the rows ``a`` and ``b`` allow a link."""
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return ((100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes))
+            & ((100 + PERCENT) * _differing_bits(F.col(f"{a}.signature"), F.col(f"{b}.signature"))
+               <= (100 - PERCENT) * (sizes[0] + sizes[1])))
+
+
 def shingle_counters(docs: DataFrame) -> np.ndarray:
     """Roughly how often shingles occur: counters shared by all shingles with the same last bits.
 
@@ -112,28 +151,29 @@ def shingle_counters(docs: DataFrame) -> np.ndarray:
 
 
 def _filed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, size and hash of each document's set, and the pivots it is filed under."""
+    """``doc_id``, size, hash and signature of each document's set, and the pivots it is filed under."""
     sent = broadcast_once(docs.sparkSession, shingle_counters(docs))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counters = ByteHasher(), unpacked(sent)
         mask = np.uint64(len(counters) - 1)
         for batch in batches:
-            sizes, ids, pivots = [], [], []
+            sizes, ids, signatures, pivots = [], [], [], []
             for _, found in _sets_of(batch, hasher):
                 n = len(found)
                 lacking = n - (PERCENT * n + 99) // 100
                 order = np.lexsort((found, counters[(found & mask).astype(np.int64)]))
                 sizes.append(n)
                 ids.append(_set_id(found))
+                signatures.append(signature(found))
                 pivots.append(found[order[:lacking + 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(pivots, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "pivots"])
+                 pa.array(signatures, pa.list_(pa.int64())), pa.array(pivots, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "signature", "pivots"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        file, "doc_id long, n_shingles long, set_id long, pivots array<long>")
+        file, "doc_id long, n_shingles long, set_id long, signature array<long>, pivots array<long>")
 
 
 def _elements(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -164,6 +204,31 @@ def _distances(pairs: DataFrame, elements: DataFrame) -> DataFrame:
                     (100 * F.col("shared") >= PERCENT * total).alias("linked")))
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    """The sets of each region (``pivot``, ``part``) that may link to another one there."""
+    # Windows, since a join of the regions with themselves would shuffle them twice.
+    region, hashed = Window.partitionBy("pivot"), [F.xxhash64("set_id", F.lit(i)) for i in (0, 1)]
+    shared = kept(
+        sets.select("set_id", F.explode("pivots").alias("pivot"))
+        .select("*", F.min("set_id").over(region).alias("low"), F.max("set_id").over(region).alias("high"),
+                *[F.bit_xor(h).over(region).alias(f"all_{i}") for i, h in enumerate(hashed)])
+        .where("low < high"), "shared")
+    regions = (shared.where("set_id = low").groupBy("low", "high", "all_0", "all_1")
+               .agg(F.min("pivot").alias("pivot")).select("pivot"))
+    size_class = F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int")
+    placed = kept(shared.select("pivot", "set_id").join(regions, "pivot")
+                  .join(sets.select("set_id", "size", "signature"), "set_id")
+                  .withColumn("part", F.explode(F.array(size_class, size_class + 1))), "placed")
+    members = kept(placed.alias("a").join(placed.alias("b"), (
+        F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.part") == F.col("b.part"))
+        & (F.col("a.set_id") != F.col("b.set_id")) & _may_link("a", "b"), "left_semi"), "members")
+    # Without the others, many more regions have the same members.
+    alike = members.groupBy("pivot", "part").agg(*[F.bit_xor(h).alias(f"all_{i}")
+                                                   for i, h in enumerate(hashed)])
+    regions = alike.groupBy("all_0", "all_1").agg(F.min(F.struct("pivot", "part")).alias("region"))
+    return members.join(regions.select("region.*"), ["pivot", "part"])
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """The group of every document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -175,22 +240,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     filing = new_work_dir(spark, "filed")
     _filed(docs).write.parquet(filing)
     with_pivots = spark.read.parquet(filing)
-    filed = kept(with_pivots.drop("pivots"), "filed")
+    filed = kept(with_pivots.drop("signature", "pivots"), "filed")
     sets = kept(with_pivots.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
-        F.first("pivots").alias("pivots")), "sets")
+        F.first("signature").alias("signature"), F.first("pivots").alias("pivots")), "sets")
     remove_folder(spark, filing)
-    # Windows, since a join of the regions with themselves would shuffle them twice.
-    region, part = Window.partitionBy("pivot"), Window.partitionBy("pivot", "part")
-    size_class = F.floor(F.log("size") / math.log(SIZE_STEP)).cast("int")
-    least, most = F.min("set_id"), F.max("set_id")
-    shared = (sets.select("set_id", size_class.alias("part"), F.explode("pivots").alias("pivot"))
-              .select("*", least.over(region).alias("low"), most.over(region).alias("high"))
-              .where("low < high"))
-    members = kept(
-        shared.select("pivot", "set_id", F.explode(F.array("part", F.col("part") + 1)).alias("part"))
-        .select("*", least.over(part).alias("centre"), most.over(part).alias("high"))
-        .where("centre < high").drop("high"), "members")
+    members = _members(sets).withColumn(
+        "centre", F.min("set_id").over(Window.partitionBy("pivot", "part")))
     # Kept, so that Spark knows its size and need not shuffle the texts while it is small.
     wanted = kept(members.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id"),
                   "wanted")
@@ -205,19 +261,17 @@ def link_documents(docs: DataFrame) -> DataFrame:
         ["set_id", "centre"])
     grouped = component_ids(links)
     placed = (placed.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .join(sets.select("set_id", "size"), "set_id")
               .withColumn("component", F.coalesce("component", "set_id"))
               .withColumn("ring", F.floor(F.col("distance") / RADIUS)))
-    outside = placed.where("NOT linked").select(
-        "pivot", "part", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])).alias("ring"),
-        F.col("set_id").alias("a"), F.col("distance").alias("da"), F.col("component").alias("ca"),
-        F.col("size").alias("sa"))
+    outside = placed.where("NOT linked").withColumn(
+        "ring", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])))
+    a, b = (lambda name: F.col(f"a.{name}")), (lambda name: F.col(f"b.{name}"))
     pairs = kept(
-        outside.join(placed.withColumnRenamed("set_id", "b"), ["pivot", "part", "ring"])
-        .where(100 * F.least("sa", "size") >= PERCENT * F.greatest("sa", "size"))
-        .where((F.col("ca") != F.col("component")) & (F.col("linked") | (F.col("a") < F.col("b")))
-               & (F.abs(F.col("da") - F.col("distance")) <= RADIUS + 1e-9))
-        .select("a", "b").distinct(), "pairs")
+        outside.alias("a").join(placed.alias("b"), (
+            a("pivot") == b("pivot")) & (a("part") == b("part")) & (a("ring") == b("ring"))
+            & (a("component") != b("component")) & (b("linked") | (a("set_id") < b("set_id")))
+            & (F.abs(a("distance") - b("distance")) <= RADIUS + 1e-9) & _may_link("a", "b"))
+        .select(a("set_id").alias("a"), b("set_id").alias("b")).distinct(), "pairs")
     paired = kept(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "paired")
     links = links.union(_distances(pairs, elements.join(paired, "set_id", "left_semi"))
                         .where("linked").select("a", "b"))

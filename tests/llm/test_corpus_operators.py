@@ -207,6 +207,22 @@ def test_jaccard_groups_equal_comparing_all_documents(docs, texts):
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_jaccard_fetches_only_sets_that_may_link(spark, monkeypatch):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    rows = [(d, passage + "".join(f" own{d}_{i}" for i in range(60))) for d in range(20)]
+    rows.append((20, rows[3][1] + " end"))
+    fetched, fetch = [], jaccard._elements
+
+    def watched(docs, wanted):
+        fetched.extend(r.doc_id for r in wanted.collect())
+        return fetch(docs, wanted)
+
+    monkeypatch.setattr(jaccard, "_elements", watched)
+    found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: d for d in range(20)} | {20: 3}
+    assert sorted(fetched) == [3, 20]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
     assert {(r.node, r.component) for r in component_ids(links).collect()} == {
