@@ -262,7 +262,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     grouped = component_ids(links)
     placed = (placed.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id"))
-              .withColumn("ring", F.floor(F.col("distance") / RADIUS)))
+              .withColumn("ring", F.floor(F.col("distance") / (RADIUS + 1e-6))))
+    # Every region that two members share settles whether they link, so the first one is enough.
+    placed = placed.withColumn("region", F.xxhash64("pivot", "part"))
+    placed = kept(placed.join(placed.groupBy("set_id").agg(F.collect_list("region").alias("regions")),
+                              "set_id"), "rings")
     outside = placed.where("NOT linked").withColumn(
         "ring", F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])))
     a, b = (lambda name: F.col(f"a.{name}")), (lambda name: F.col(f"b.{name}"))
@@ -270,7 +274,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
         outside.alias("a").join(placed.alias("b"), (
             a("pivot") == b("pivot")) & (a("part") == b("part")) & (a("ring") == b("ring"))
             & (a("component") != b("component")) & (b("linked") | (a("set_id") < b("set_id")))
-            & (F.abs(a("distance") - b("distance")) <= RADIUS + 1e-9) & _may_link("a", "b"))
+            & (F.abs(a("distance") - b("distance")) <= RADIUS + 1e-9) & _may_link("a", "b")
+            & (F.array_min(F.array_intersect(a("regions"), b("regions"))) == a("region")))
         .select(a("set_id").alias("a"), b("set_id").alias("b")).distinct(), "pairs")
     paired = kept(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "paired")
     links = links.union(_distances(pairs, elements.join(paired, "set_id", "left_semi"))
